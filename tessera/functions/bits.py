@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def pow2(n: Column) -> Column:
+    """2 to the power ``n`` as a long, for 0 <= n <= 62."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), n)
+
+
 def datelist_int(dates: Column, as_of: Column, width: int = 32) -> Column:
     """Pack active dates into a long: bit (width-1-age) is set for each age 0..width-1.
 
@@ -15,7 +20,7 @@ def datelist_int(dates: Column, as_of: Column, width: int = 32) -> Column:
     ages = F.transform(F.array_distinct(dates), lambda d: F.datediff(as_of, d))
     in_window = F.filter(ages, lambda a: (a >= 0) & (a < width))
     return F.aggregate(in_window, F.lit(0).cast("long"),
-                       lambda acc, a: acc | F.shiftleft(F.lit(1).cast("long"), width - 1 - a))
+                       lambda acc, a: acc.bitwiseOR(pow2(F.lit(width - 1) - a)))
 
 
 def bits_string(value: Column, width: int = 32) -> Column:

@@ -1,0 +1,19 @@
+"""Join helpers: size-checked broadcast of small dimensions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking its row count.
+
+    A dimension above the bound is returned unmarked, so the join falls back to
+    a shuffled (sort-merge) join instead of shipping an unbounded table to every
+    executor. The count is a cheap job over a dimension.
+    """
+    return F.broadcast(dim) if dim.count() <= max_rows else dim

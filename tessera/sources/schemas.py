@@ -4,8 +4,6 @@ Reading with a declared schema, rather than trusting the files, keeps column
 types stable across loads and makes a drifted file fail loudly.
 """
 
-from pyspark.sql.types import StructType
-
 # Raw inputs of the warehouse-modelling and web-analytics workload.
 _DDL = {
     "web_events": "user_id BIGINT, device_id BIGINT, referrer STRING, host STRING, url STRING, "
@@ -44,7 +42,8 @@ _DDL = {
             "p_retailprice DOUBLE",
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+# Declared schemas as DDL text, which every reader and CREATE TABLE accepts.
+SCHEMAS: dict[str, str] = dict(_DDL)
 
 
 def ddl(name: str) -> str:
