@@ -107,3 +107,14 @@ def actor_tier_history_incremental(spark: SparkSession, root: str) -> DataFrame:
     out_path = work_dir(spark, "actors_history_2021")
     out.write.parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "actor_year_tiers",
+    "actor_snapshots_backfill",
+    "actor_yearly_cumulate",
+    "actor_tier_history_backfill",
+    "actor_tier_history_single",
+    "actor_tier_history_incremental",
+)

@@ -88,3 +88,13 @@ def signups_by_period_cell(spark: SparkSession, root: str) -> DataFrame:
               .groupBy("user_id", "cell").agg(F.min("event_ts").alias("first_ts")))
     return firsts.groupBy("cell", month_start(F.col("first_ts")).alias("month")) \
         .agg(F.count(F.lit(1)).alias("signups"))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "experiment_assignment",
+    "feature_usage_by_cell",
+    "session_length_by_cell",
+    "retention_by_cell",
+    "signups_by_period_cell",
+)

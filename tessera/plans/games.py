@@ -104,3 +104,14 @@ def player_lifecycle_states(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LIFECYCLE_DDL).parquet(path).select(
         "player_name", "season", "first_active_season", "last_active_season",
         "yearly_active_state")
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "game_details_dedup",
+    "game_grouping_summary",
+    "game_grouping_leaders",
+    "team_best_90_game_wins",
+    "player_longest_scoring_streak",
+    "player_lifecycle_states",
+)

@@ -190,3 +190,17 @@ def layout_size_report(spark: SparkSession, root: str) -> DataFrame:
              .filter(F.col("col_name") == "Location").first()["data_type"]
              for layout, name in names.items()}
     return star.layout_sizes(spark, paths)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "match_tables_ingest",
+    "match_player_medals_join",
+    "medal_enrichment",
+    "player_top_kills_per_game",
+    "most_played_playlist",
+    "map_most_matches",
+    "map_most_killing_spree",
+    "match_sorted_layouts",
+    "layout_size_report",
+)

@@ -37,3 +37,12 @@ def profit_trend_outliers(spark: SparkSession, root: str) -> DataFrame:
     totals = daily_profit(spark, root).groupBy("sale_date") \
         .agg(F.sum("net_profit").alias("net_profit"))
     return metrics.trend_outliers(totals)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "daily_profit",
+    "monthly_profit_trend",
+    "invalid_amount_rows",
+    "profit_trend_outliers",
+)

@@ -34,3 +34,13 @@ def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines recorded more than once, with whether the copies conflict."""
     lines = read_table(spark, root, "lineitem").filter(F.col("l_linenumber").isNotNull())
     return quality.duplicate_keys(lines, ["l_orderkey", "l_linenumber"])
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "column_profile",
+    "duplicate_rows_report",
+    "duplicate_keys_report",
+    "medal_duplicate_check",
+    "duplicate_order_lines",
+)

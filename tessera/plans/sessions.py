@@ -20,3 +20,9 @@ def web_sessions_batch(spark: SparkSession, root: str) -> DataFrame:
     return s.select("session_start", "host", "user_id",
                     (F.col("last_hit") + F.expr(f"INTERVAL {GAP_SECONDS} SECONDS"))
                     .alias("session_end"), "num_hits")
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "web_sessions_batch",
+)

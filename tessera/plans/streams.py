@@ -146,3 +146,14 @@ def stream_late_hits(spark: SparkSession, root: str, chunk_rows: int = 100_000)
         watermark.alias("watermark"),
         ((F.unix_micros(watermark) - F.unix_micros("event_time")) / F.lit(1e6))
         .alias("seconds_behind"))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "parse_hit_stream",
+    "stream_ip_sessions",
+    "stream_host_tumbling_counts",
+    "stream_host_referrer_tumbling_counts",
+    "session_stats",
+    "stream_late_hits",
+)

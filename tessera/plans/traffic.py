@@ -73,3 +73,17 @@ def traffic_slice_by_os(spark: SparkSession, root: str, os: str = "iOS") -> Data
     rows = traffic.with_channel_month(events_with_devices(spark, root)).filter(
         (F.col("os_type") == os) & F.col("month").isNotNull())
     return traffic.traffic_by(rows, ["month", "channel"])
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "referrer_channels",
+    "events_with_devices",
+    "traffic_by_month_channel",
+    "channel_monthly_trend",
+    "channel_monthly_share",
+    "traffic_by_channel",
+    "traffic_by_browser_class",
+    "traffic_by_os",
+    "traffic_slice_by_os",
+)

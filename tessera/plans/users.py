@@ -30,3 +30,10 @@ def user_growth_accounting(spark: SparkSession, root: str) -> DataFrame:
     """Users per day and lifecycle state, 2023-01-01 to 2023-03-31."""
     return patterns.growth_accounting(_active_days(spark, root), "user_id", "day",
                                       FIRST_DAY, LAST_DAY)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "user_lifecycle_daily",
+    "user_growth_accounting",
+)

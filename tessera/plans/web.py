@@ -208,3 +208,20 @@ def host_missing_days(spark: SparkSession, root: str) -> DataFrame:
         F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date"))).alias("day"))
     return (calendar.join(present, ["host", "day"], "left_anti")
             .select("host", F.col("day").alias("missing_day")))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "web_events_ingest",
+    "device_lookup_dedup",
+    "user_device_activity_cumulate",
+    "user_device_activity_bits",
+    "user_device_datelist_int",
+    "user_engagement_flags",
+    "host_activity_datelist",
+    "host_activity_reduced_monthly",
+    "host_daily_traffic",
+    "host_monthly_visitors_approx",
+    "host_missing_days",
+    "reconcile_reduced_hits",
+)
