@@ -24,7 +24,9 @@ def _games(spark: SparkSession, root: str) -> DataFrame:
 
 def game_details_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One whole box-score row per (game, team, player); re-loaded rows collapse."""
-    return dedup_by_key(read_table(spark, root, "game_details"), DETAIL_KEYS)
+    details = read_table(spark, root, "game_details")
+    rest = [c for c in details.columns if c not in DETAIL_KEYS]
+    return dedup_by_key(details, DETAIL_KEYS).select(*DETAIL_KEYS, *rest)
 
 
 def _details_with_games(spark: SparkSession, root: str) -> DataFrame:

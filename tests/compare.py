@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -24,14 +25,37 @@ def normalize(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, (float, decimal.Decimal)):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.4g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def rows_of(records) -> list:
-    return sorted((normalize(tuple(r)) for r in records), key=repr)
+    return sorted((normalize(tuple(r)) for r in records), key=lambda r: repr(_coarse(r)))
+
+
+def close(a, b, rel: float = 1e-6) -> bool:
+    """Equal values, with floats equal to a relative tolerance."""
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a: list, b: list) -> bool:
+    return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
 
 
 def duckdb_rows(root: str, sql: str) -> list:

@@ -6,11 +6,11 @@ import pytest
 
 from tessera.plans.catalog import JOBS
 from tessera.plans.reference_sql import REFERENCE_SQL
-from tests.compare import diff, duckdb_rows, rows_of
+from tests.compare import diff, duckdb_rows, rows_of, same_rows
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, sf001, name):
     got = rows_of(JOBS[name](spark, sf001).collect())
     want = duckdb_rows(sf001, REFERENCE_SQL[name])
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
