@@ -1,12 +1,19 @@
-"""Each job with reference SQL equals an independent DuckDB formulation at sf0.01."""
+"""Each job with reference SQL equals an independent DuckDB formulation.
+
+Run on the sf0.01 tables and on the small odd-rows copy (nulls, repeated rows
+and repeated keys) when it is present.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tessera.plans.catalog import JOBS
 from tessera.plans.reference_sql import REFERENCE_SQL
 from tests.compare import diff, duckdb_rows, rows_of, same_rows
+from tests.conftest import data_root
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -14,3 +21,13 @@ def test_job_matches_reference_sql(spark, sf001, name):
     got = rows_of(JOBS[name](spark, sf001).collect())
     want = duckdb_rows(sf001, REFERENCE_SQL[name])
     assert same_rows(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    root = data_root("odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd-rows tables")
+    got = rows_of(JOBS[name](spark, root).collect())
+    want = duckdb_rows(root, REFERENCE_SQL[name])
+    assert same_rows(got, want), diff(got, want)
