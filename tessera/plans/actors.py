@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import dimensions as dim
 from tessera.session import table_name, work_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_partition, read_table
 from tessera.sources.writers import declare_table, overwrite_table, write_snapshot
 
 FIRST_YEAR = 1970
@@ -61,7 +61,7 @@ def actor_yearly_cumulate(spark: SparkSession, root: str) -> DataFrame:
     for year in range(FIRST_YEAR, LAST_YEAR + 1):
         snap = dim.cumulate_step(prev, facts, year).select(*SNAPSHOT_COLUMNS)
         write_snapshot(snap, path, "current_year")
-        prev = _read_snapshots(spark, path).filter(F.col("current_year") == year)
+        prev = read_partition(spark, path, "current_year", year, SNAPSHOT_DDL)
     return prev.select(*SNAPSHOT_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from tessera.operators import facts
 from tessera.operators.ingest import split_typed_hits
 from tessera.operators.joins import broadcast_if_small
 from tessera.session import work_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_partition, read_table
 from tessera.sources.writers import upsert_partition, write_partitioned, write_snapshot
 
 FIRST_DAY = "2023-01-01"
@@ -50,6 +50,16 @@ def _typed_hits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TYPED_HITS_DDL).parquet(path)
 
 
+def _hits_of_day(spark: SparkSession, path: str, day: str) -> DataFrame:
+    """One day's typed hits; an empty frame when that day has no partition."""
+    try:
+        return read_partition(spark, path, "event_date", day, TYPED_HITS_DDL)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], TYPED_HITS_DDL)
+
+
 def web_events_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed page hits, partitioned by day; unparsable times are quarantined."""
     base = work_dir(spark, "web_events")
@@ -74,17 +84,14 @@ def user_device_activity_cumulate(spark: SparkSession, root: str) -> DataFrame:
     """Each user's active days per browser type, cumulated one day at a time to 2023-03-31."""
     base = work_dir(spark, "user_devices")
     ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
-    hits = _typed_hits(spark, f"{base}/hits").withColumnRenamed("event_date", "day")
     browsers = _browsers(spark, root)
     snap_path = f"{base}/user_devices_cumulated"
     prev = None
     for day in days(FIRST_DAY, LAST_DAY):
-        ubd = facts.user_browser_days(hits.filter(F.col("day") == F.lit(day).cast("date")),
-                                      browsers)
-        snap = facts.activity_map_step(prev, ubd, day)
+        hits = _hits_of_day(spark, f"{base}/hits", day).withColumnRenamed("event_date", "day")
+        snap = facts.activity_map_step(prev, facts.user_browser_days(hits, browsers), day)
         write_snapshot(snap, snap_path, "date")
-        prev = spark.read.schema(ACTIVITY_DDL).parquet(snap_path) \
-            .filter(F.col("date") == F.lit(day).cast("date"))
+        prev = read_partition(spark, snap_path, "date", day, ACTIVITY_DDL)
     return prev.select("user_id", "device_activity_datelist", "date")
 
 
@@ -113,14 +120,12 @@ def host_activity_datelist(spark: SparkSession, root: str) -> DataFrame:
     """Each host's active days, newest first, cumulated one day at a time to 2023-03-31."""
     base = work_dir(spark, "hosts_cumulated")
     ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
-    hits = _typed_hits(spark, f"{base}/hits").select("host", "event_date")
     snap_path = f"{base}/hosts_cumulated"
     prev = None
     for day in days(FIRST_DAY, LAST_DAY):
-        today = hits.filter(F.col("event_date") == F.lit(day).cast("date"))
+        today = _hits_of_day(spark, f"{base}/hits", day).select("host", "event_date")
         write_snapshot(facts.host_datelist_step(prev, today, day), snap_path, "date")
-        prev = spark.read.schema(HOST_LIST_DDL).parquet(snap_path) \
-            .filter(F.col("date") == F.lit(day).cast("date"))
+        prev = read_partition(spark, snap_path, "date", day, HOST_LIST_DDL)
     return prev.select("host", "host_activity_datelist", "date")
 
 
@@ -133,9 +138,9 @@ def host_activity_reduced_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly arrays of daily hits and visitors per host, upserted one day per run."""
     base = work_dir(spark, "host_activity_reduced")
     ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
-    hits = _typed_hits(spark, f"{base}/hits").withColumnRenamed("event_date", "day")
     path = f"{base}/host_activity_reduced"
     for day in days(FIRST_DAY, LAST_DAY):
+        hits = _hits_of_day(spark, f"{base}/hits", day).withColumnRenamed("event_date", "day")
         load_reduced_day(spark, hits, path, day)
     return spark.read.schema(REDUCED_DDL).parquet(path) \
         .select("host", "month", "hit_array", "unique_visitors_array")
@@ -146,13 +151,11 @@ def load_reduced_day(spark: SparkSession, hits: DataFrame, path: str, day: str)
     d = F.lit(day).cast("date")
     day_agg = facts.host_daily(hits.filter(F.col("day") == d))
     month = dt.date.fromisoformat(day).replace(day=1).isoformat()
-    existing = None
     try:
-        existing = spark.read.schema(REDUCED_DDL).parquet(path) \
-            .filter(F.col("month") == F.lit(month).cast("date"))
-        existing.limit(1).count()
-    except Exception as exc:  # first run: the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        existing = read_partition(spark, path, "month", month, REDUCED_DDL)
+    except Exception as exc:
+        # The month's partition does not exist before its first day is loaded.
+        if "PATH_NOT_FOUND" not in str(exc):
             raise
         existing = None
     rows = facts.reduced_step(existing, day_agg, day)

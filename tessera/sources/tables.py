@@ -35,3 +35,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     elif infer:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def read_partition(spark: SparkSession, path: str, column: str, value, schema: str) -> DataFrame:
+    """One partition of a partitioned Parquet table, listing only that partition's folder.
+
+    The partition value is still a column, taken from the folder name, so the
+    result looks like a filtered scan of the whole table.
+    """
+    return (spark.read.schema(schema).option("basePath", path)
+            .parquet(f"{path.rstrip('/')}/{column}={value}"))
