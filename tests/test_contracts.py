@@ -1,0 +1,53 @@
+"""Jobs whose result is not fixed row for row: checked against their stated properties."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tessera.plans.catalog import JOBS
+from tessera.sources.tables import read_table
+from tests.compare import duckdb_rows
+
+
+def test_approximate_visitors_within_five_percent(spark, sf001):
+    got = {(r.host, r.month): (r.est_visitors, r.hits)
+           for r in JOBS["host_monthly_visitors_approx"](spark, sf001).collect()}
+    exact = duckdb_rows(sf001, """
+        WITH h AS (SELECT host, user_id, CAST(date_trunc('month', CAST(coalesce(
+            try_strptime(event_time, '%Y-%m-%d %H:%M:%S.%f'),
+            try_strptime(event_time, '%Y-%m-%d %H:%M:%S')) AS DATE)) AS DATE) AS month
+          FROM web_events WHERE host IS NOT NULL AND user_id IS NOT NULL)
+        SELECT host, month, count(DISTINCT user_id), count(*) FROM h
+        WHERE month IS NOT NULL GROUP BY 1, 2""")
+    assert len(got) == len(exact)
+    for host, month, distinct, hits in exact:
+        est, n = got[(host, month)]
+        assert n == hits
+        assert abs(est - distinct) <= 0.05 * distinct
+
+
+def test_dedup_returns_one_input_row_per_key(spark, sf001):
+    out = JOBS["game_details_dedup"](spark, sf001)
+    raw = read_table(spark, sf001, "game_details")
+    keys = ["game_id", "team_id", "player_id"]
+    assert out.count() == raw.select(*keys).distinct().count()
+    assert out.select(*keys).distinct().count() == out.count()
+    same = None
+    for c in out.columns:
+        eq = F.col(f"o.{c}").eqNullSafe(F.col(f"r.{c}"))
+        same = eq if same is None else (same & eq)
+    assert out.alias("o").join(raw.alias("r"), same, "left_anti").count() == 0
+
+
+def test_layout_report_counts_every_row(spark, sf001):
+    report = {r.layout: r for r in JOBS["layout_size_report"](spark, sf001).collect()}
+    joined = JOBS["match_player_medals_join"](spark, sf001).count()
+    assert set(report) == {"unsorted", "sorted_player", "sorted_player_match"}
+    assert all(r.rows == joined and r.files >= 1 and r.total_bytes > 0 for r in report.values())
+
+
+def test_late_hits_are_behind_their_watermark(spark, sf001):
+    late = JOBS["stream_late_hits"](spark, sf001)
+    bad = late.filter(F.col("event_time") + F.expr("INTERVAL 300 SECONDS") > F.col("watermark"))
+    assert bad.count() == 0
+    assert late.select("msg_offset").distinct().count() == late.count()
