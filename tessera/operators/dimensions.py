@@ -53,9 +53,11 @@ def _year_films(facts: DataFrame, key: str, period: str, name: str) -> DataFrame
             .drop("_sorted", "avg_rating"))
 
 
+FILMS_TYPE = "array<struct<film:string,votes:int,rating:float,filmid:string>>"
+
+
 def _empty_films() -> Column:
-    return F.array().cast(
-        "array<struct<film:string,votes:int,rating:float,filmid:string>>")
+    return F.array().cast(FILMS_TYPE)
 
 
 def cumulate_backfill(facts: DataFrame, first: int, last: int, key: str = "actorid",
@@ -89,24 +91,38 @@ def cumulate_step(prev: DataFrame | None, facts: DataFrame, year: int, key: str
     """Advance a snapshot by one period.
 
     Appends this period's films to the key's array, starts an array for a new
-    key, and carries an absent key with its array and tier, inactive.
+    key, and carries an absent key with its array and tier, inactive. The
+    period's fact rows and the previous snapshot meet in one aggregation by
+    key: a set of whole rows drops identical repeats, and the tier, name and
+    sorted films are derived from that set, so each step shuffles once.
     """
-    today = _year_films(facts.filter(F.col(period) == year), key, period, name).alias("t")
-    if prev is None:
-        return today.select(key, F.lit(year).cast("int").alias("current_year"), name,
-                            F.col("_films").alias("films"), "quality_class",
-                            F.lit(True).alias("is_active"))
-    p = prev.alias("p")
-    joined = p.join(today, key, "full")
-    active = F.col("t._films").isNotNull()
-    return joined.select(
+    row = F.struct(*[F.col(c) for c in FILM_ORDER], F.col(name).alias("_name"))
+    today = facts.filter(F.col(period) == year).select(
+        key, row.alias("_row"), F.lit(None).cast(FILMS_TYPE).alias("_films"),
+        F.lit(None).cast("string").alias("_tier"),
+        F.lit(None).cast("string").alias("_pname"))
+    if prev is not None:
+        today = today.unionByName(prev.select(
+            key, F.lit(None).cast(today.schema["_row"].dataType).alias("_row"),
+            F.col("films").alias("_films"), F.col("quality_class").alias("_tier"),
+            F.col(name).alias("_pname")))
+    merged = today.groupBy(key).agg(
+        F.array_sort(F.collect_set("_row")).alias("_rows"),
+        F.first("_films", ignorenulls=True).alias("_films"),
+        F.first("_tier", ignorenulls=True).alias("_tier"),
+        F.first("_pname", ignorenulls=True).alias("_pname"))
+    rated = F.filter("_rows", lambda r: r["rating"].isNotNull())
+    mean = F.when(F.size(rated) > 0, F.aggregate(
+        rated, F.lit(0.0), lambda acc, r: acc + r["rating"].cast("double")) / F.size(rated))
+    active = F.size("_rows") > 0
+    films = F.transform("_rows", lambda r: F.struct(*[r[c].alias(c) for c in FILM_FIELDS]))
+    return merged.select(
         key,
         F.lit(year).cast("int").alias("current_year"),
-        F.coalesce(F.col(f"t.{name}"), F.col(f"p.{name}")).alias(name),
-        F.concat(F.coalesce(F.col("p.films"), _empty_films()),
-                 F.coalesce(F.col("t._films"), _empty_films())).alias("films"),
-        F.when(active, F.col("t.quality_class")).otherwise(F.col("p.quality_class"))
-         .alias("quality_class"),
+        F.when(active, F.array_min(F.transform("_rows", lambda r: r["_name"])))
+         .otherwise(F.col("_pname")).alias(name),
+        F.concat(F.coalesce("_films", _empty_films()), films).alias("films"),
+        F.when(active, classify_tier(mean)).otherwise(F.col("_tier")).alias("quality_class"),
         active.alias("is_active"))
 
 

@@ -79,24 +79,27 @@ def activity_map_step(prev: DataFrame | None, ubd_day: DataFrame, day: str) -> D
     """Merge one day's (user, browser) activity into the previous snapshot.
 
     The day is prepended to each active browser's list; idle users and browsers
-    carry forward unchanged.
+    carry forward unchanged. The day's rows and the snapshot meet in a single
+    aggregation by user, so each step shuffles once.
     """
     d = F.lit(day).cast("date")
-    today = (ubd_day.select("user_id", "browser_type").distinct()
-             .groupBy("user_id")
-             .agg(F.map_from_entries(F.collect_list(
-                 F.struct("browser_type", F.array(d)))).alias("_new")))
-    if prev is None:
-        return today.select("user_id", F.col("_new").alias("device_activity_datelist"),
-                            d.alias("date"))
     empty = F.create_map().cast(_EMPTY_DAY_MAP)
-    merged = prev.select("user_id", "device_activity_datelist").join(today, "user_id", "full")
+    today = ubd_day.select("user_id", "browser_type",
+                           F.lit(None).cast(_EMPTY_DAY_MAP).alias("_old"))
+    if prev is not None:
+        today = today.unionByName(prev.select(
+            "user_id", F.lit(None).cast("string").alias("browser_type"),
+            F.col("device_activity_datelist").alias("_old")))
+    merged = today.groupBy("user_id").agg(
+        F.collect_set("browser_type").alias("_active"),
+        F.first("_old", ignorenulls=True).alias("_old"))
+    new = F.map_from_arrays(F.col("_active"),
+                            F.transform(F.col("_active"), lambda _: F.array(d)))
     return merged.select(
         "user_id",
-        F.map_zip_with(F.coalesce("device_activity_datelist", empty),
-                       F.coalesce("_new", empty),
-                       lambda k, old, new: F.concat(
-                           F.coalesce(new, F.array().cast("array<date>")),
+        F.map_zip_with(F.coalesce("_old", empty), new,
+                       lambda k, old, add: F.concat(
+                           F.coalesce(add, F.array().cast("array<date>")),
                            F.coalesce(old, F.array().cast("array<date>"))))
          .alias("device_activity_datelist"),
         d.alias("date"))
@@ -147,14 +150,21 @@ def host_datelist_at_once(events: DataFrame, as_of: str) -> DataFrame:
 
 
 def host_datelist_step(prev: DataFrame | None, day_events: DataFrame, day: str) -> DataFrame:
-    """Prepend the day to each active host's list, start new hosts, carry idle hosts."""
+    """Prepend the day to each active host's list, start new hosts, carry idle hosts.
+
+    The day's hits and the snapshot meet in a single aggregation by host; the
+    hits are reduced map-side to one row per host before the shuffle.
+    """
     d = F.lit(day).cast("date")
-    active = (day_events.filter(F.col("host").isNotNull()).select("host").distinct()
-              .withColumn("_active", F.lit(True)))
-    if prev is None:
-        return active.select("host", F.array(d).alias("host_activity_datelist"), d.alias("date"))
-    merged = prev.select("host", "host_activity_datelist").join(active, "host", "full")
-    lst = F.coalesce("host_activity_datelist", F.array().cast("array<date>"))
+    rows = (day_events.filter(F.col("host").isNotNull())
+            .select("host", F.lit(None).cast("array<date>").alias("_old"),
+                    F.lit(True).alias("_active")))
+    if prev is not None:
+        rows = rows.unionByName(prev.select("host", F.col("host_activity_datelist").alias("_old"),
+                                            F.lit(False).alias("_active")))
+    merged = rows.groupBy("host").agg(F.max("_active").alias("_active"),
+                                      F.first("_old", ignorenulls=True).alias("_old"))
+    lst = F.coalesce("_old", F.array().cast("array<date>"))
     return merged.select(
         "host",
         F.when(F.col("_active"), F.concat(F.array(d), lst)).otherwise(lst)
