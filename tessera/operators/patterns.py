@@ -150,31 +150,103 @@ def team_games(games: DataFrame) -> DataFrame:
     return decided.select("game_id", "game_date_est", F.inline(sides))
 
 
+def _positions(rows: DataFrame, key: str, order: Sequence[str], chunk: Column,
+               value: Column | None = None) -> DataFrame:
+    """Number each key's rows 1..n in ``order`` (``_pos``), with a running sum of
+    ``value`` (``_cum``), without putting all of a key's rows in one window.
+
+    Rows are numbered inside (key, chunk) partitions, where ``chunk`` must be
+    non-decreasing along ``order``; the offsets of earlier chunks come from a
+    running sum over per-chunk counts, a pass bounded by the number of chunks.
+    """
+    v = F.lit(0) if value is None else value
+    base = rows.withColumn("_chunk", chunk).withColumn("_v", v.cast("long"))
+    w = Window.partitionBy(key, "_chunk").orderBy(*order)
+    local = (base.withColumn("_lpos", F.row_number().over(w))
+             .withColumn("_lcum", F.sum("_v").over(
+                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    sizes = base.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"),
+                                            F.sum("_v").alias("_s"))
+    wc = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, "_chunk",
+                           F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_off_n"),
+                           F.coalesce(F.sum("_s").over(wc), F.lit(0)).alias("_off_s"))
+    return (local.join(offsets, [key, "_chunk"])
+            .withColumn("_pos", F.col("_off_n") + F.col("_lpos"))
+            .withColumn("_cum", F.col("_off_s") + F.col("_lcum")))
+
+
 def best_rolling_window(team_rows: DataFrame, key: str, order: Sequence[str], value: Column,
-                        n: int = 90) -> DataFrame:
+                        n: int = 90, chunk: Column | None = None) -> DataFrame:
     """Per key, the largest sum of ``value`` over any n consecutive rows (short windows count);
     then every key tied at the overall maximum.
+
+    The sum over rows (i-n, i] is the running sum at i minus the running sum at
+    i-n, joined on (key, position). With ``chunk`` (non-decreasing along
+    ``order``, e.g. the season) the running sums are built per chunk, so a key
+    holding most rows is still spread over many tasks.
     """
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(1 - n, 0)
-    rolled = team_rows.withColumn("_roll", F.sum(value.cast("long")).over(w))
+    if chunk is None:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(1 - n, 0)
+        rolled = team_rows.withColumn("_roll", F.sum(value.cast("long")).over(w))
+    else:
+        pos = _positions(team_rows, key, order, chunk, value).select(key, "_pos", "_cum")
+        earlier = pos.select(key, (F.col("_pos") + n).alias("_pos"), F.col("_cum").alias("_prev"))
+        rolled = pos.join(earlier, [key, "_pos"], "left").withColumn(
+            "_roll", F.col("_cum") - F.coalesce("_prev", F.lit(0)))
     per_key = rolled.groupBy(key).agg(F.max("_roll").alias("best"))
     overall = per_key.agg(F.max("best").alias("_top"))
     return per_key.join(F.broadcast(overall), F.col("best") == F.col("_top")).drop("_top")
 
 
-def longest_streak(rows: DataFrame, key: str, order: Sequence[str], qualifies: Column) -> DataFrame:
+def longest_streak(rows: DataFrame, key: str, order: Sequence[str], qualifies: Column,
+                   chunk: Column | None = None) -> DataFrame:
     """Per key, the longest run of consecutive qualifying rows in ``order`` (0 if none).
 
-    A running count of non-qualifying rows numbers the runs; each run is then
-    counted with a plain aggregate.
+    Without ``chunk``: a running count of non-qualifying rows numbers the runs.
+    With ``chunk`` (non-decreasing along ``order``): each (key, chunk) reports
+    its longest inner run, its qualifying prefix and suffix and whether all of
+    it qualifies; runs that cross chunks are stitched by a per-key pass over
+    those summaries, which is bounded by the number of chunks.
     """
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                            Window.currentRow)
     q = F.coalesce(qualifies, F.lit(False))
-    runs = rows.withColumn("_q", q).withColumn(
-        "_run", F.sum(F.when(F.col("_q"), 0).otherwise(1)).over(w))
-    per_run = runs.groupBy(key, "_run").agg(F.count_if("_q").alias("_len"))
-    return per_run.groupBy(key).agg(F.max("_len").alias("longest_streak"))
+    if chunk is None:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                Window.currentRow)
+        runs = rows.withColumn("_q", q).withColumn(
+            "_run", F.sum(F.when(F.col("_q"), 0).otherwise(1)).over(w))
+        per_run = runs.groupBy(key, "_run").agg(F.count_if("_q").alias("_len"))
+        return per_run.groupBy(key).agg(F.max("_len").alias("longest_streak"))
+    base = rows.withColumn("_q", q).withColumn("_chunk", chunk)
+    w = Window.partitionBy(key, "_chunk").orderBy(*order)
+    marked = (base.withColumn("_rn", F.row_number().over(w))
+              .withColumn("_brk", F.sum(F.when(F.col("_q"), 0).otherwise(1)).over(
+                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    inner = (marked.groupBy(key, "_chunk", "_brk")
+             .agg(F.count_if("_q").alias("_len"), F.min("_rn").alias("_first"),
+                  F.max("_rn").alias("_last")))
+    chunks = inner.groupBy(key, "_chunk").agg(
+        F.max("_len").alias("_inner"),
+        F.max(F.when(F.col("_brk") == 0, F.col("_len"))).alias("_prefix"),
+        F.max_by("_len", "_brk").alias("_tail"),
+        F.max("_last").alias("_size"),
+        F.max("_brk").alias("_breaks"))
+    # A run ending a chunk holds the rows after its last break: the tail group's
+    # length (its leading non-qualifying row is not counted).
+    wc = Window.partitionBy(key).orderBy("_chunk")
+    upto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    allq = F.col("_breaks") == 0
+    stitched = (chunks
+                .withColumn("_prefix", F.coalesce("_prefix", F.lit(0)))
+                .withColumn("_cumlen", F.sum("_size").over(upto))
+                .withColumn("_last_tail", F.last(F.when(~allq, F.col("_tail")), True).over(upto))
+                .withColumn("_last_cum", F.last(F.when(~allq, F.col("_cumlen")), True).over(upto)))
+    end_run = (F.coalesce("_last_tail", F.lit(0)) + F.col("_cumlen")
+               - F.coalesce("_last_cum", F.lit(0)))
+    stitched = stitched.withColumn("_end", end_run).withColumn(
+        "_cross", F.coalesce(F.lag("_end").over(wc), F.lit(0)) + F.col("_prefix"))
+    return stitched.groupBy(key).agg(
+        F.greatest(F.max("_inner"), F.max("_end"), F.max("_cross")).alias("longest_streak"))
 
 
 def growth_accounting(activity: DataFrame, key: str, day: str, first: str, last: str,

@@ -17,6 +17,11 @@ LIFECYCLE_DDL = ("player_name STRING, first_active_season INT, last_active_seaso
                  "yearly_active_state STRING, season INT")
 
 
+def _month(day):
+    """Chunk of a game date for per-team and per-player passes: its calendar month."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def _games(spark: SparkSession, root: str) -> DataFrame:
     """One row per game: rows with equal game_id are copies."""
     return dedup_by_key(read_table(spark, root, "games"), ["game_id"])
@@ -76,7 +81,8 @@ def team_best_90_game_wins(spark: SparkSession, root: str) -> DataFrame:
     """Most wins in any 90 consecutive games of a team; every team tied at the maximum."""
     tg = patterns.team_games(_games(spark, root))
     best = patterns.best_rolling_window(tg, "team_id", ["game_date_est", "game_id"],
-                                        F.col("won").cast("int"), n=90)
+                                        F.col("won").cast("int"), n=90,
+                                        chunk=_month(F.col("game_date_est")))
     return best.select("team_id", F.col("best").alias("max_wins_90"))
 
 
@@ -90,7 +96,7 @@ def player_longest_scoring_streak(spark: SparkSession, root: str) -> DataFrame:
                 .agg(F.max("pts").alias("points"), F.min("player_name").alias("player_name")))
     names = per_game.groupBy("player_id").agg(F.min("player_name").alias("player_name"))
     streaks = patterns.longest_streak(per_game, "player_id", ["game_date_est", "game_id"],
-                                      F.col("points") > 10)
+                                      F.col("points") > 10, chunk=_month(F.col("game_date_est")))
     return streaks.join(names, "player_id").select(
         "player_id", "player_name", F.col("longest_streak").cast("long").alias("longest_streak"))
 

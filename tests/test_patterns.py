@@ -90,3 +90,39 @@ def test_longest_streak_strictly_over_ten_and_nulls_break(spark):
     got = dict(map(tuple, patterns.longest_streak(df, "player_id", ["g"],
                                                   F.col("points") > 10).collect()))
     assert got == {1: 3, 2: 0}
+
+
+def _brute_streak(flags):
+    best = cur = 0
+    for f in flags:
+        cur = cur + 1 if f else 0
+        best = max(best, cur)
+    return best
+
+
+def test_chunked_streak_and_rolling_equal_plain_windows(spark):
+    import random
+    rng = random.Random(3)
+    rows = []
+    for key in range(4):
+        size = rng.choice([1, 7, 50])
+        for i in range(rng.randint(1, 300)):
+            pts = None if rng.random() < 0.05 else rng.randint(0, 25)
+            rows.append((key, i, i // size, pts))
+    df = spark.createDataFrame(rows, "k INT, i INT, c INT, pts INT")
+    q = F.col("pts") > 10
+    plain = dict(map(tuple, patterns.longest_streak(df, "k", ["i"], q).collect()))
+    chunked = dict(map(tuple, patterns.longest_streak(df, "k", ["i"], q, chunk=F.col("c"))
+                       .collect()))
+    brute = {}
+    for k in range(4):
+        flags = [r[3] is not None and r[3] > 10 for r in sorted(x for x in rows if x[0] == k)]
+        if flags:
+            brute[k] = _brute_streak(flags)
+    assert plain == brute == chunked
+    v = F.coalesce(q, F.lit(False)).cast("int")
+    for n in (1, 5, 90):
+        a = sorted(map(tuple, patterns.best_rolling_window(df, "k", ["i"], v, n).collect()))
+        b = sorted(map(tuple, patterns.best_rolling_window(df, "k", ["i"], v, n,
+                                                          chunk=F.col("c")).collect()))
+        assert a == b
