@@ -56,13 +56,25 @@ def top_by(df: DataFrame, keys: Sequence[str], measure: Column, name: str, k: in
     return agg.orderBy(F.col(name).desc(), *[F.col(c).asc_nulls_last() for c in keys]).limit(k)
 
 
-def write_sorted_layout(df: DataFrame, path: str, n: int, by: Column,
-                        sort_by: Sequence[Column | str] = ()) -> None:
-    """Write ``df`` in ``n`` hash partitions of ``by``, each sorted by ``sort_by``."""
+def sorted_layout(df: DataFrame, n: int, by: Column,
+                  sort_by: Sequence[Column | str] = ()) -> DataFrame:
+    """``df`` in ``n`` hash partitions of ``by``, each sorted by ``sort_by``.
+
+    Sorting inside partitions groups similar values in each file, which helps
+    Parquet's dictionary and run-length encodings without a global sort.
+    """
     laid = df.repartition(n, by)
-    if sort_by:
-        laid = laid.sortWithinPartitions(*sort_by)
-    laid.write.mode("overwrite").parquet(path)
+    return laid.sortWithinPartitions(*sort_by) if sort_by else laid
+
+
+def write_sorted_layout(df: DataFrame, path: str, n: int, by: Column,
+                        sort_by: Sequence[Column | str] = (), table: str | None = None) -> None:
+    """Write ``sorted_layout(df, ...)`` to ``path``, as catalog table ``table`` if given."""
+    writer = sorted_layout(df, n, by, sort_by).write.mode("overwrite")
+    if table:
+        writer.option("path", path).saveAsTable(table)
+    else:
+        writer.parquet(path)
 
 
 def layout_sizes(spark: SparkSession, layouts: dict[str, str]) -> DataFrame:

@@ -59,3 +59,18 @@ def channel_share(by_month_channel: DataFrame, exclude: Sequence[str] = ()) -> D
         rows = rows.filter(~F.col("channel").isin(list(exclude)))
     total = F.sum("events").over(Window.partitionBy("month"))
     return rows.withColumn("share", F.col("events").cast("double") / total)
+
+
+def traffic_slice(events: DataFrame, os: Sequence[str] | str | None = None,
+                  channel: Sequence[str] | str | None = None) -> DataFrame:
+    """Restrict hits to chosen operating systems and/or channels before any report.
+
+    Filtering before aggregation lets the reports run on the slice alone.
+    """
+    out = events
+    if os is not None:
+        out = out.filter(F.col("os_type").isin([os] if isinstance(os, str) else list(os)))
+    if channel is not None:
+        names = [channel] if isinstance(channel, str) else list(channel)
+        out = out.filter(F.col("channel").isin(names))
+    return out

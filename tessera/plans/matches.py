@@ -159,16 +159,14 @@ def map_most_killing_spree(spark: SparkSession, root: str, medal_name: str = "Ki
 def write_layouts(spark: SparkSession, root: str) -> dict[str, str]:
     """Write the joined fact in three sort layouts of 10 partitions by completion date,
     each as its own table; returns layout -> table name."""
-    joined = spark.table(build_joined_table(spark, root)) \
-        .withColumn("_date", F.to_date("completion_date"))
+    joined = spark.table(build_joined_table(spark, root))
     names = {}
     for layout, sort_cols in LAYOUTS.items():
-        laid = joined.repartition(10, F.col("_date"))
-        if sort_cols:
-            laid = laid.sortWithinPartitions(*sort_cols)
         name = table_name(f"matches_{layout}")
-        laid.drop("_date").write.mode("overwrite") \
-            .option("path", work_dir(spark, f"layout_{layout}")).saveAsTable(name)
+        star.write_sorted_layout(joined, work_dir(spark, f"layout_{layout}"), 10,
+                                 F.to_date("completion_date"),
+                                 [c if c != "_date" else F.to_date("completion_date")
+                                  for c in sort_cols], table=name)
         names[layout] = name
     return names
 

@@ -42,9 +42,9 @@ def traffic_by_month_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly hits from LinkedIn and from Instagram."""
-    hits = traffic.with_channel_month(_hits(spark, root)).filter(
-        F.col("month").isNotNull() & F.col("channel").isin(list(TREND_CHANNELS)))
-    return traffic.traffic_by(hits, ["channel", "month"])
+    hits = traffic.traffic_slice(traffic.with_channel_month(_hits(spark, root)),
+                                 channel=TREND_CHANNELS)
+    return traffic.traffic_by(hits.filter(F.col("month").isNotNull()), ["channel", "month"])
 
 
 def channel_monthly_share(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +70,8 @@ def traffic_by_os(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_slice_by_os(spark: SparkSession, root: str, os: str = "iOS") -> DataFrame:
     """Monthly hits per channel restricted to one operating system."""
-    rows = traffic.with_channel_month(events_with_devices(spark, root)).filter(
-        (F.col("os_type") == os) & F.col("month").isNotNull())
+    rows = traffic.traffic_slice(events_with_devices(spark, root), os=os)
+    rows = traffic.with_channel_month(rows).filter(F.col("month").isNotNull())
     return traffic.traffic_by(rows, ["month", "channel"])
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import facts
+from tessera.operators import facts, quality
 from tessera.operators.ingest import split_typed_hits
 from tessera.operators.joins import broadcast_if_small
 from tessera.session import work_dir
@@ -178,11 +178,11 @@ def reconcile_reduced_hits(spark: SparkSession, root: str) -> DataFrame:
                .groupBy("month")
                .agg(F.sum(F.aggregate("hit_array", F.lit(0).cast("long"),
                                       lambda a, x: a + x)).alias("reduced_hits")))
-    out = months.join(raw, "month", "left").join(reduced, "month", "left")
-    raw_c = F.coalesce("raw_hits", F.lit(0).cast("long"))
-    red_c = F.coalesce("reduced_hits", F.lit(0).cast("long"))
-    return out.select("month", raw_c.alias("raw_hits"), red_c.alias("reduced_hits"),
-                      (raw_c == red_c).alias("agree"))
+    both = quality.reconcile_totals(raw, reduced, ["month"], "raw_hits", "reduced_hits")
+    return months.join(both, "month", "left").select(
+        "month", *[F.coalesce(c, F.lit(0).cast("long")).alias(c)
+                   for c in ("raw_hits", "reduced_hits")],
+        F.coalesce("agree", F.lit(True)).alias("agree"))
 
 
 def host_monthly_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -205,12 +205,14 @@ def host_monthly_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
 def host_missing_days(spark: SparkSession, root: str) -> DataFrame:
     """Host and day pairs in 2023-01-01..2023-03-31 on which the host has no hit."""
     hits = _hits(spark, root).filter(F.col("host").isNotNull())
-    present = hits.filter(F.col("day").isNotNull()).select("host", "day").distinct()
     hosts = hits.select("host").distinct()
-    calendar = hosts.select("host", F.explode(F.sequence(
-        F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date"))).alias("day"))
-    return (calendar.join(present, ["host", "day"], "left_anti")
-            .select("host", F.col("day").alias("missing_day")))
+    missing = quality.missing_dates(hits, "host", "day", FIRST_DAY, LAST_DAY)
+    # Hosts whose every hit has an unreadable time still have the whole period missing.
+    calendar_only = hosts.join(hits.filter(F.col("day").isNotNull()).select("host").distinct(),
+                               "host", "left_anti").select(
+        "host", F.explode(F.sequence(F.lit(FIRST_DAY).cast("date"),
+                                     F.lit(LAST_DAY).cast("date"))).alias("day"))
+    return missing.unionByName(calendar_only).select("host", F.col("day").alias("missing_day"))
 
 
 # Jobs of this module, by name.
