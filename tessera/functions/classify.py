@@ -21,6 +21,9 @@ def classify_tier(value: Column, bounds: Sequence[tuple[float, str]] = DEFAULT_T
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+# The site's own names, as they appear in its host and referrer URLs.
+OWN_SITE_NAMES: tuple[str, ...] = ("brightpath", "bpacademy")
+
 # Marketing-channel rules, first match wins. Each entry is (substrings, channel);
 # None as the substring list matches a null referrer. Matching is case-sensitive.
 DEFAULT_CHANNEL_RULES: tuple[tuple[tuple[str, ...] | None, str], ...] = (
@@ -29,7 +32,7 @@ DEFAULT_CHANNEL_RULES: tuple[tuple[tuple[str, ...] | None, str], ...] = (
     (("instagram",), "Instagram"),
     (("google",), "Google"),
     (("t.co",), "Twitter"),
-    (("brightpath", "bpacademy"), "On Site"),
+    (OWN_SITE_NAMES, "On Site"),
 )
 
 

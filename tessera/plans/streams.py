@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.classify import OWN_SITE_NAMES
 from tessera.operators.patterns import grouping_summary
 from tessera.session import work_dir
 from tessera.sources.tables import read_table, table_path
@@ -117,6 +118,23 @@ def session_stats(spark: SparkSession, root: str) -> DataFrame:
                       "sessions", "avg_hits")
 
 
+def own_site_session_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hits per session on the site's own hosts: all of them together, then per host.
+
+    Answers how many hits a visit to the site holds and how its hosts compare,
+    from the streamed (host, ip) sessions.
+    """
+    sessions = stream_ip_sessions(spark, root)
+    own = None
+    for name in OWN_SITE_NAMES:
+        c = F.col("host").contains(name)
+        own = c if own is None else (own | c)
+    out = grouping_summary(sessions.filter(own), {"site": [], "host": ["host"]},
+                           [F.count(F.lit(1)).alias("sessions"),
+                            F.avg("num_hits").cast("double").alias("avg_hits")])
+    return out.select(F.col("grouping_set").alias("scope"), "host", "sessions", "avg_hits")
+
+
 def stream_late_hits(spark: SparkSession, root: str, chunk_rows: int = 100_000) -> DataFrame:
     """Hits that arrive too late for the session watermark, in arrival (offset) order.
 
@@ -155,5 +173,6 @@ JOBS = (
     "stream_host_tumbling_counts",
     "stream_host_referrer_tumbling_counts",
     "session_stats",
+    "own_site_session_comparison",
     "stream_late_hits",
 )
