@@ -1,4 +1,4 @@
-"""Independent DuckDB formulations of the jobs whose results SQL can state.
+"""Expected results of the jobs whose output SQL can state, as independent DuckDB queries.
 
 Each statement reads the raw tables as views under their own names. Tests run
 the job in Spark and the statement in DuckDB and compare the rows.
@@ -15,4 +15,4 @@ def _load() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
 
 
-REFERENCE_SQL: dict[str, str] = _load()
+EXPECTED_SQL: dict[str, str] = _load()

@@ -1,8 +1,9 @@
 """Session helpers: a local session for tests and tools, and job work folders.
 
 Jobs that write tables put them under the session's checkpoint folder
-(``spark.checkpoint.dir``), which on a cluster names shared storage. Nothing
-here changes a session that already exists.
+(``spark.checkpoint.dir``), which on a cluster names shared storage. When a
+session has none, a folder under its SQL warehouse is used instead; no other
+setting of an existing session is changed.
 """
 
 from __future__ import annotations
@@ -48,12 +49,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run, under the session's checkpoint folder."""
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The checkpoint folder; if the session has none, one under its SQL warehouse."""
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (shared storage) before running jobs that write tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
+    return root
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job run, under the session's checkpoint folder."""
+    root = ensure_checkpoint_root(spark)
     return f"{root.rstrip('/')}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_root
+
 
 def write_snapshot(df: DataFrame, path: str, period: str) -> None:
     """Write the periods present in ``df`` as partitions of ``path``, replacing only those."""
@@ -81,5 +83,6 @@ def upsert_partition(updates: DataFrame, path: str, keys: Sequence[str], period:
     if existing is not None:
         kept = existing.join(updates.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(updates)
+    ensure_checkpoint_root(merged.sparkSession)
     merged = merged.checkpoint(eager=True)
     write_snapshot(merged, path, period)
