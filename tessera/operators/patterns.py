@@ -18,18 +18,6 @@ SEASON_LABELS = ("New", "Continued Playing", "Returned from Retirement", "Retire
 DAILY_LABELS = ("New", "Continued", "Returned", "Churned", "Stayed Churned")
 
 
-def _state(is_active: Column, period: Column, first: Column, last_active: Column,
-           step: Column, labels: Sequence[str]) -> Column:
-    """Label a (key, period) row from its first and latest active period."""
-    new, cont, ret, gone, stayed = labels
-    prev = period - step if step is not None else None
-    return (F.when(period == first, F.lit(new))
-            .when(is_active & (last_active == period) & (F.col("_prev_active") == prev), F.lit(cont))
-            .when(is_active, F.lit(ret))
-            .when(last_active == prev, F.lit(gone))
-            .otherwise(F.lit(stayed)))
-
-
 def lifecycle_backfill(activity: DataFrame, key: str, period: str, last, *,
                        labels: Sequence[str] = SEASON_LABELS, daily: bool = False,
                        names: tuple[str, str, str, str] = (
@@ -48,14 +36,11 @@ def lifecycle_backfill(activity: DataFrame, key: str, period: str, last, *,
     w = Window.partitionBy(key).orderBy(period)
     if daily:
         last_lit = F.lit(last).cast("date")
-        act = act.filter(F.col(period) <= last_lit)
         nxt = F.coalesce(F.date_sub(F.lead(period).over(w), 1), last_lit)
-        prev_of = F.date_sub
     else:
         last_lit = F.lit(last)
-        act = act.filter(F.col(period) <= last_lit)
         nxt = F.coalesce(F.lead(period).over(w) - 1, last_lit)
-        prev_of = None
+    act = act.filter(F.col(period) <= last_lit)
     runs = (act.withColumn("_first", F.min(period).over(Window.partitionBy(key)))
                .withColumn("_prev_active", F.lag(period).over(w))
                .withColumn("_until", nxt))
@@ -64,7 +49,7 @@ def lifecycle_backfill(activity: DataFrame, key: str, period: str, last, *,
     p = F.col("_p")
     active_at = F.col("_active_at")
     is_active = p == active_at
-    prev_p = prev_of(p, 1) if daily else p - 1
+    prev_p = F.date_sub(p, 1) if daily else p - 1
     new, cont, ret, gone, stayed = labels
     state = (F.when(p == F.col("_first"), F.lit(new))
              .when(is_active & (F.col("_prev_active") == prev_p), F.lit(cont))
