@@ -200,28 +200,35 @@ def reduced_at_once(daily: DataFrame) -> DataFrame:
          .alias("unique_visitors_array"))
 
 
-def reduced_step(month_rows: DataFrame | None, day_agg: DataFrame, day: str) -> DataFrame:
-    """Write one day's hits and visitors at its position in each host's month arrays.
-
-    New hosts start from zero arrays of the month's length, so days before the
-    first hit and skipped days read 0. Writing a day twice gives the same arrays.
+def reduced_step(month_rows: DataFrame | None, day_hits: DataFrame, day: str) -> DataFrame:
+    """The month's rows after writing one day's hits and visitors at its position.
+
+    ``day_hits`` are that day's raw hits (host, user_id). They meet the month's
+    current rows in one aggregation by host, so the day's counts and the merge
+    share one shuffle. New hosts start from zero arrays of the month's length,
+    so days before the first hit and skipped days read 0; an idle host gets 0
+    at the day's position, so writing a day twice gives the same arrays.
     """
     d = F.lit(day).cast("date")
     pos = F.dayofmonth(d) - 1
     zeros = F.array_repeat(F.lit(0).cast("long"), _month_len(d))
-    today = day_agg.select("host", F.col("hits").alias("_h"),
-                           F.col("unique_visitors").alias("_v"))
-    if month_rows is None:
-        merged = today.withColumn("hit_array", F.lit(None).cast("array<bigint>")) \
-                      .withColumn("unique_visitors_array", F.lit(None).cast("array<bigint>"))
-    else:
-        merged = month_rows.select("host", "hit_array", "unique_visitors_array") \
-            .join(today, "host", "full")
+    rows = (day_hits.filter(F.col("host").isNotNull())
+            .select("host", "user_id", F.lit(1).alias("_hit"),
+                    F.lit(None).cast("array<bigint>").alias("hit_array"),
+                    F.lit(None).cast("array<bigint>").alias("unique_visitors_array")))
+    if month_rows is not None:
+        rows = rows.unionByName(month_rows.select(
+            "host", F.lit(None).cast("long").alias("user_id"), F.lit(0).alias("_hit"),
+            "hit_array", "unique_visitors_array"))
+    merged = rows.groupBy("host").agg(
+        F.sum("_hit").cast("long").alias("_h"),
+        F.count_distinct("user_id").alias("_v"),
+        F.first("hit_array", ignorenulls=True).alias("hit_array"),
+        F.first("unique_visitors_array", ignorenulls=True).alias("unique_visitors_array"))
 
     def put(arr: str, val: str) -> Column:
-        base = F.coalesce(F.col(arr), zeros)
-        return F.transform(base, lambda x, i: F.when((i == pos) & F.col(val).isNotNull(),
-                                                     F.col(val)).otherwise(x))
+        return F.transform(F.coalesce(F.col(arr), zeros),
+                           lambda x, i: F.when(i == pos, F.col(val)).otherwise(x))
     return merged.select("host", F.trunc(d, "month").alias("month"),
                          put("hit_array", "_h").alias("hit_array"),
                          put("unique_visitors_array", "_v").alias("unique_visitors_array"))

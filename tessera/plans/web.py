@@ -16,7 +16,7 @@ from tessera.operators.ingest import split_typed_hits
 from tessera.operators.joins import broadcast_if_small
 from tessera.session import work_dir
 from tessera.sources.tables import read_partition, read_table
-from tessera.sources.writers import upsert_partition, write_partitioned, write_snapshot
+from tessera.sources.writers import write_partitioned, write_snapshot
 
 FIRST_DAY = "2023-01-01"
 LAST_DAY = "2023-03-31"
@@ -147,9 +147,11 @@ def host_activity_reduced_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_reduced_day(spark: SparkSession, hits: DataFrame, path: str, day: str) -> None:
-    """One run of the reduced fact: aggregate the day and upsert its (host, month) rows."""
-    d = F.lit(day).cast("date")
-    day_agg = facts.host_daily(hits.filter(F.col("day") == d))
+    """One run of the reduced fact: merge the day into its month and rewrite that month.
+
+    The merged rows hold every host of the month, so replacing the month's
+    partition with them is the upsert on (host, month).
+    """
     month = dt.date.fromisoformat(day).replace(day=1).isoformat()
     try:
         existing = read_partition(spark, path, "month", month, REDUCED_DDL)
@@ -158,8 +160,7 @@ def load_reduced_day(spark: SparkSession, hits: DataFrame, path: str, day: str)
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         existing = None
-    rows = facts.reduced_step(existing, day_agg, day)
-    upsert_partition(rows, path, ["host", "month"], "month", existing)
+    write_snapshot(facts.reduced_step(existing, hits, day), path, "month")
 
 
 def reduced_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_root
-
 
 def write_snapshot(df: DataFrame, path: str, period: str) -> None:
     """Write the periods present in ``df`` as partitions of ``path``, replacing only those."""
@@ -76,13 +74,12 @@ def upsert_partition(updates: DataFrame, path: str, keys: Sequence[str], period:
                      existing: DataFrame | None) -> None:
     """Insert or replace rows by ``keys`` inside the periods that ``updates`` touches.
 
-    The merged partition is checkpointed before the overwrite so that the write
-    never reads the folder it is replacing.
+    ``existing`` may be read from the very partition being replaced: a dynamic
+    overwrite stages its output and swaps each partition folder only at job
+    commit, after every task has read the old rows.
     """
     merged = updates
     if existing is not None:
         kept = existing.join(updates.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(updates)
-    ensure_checkpoint_root(merged.sparkSession)
-    merged = merged.checkpoint(eager=True)
     write_snapshot(merged, path, period)

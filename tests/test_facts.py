@@ -118,7 +118,7 @@ def test_reduced_steps_rerun_skip_and_rollover(spark):
         month = day[:8] + "01"
         existing = state.get(month)
         prev = None if existing is None else spark.createDataFrame(existing[0], existing[1])
-        rows = facts.reduced_step(prev, daily.filter(F.col("day") == F.lit(day).cast("date")),
+        rows = facts.reduced_step(prev, events.filter(F.col("day") == F.lit(day).cast("date")),
                                   day)
         state[month] = (rows.collect(), rows.schema)
     got = _reduced(state["2023-02-01"][0] + state["2023-03-01"][0])
