@@ -1,6 +1,6 @@
 """Event-time parsing and calendar buckets.
 
-Raw times are UTC text. Parsing pins the zone in the pattern, so the instant
+Raw times are UTC text. Parsing pins the zone to UTC (a trailing Z), so the instant
 does not depend on the session time zone.
 """
 
@@ -10,14 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stored page-hit times: 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to 6 digits.
-EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]X"
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # Streamed hit times: ISO 8601 with optional fraction and a literal Z.
 ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
 
 
 def parse_event_time(text: Column) -> Column:
-    """UTC text 'YYYY-MM-DD HH:MM:SS[.f]' to a timestamp; null when it does not parse."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(EVENT_TIME_PATTERN))
+    """UTC text 'YYYY-MM-DD HH:MM:SS[.f]' to a timestamp; null when it does not parse.
+
+    A shape check plus a cast with an explicit Z is strict about the layout and
+    cheaper than pattern-based parsing; the cast still rejects impossible dates.
+    """
+    return F.when(text.rlike(EVENT_TIME_SHAPE),
+                  F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_iso_utc(text: Column) -> Column:

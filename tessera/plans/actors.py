@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import dimensions as dim
 from tessera.session import table_name, work_dir
-from tessera.sources.tables import read_partition, read_table
+from tessera.sources.tables import partition_exists, read_partition_or_none, read_table
 from tessera.sources.writers import declare_table, overwrite_table, write_snapshot
 
 FIRST_YEAR = 1970
@@ -50,18 +50,24 @@ def actor_snapshots_backfill(spark: SparkSession, root: str) -> DataFrame:
     return _read_snapshots(spark, path).select(*SNAPSHOT_COLUMNS)
 
 
-def actor_yearly_cumulate(spark: SparkSession, root: str) -> DataFrame:
+def actor_yearly_cumulate(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Advance the snapshot one year at a time, 1970-2021; returns the 2021 snapshot.
 
-    Each year reads only the previous year's partition and replaces only its own.
+    Each year reads only the previous year's partition and replaces only its
+    own. Given the table ``path`` of an interrupted run, years already written
+    are kept and the run continues from the last one.
     """
-    path = work_dir(spark, "actor_yearly")
+    path = path or work_dir(spark, "actor_yearly")
     facts = _films(spark, root)
     prev = None
     for year in range(FIRST_YEAR, LAST_YEAR + 1):
-        snap = dim.cumulate_step(prev, facts, year).select(*SNAPSHOT_COLUMNS)
-        write_snapshot(snap, path, "current_year")
-        prev = read_partition(spark, path, "current_year", year, SNAPSHOT_DDL)
+        if not partition_exists(spark, path, "current_year", year):
+            snap = dim.cumulate_step(prev, facts, year).select(*SNAPSHOT_COLUMNS)
+            write_snapshot(snap, path, "current_year")
+        # A year before any film writes no rows; the snapshot stays empty.
+        prev = read_partition_or_none(spark, path, "current_year", year, SNAPSHOT_DDL)
+    if prev is None:
+        return spark.createDataFrame([], SNAPSHOT_DDL).select(*SNAPSHOT_COLUMNS)
     return prev.select(*SNAPSHOT_COLUMNS)
 
 

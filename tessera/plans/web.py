@@ -15,7 +15,12 @@ from tessera.operators import facts, quality
 from tessera.operators.ingest import split_typed_hits
 from tessera.operators.joins import broadcast_if_small
 from tessera.session import work_dir
-from tessera.sources.tables import read_partition, read_table
+from tessera.sources.tables import (
+    partition_exists,
+    path_exists,
+    read_partition_or_none,
+    read_table,
+)
 from tessera.sources.writers import write_partitioned, write_snapshot
 
 FIRST_DAY = "2023-01-01"
@@ -46,18 +51,21 @@ def ingest_hits(spark: SparkSession, root: str, path: str, quarantine_path: str)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
+def _ingest_once(spark: SparkSession, root: str, base: str) -> None:
+    """Ingest the hits for a step loop unless an earlier run of it already did."""
+    if not (path_exists(spark, f"{base}/hits/_SUCCESS")
+            and path_exists(spark, f"{base}/quarantine/_SUCCESS")):
+        ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
+
+
 def _typed_hits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TYPED_HITS_DDL).parquet(path)
 
 
 def _hits_of_day(spark: SparkSession, path: str, day: str) -> DataFrame:
     """One day's typed hits; an empty frame when that day has no partition."""
-    try:
-        return read_partition(spark, path, "event_date", day, TYPED_HITS_DDL)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], TYPED_HITS_DDL)
+    hits = read_partition_or_none(spark, path, "event_date", day, TYPED_HITS_DDL)
+    return spark.createDataFrame([], TYPED_HITS_DDL) if hits is None else hits
 
 
 def web_events_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -80,18 +88,27 @@ def _browsers(spark: SparkSession, root: str) -> DataFrame:
     return broadcast_if_small(facts.device_browsers(read_table(spark, root, "devices")))
 
 
-def user_device_activity_cumulate(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's active days per browser type, cumulated one day at a time to 2023-03-31."""
-    base = work_dir(spark, "user_devices")
-    ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
+def user_device_activity_cumulate(spark: SparkSession, root: str,
+                                  base: str | None = None) -> DataFrame:
+    """Each user's active days per browser type, cumulated one day at a time to 2023-03-31.
+
+    Given the ``base`` folder of an interrupted run, days already written are
+    kept and the run continues from the last one.
+    """
+    base = base or work_dir(spark, "user_devices")
+    _ingest_once(spark, root, base)
     browsers = _browsers(spark, root)
     snap_path = f"{base}/user_devices_cumulated"
     prev = None
     for day in days(FIRST_DAY, LAST_DAY):
-        hits = _hits_of_day(spark, f"{base}/hits", day).withColumnRenamed("event_date", "day")
-        snap = facts.activity_map_step(prev, facts.user_browser_days(hits, browsers), day)
-        write_snapshot(snap, snap_path, "date")
-        prev = read_partition(spark, snap_path, "date", day, ACTIVITY_DDL)
+        if not partition_exists(spark, snap_path, "date", day):
+            hits = _hits_of_day(spark, f"{base}/hits", day).withColumnRenamed("event_date", "day")
+            snap = facts.activity_map_step(prev, facts.user_browser_days(hits, browsers), day)
+            write_snapshot(snap, snap_path, "date")
+        # A day before any activity writes no rows; the snapshot stays empty.
+        prev = read_partition_or_none(spark, snap_path, "date", day, ACTIVITY_DDL)
+    if prev is None:
+        return spark.createDataFrame([], ACTIVITY_DDL)
     return prev.select("user_id", "device_activity_datelist", "date")
 
 
@@ -116,16 +133,25 @@ def user_engagement_flags(spark: SparkSession, root: str) -> DataFrame:
     return facts.engagement_flags(user_device_datelist_int(spark, root))
 
 
-def host_activity_datelist(spark: SparkSession, root: str) -> DataFrame:
-    """Each host's active days, newest first, cumulated one day at a time to 2023-03-31."""
-    base = work_dir(spark, "hosts_cumulated")
-    ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
+def host_activity_datelist(spark: SparkSession, root: str,
+                           base: str | None = None) -> DataFrame:
+    """Each host's active days, newest first, cumulated one day at a time to 2023-03-31.
+
+    Given the ``base`` folder of an interrupted run, it continues from the last
+    day written.
+    """
+    base = base or work_dir(spark, "hosts_cumulated")
+    _ingest_once(spark, root, base)
     snap_path = f"{base}/hosts_cumulated"
     prev = None
     for day in days(FIRST_DAY, LAST_DAY):
-        today = _hits_of_day(spark, f"{base}/hits", day).select("host", "event_date")
-        write_snapshot(facts.host_datelist_step(prev, today, day), snap_path, "date")
-        prev = read_partition(spark, snap_path, "date", day, HOST_LIST_DDL)
+        if not partition_exists(spark, snap_path, "date", day):
+            today = _hits_of_day(spark, f"{base}/hits", day).select("host", "event_date")
+            write_snapshot(facts.host_datelist_step(prev, today, day), snap_path, "date")
+        # A day before any hit writes no rows; the snapshot stays empty.
+        prev = read_partition_or_none(spark, snap_path, "date", day, HOST_LIST_DDL)
+    if prev is None:
+        return spark.createDataFrame([], HOST_LIST_DDL)
     return prev.select("host", "host_activity_datelist", "date")
 
 
@@ -134,14 +160,22 @@ def host_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
     return facts.host_daily(_hits(spark, root))
 
 
-def host_activity_reduced_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly arrays of daily hits and visitors per host, upserted one day per run."""
-    base = work_dir(spark, "host_activity_reduced")
-    ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
+def host_activity_reduced_monthly(spark: SparkSession, root: str,
+                                  base: str | None = None) -> DataFrame:
+    """Monthly arrays of daily hits and visitors per host, upserted one day per run.
+
+    Days are idempotent, so re-running over the ``base`` folder of an
+    interrupted run simply rewrites the days again.
+    """
+    base = base or work_dir(spark, "host_activity_reduced")
+    _ingest_once(spark, root, base)
     path = f"{base}/host_activity_reduced"
     for day in days(FIRST_DAY, LAST_DAY):
         hits = _hits_of_day(spark, f"{base}/hits", day).withColumnRenamed("event_date", "day")
         load_reduced_day(spark, hits, path, day)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], REDUCED_DDL).select(
+            "host", "month", "hit_array", "unique_visitors_array")
     return spark.read.schema(REDUCED_DDL).parquet(path) \
         .select("host", "month", "hit_array", "unique_visitors_array")
 
@@ -153,13 +187,8 @@ def load_reduced_day(spark: SparkSession, hits: DataFrame, path: str, day: str)
     partition with them is the upsert on (host, month).
     """
     month = dt.date.fromisoformat(day).replace(day=1).isoformat()
-    try:
-        existing = read_partition(spark, path, "month", month, REDUCED_DDL)
-    except Exception as exc:
-        # The month's partition does not exist before its first day is loaded.
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        existing = None
+    # The month's partition does not exist before its first day with hits.
+    existing = read_partition_or_none(spark, path, "month", month, REDUCED_DDL)
     write_snapshot(facts.reduced_step(existing, hits, day), path, "month")
 
 

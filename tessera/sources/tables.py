@@ -45,3 +45,23 @@ def read_partition(spark: SparkSession, path: str, column: str, value, schema: s
     """
     return (spark.read.schema(schema).option("basePath", path)
             .parquet(f"{path.rstrip('/')}/{column}={value}"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def partition_exists(spark: SparkSession, path: str, column: str, value) -> bool:
+    """Whether a partition folder was committed (folders appear only at job commit)."""
+    return path_exists(spark, f"{path.rstrip('/')}/{column}={value}")
+
+
+def read_partition_or_none(spark: SparkSession, path: str, column: str, value,
+                           schema: str) -> DataFrame | None:
+    """``read_partition``, or None when no rows were ever written for that value."""
+    if not partition_exists(spark, path, column, value):
+        return None
+    return read_partition(spark, path, column, value, schema)
