@@ -9,10 +9,17 @@ from tessera.functions.classify import (
     referrer_channel,
 )
 from tessera.functions.hashing import hash_bucket, assign_cell
-from tessera.functions.times import month_start, parse_event_time, parse_iso_utc, week_start
+from tessera.functions.times import (
+    month_start,
+    parse_event_time,
+    parse_iso_utc,
+    utc_date,
+    week_start,
+)
 
 __all__ = [
     "classify_tier", "DEFAULT_TIERS", "referrer_channel", "DEFAULT_CHANNEL_RULES",
-    "browser_class", "parse_event_time", "parse_iso_utc", "month_start", "week_start",
+    "browser_class", "parse_event_time", "parse_iso_utc", "utc_date", "month_start",
+    "week_start",
     "datelist_int", "bits_string", "bit_count_top", "hash_bucket", "assign_cell",
 ]

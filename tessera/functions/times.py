@@ -31,11 +31,20 @@ def parse_iso_utc(text: Column) -> Column:
     return F.when(text.endswith("Z"), F.try_to_timestamp(text, F.lit(ISO_UTC_PATTERN)))
 
 
-def month_start(ts: Column) -> Column:
-    """First day of the month, as a date."""
-    return F.trunc(ts, "month")
+MICROS_PER_DAY = 86_400_000_000
 
 
-def week_start(ts: Column) -> Column:
-    """The Monday on or before the day, as a date."""
-    return F.to_date(F.date_trunc("week", ts))
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def month_start(day: Column) -> Column:
+    """First day of the month of a date (use ``utc_date`` first for an instant)."""
+    return F.trunc(day, "month")
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date (use ``utc_date`` first for an instant)."""
+    # dayofweek counts Sunday = 1 ... Saturday = 7, so a date is (dow + 5) % 7 days after Monday.
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))

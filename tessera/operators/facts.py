@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.bits import bit_count_top, bits_string, datelist_int, pow2
-from tessera.functions.times import parse_event_time
+from tessera.functions.times import parse_event_time, utc_date
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None,
@@ -40,7 +40,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | N
 def with_event_day(events: DataFrame, text_col: str = "event_time") -> DataFrame:
     """Add ``event_ts`` (parsed UTC timestamp) and ``day`` (its date)."""
     return (events.withColumn("event_ts", parse_event_time(F.col(text_col)))
-                  .withColumn("day", F.to_date("event_ts")))
+                  .withColumn("day", utc_date(F.col("event_ts"))))
 
 
 def device_browsers(devices: DataFrame) -> DataFrame:

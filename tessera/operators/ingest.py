@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.times import parse_event_time
+from tessera.functions.times import parse_event_time, utc_date
 
 
 def split_typed_hits(raw: DataFrame, text_col: str = "event_time") -> tuple[DataFrame, DataFrame]:
@@ -17,7 +17,7 @@ def split_typed_hits(raw: DataFrame, text_col: str = "event_time") -> tuple[Data
     parsed = raw.withColumn("_ts", parse_event_time(F.col(text_col)))
     kept = (parsed.filter(F.col("_ts").isNotNull())
             .withColumn(text_col, F.col("_ts"))
-            .withColumn("event_date", F.to_date("_ts"))
+            .withColumn("event_date", utc_date(F.col("_ts")))
             .drop("_ts"))
     quarantined = (parsed.filter(F.col("_ts").isNull()).drop("_ts")
                    .withColumn("reason", F.when(F.col(text_col).isNull(), F.lit("null_time"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.classify import browser_class, referrer_channel
-from tessera.functions.times import month_start, parse_event_time
+from tessera.functions.times import month_start, parse_event_time, utc_date
 from tessera.operators.joins import broadcast_if_small
 
 
@@ -33,7 +33,7 @@ def with_channel_month(events: DataFrame) -> DataFrame:
     ts = events["event_time"]
     if dict(events.dtypes)["event_time"] == "string":
         ts = parse_event_time(F.col("event_time"))
-    out = events.withColumn("month", month_start(ts))
+    out = events.withColumn("month", month_start(utc_date(ts)))
     if "channel" not in events.columns:
         out = out.withColumn("channel", referrer_channel(F.col("referrer")))
     return out

@@ -45,9 +45,9 @@ def experiment_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_usage_by_cell(spark: SparkSession, root: str) -> DataFrame:
     """Weekly feature uses and users per cell, with the share of active users who used it."""
-    hits = _user_hits(spark, root).filter(F.col("event_ts").isNotNull())
+    hits = _user_hits(spark, root).filter(F.col("day").isNotNull())
     feature = F.col("url").startswith(FEATURE_PREFIX)
-    out = (hits.withColumn("week", week_start(F.col("event_ts")))
+    out = (hits.withColumn("week", week_start(F.col("day")))
            .groupBy("cell", "week")
            .agg(F.count_distinct("user_id").alias("active_users"),
                 F.count_distinct(F.when(feature, F.col("user_id"))).alias("feature_users"),
@@ -84,9 +84,9 @@ def retention_by_cell(spark: SparkSession, root: str) -> DataFrame:
 
 def signups_by_period_cell(spark: SparkSession, root: str) -> DataFrame:
     """New users per cell and month of their first hit."""
-    firsts = (_user_hits(spark, root).filter(F.col("event_ts").isNotNull())
-              .groupBy("user_id", "cell").agg(F.min("event_ts").alias("first_ts")))
-    return firsts.groupBy("cell", month_start(F.col("first_ts")).alias("month")) \
+    firsts = (_user_hits(spark, root).filter(F.col("day").isNotNull())
+              .groupBy("user_id", "cell").agg(F.min("day").alias("first_day")))
+    return firsts.groupBy("cell", month_start(F.col("first_day")).alias("month")) \
         .agg(F.count(F.lit(1)).alias("signups"))
 
 

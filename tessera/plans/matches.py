@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.times import utc_date
 from tessera.operators import star
 from tessera.operators.facts import dedup_by_key
 from tessera.operators.joins import broadcast_if_small
@@ -164,8 +165,8 @@ def write_layouts(spark: SparkSession, root: str) -> dict[str, str]:
     for layout, sort_cols in LAYOUTS.items():
         name = table_name(f"matches_{layout}")
         star.write_sorted_layout(joined, work_dir(spark, f"layout_{layout}"), 10,
-                                 F.to_date("completion_date"),
-                                 [c if c != "_date" else F.to_date("completion_date")
+                                 utc_date(F.col("completion_date")),
+                                 [c if c != "_date" else utc_date(F.col("completion_date"))
                                   for c in sort_cols], table=name)
         names[layout] = name
     return names

@@ -51,3 +51,19 @@ def test_cells_follow_the_salted_hash(spark):
         bucket = int(hashlib.md5(f"course_cta:{i}".encode()).hexdigest()[:8], 16) % 100
         want.append((bucket, "treatment" if bucket < 25 else "control"))
     assert got == want
+
+
+def test_jobs_do_not_depend_on_the_session_zone(spark, sf001):
+    from tessera.plans.catalog import JOBS
+    from tests.compare import rows_of
+    names = ["host_daily_traffic", "traffic_by_month_channel", "feature_usage_by_cell",
+             "signups_by_period_cell", "user_growth_accounting", "stream_host_tumbling_counts"]
+    utc = {n: rows_of(JOBS[n](spark, sf001).collect()) for n in names}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = {n: rows_of(JOBS[n](spark, sf001).collect()) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for n in names:
+        assert other[n] == utc[n], n
