@@ -40,7 +40,7 @@ def build_snapshots(spark: SparkSession, root: str, first: int = FIRST_YEAR,
     """Write every yearly snapshot in one pass, one partition per year; returns the path."""
     path = work_dir(spark, "actor_snapshots")
     snaps = dim.cumulate_backfill(_films(spark, root), first, last)
-    write_snapshot(snaps.select(*SNAPSHOT_COLUMNS), path, "current_year")
+    write_snapshot(snaps.select(*SNAPSHOT_COLUMNS), path, "current_year", rebalance=True)
     return path
 
 

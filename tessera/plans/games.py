@@ -108,7 +108,7 @@ def player_lifecycle_states(spark: SparkSession, root: str) -> DataFrame:
     last = seasons.agg(F.max("season")).first()[0]
     states = patterns.lifecycle_backfill(seasons, "player_name", "season", last)
     path = work_dir(spark, "player_states")
-    write_snapshot(states, path, "season")
+    write_snapshot(states, path, "season", rebalance=True)
     return spark.read.schema(LIFECYCLE_DDL).parquet(path).select(
         "player_name", "season", "first_active_season", "last_active_season",
         "yearly_active_state")

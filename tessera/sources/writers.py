@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_snapshot(df: DataFrame, path: str, period: str) -> None:
-    """Write the periods present in ``df`` as partitions of ``path``, replacing only those."""
+def write_snapshot(df: DataFrame, path: str, period: str, rebalance: bool = False) -> None:
+    """Write the periods present in ``df`` as partitions of ``path``, replacing only those.
+
+    With ``rebalance`` (for writes spanning many periods) rows are first
+    rebalanced by period, so adaptive execution writes files of the advisory
+    size per period instead of one small file per task and period.
+    """
+    if rebalance:
+        df = df.hint("rebalance", period)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(period)
@@ -21,9 +28,15 @@ def write_snapshot(df: DataFrame, path: str, period: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] | str,
-                      mode: str = "overwrite") -> None:
-    """A Parquet table partitioned by ``by``; overwrite replaces only the partitions written."""
+                      mode: str = "overwrite", rebalance: bool = True) -> None:
+    """A Parquet table partitioned by ``by``; overwrite replaces only the partitions written.
+
+    Rows are rebalanced by the partition columns first (see ``write_snapshot``),
+    which also splits a partition value that holds a large share of the rows.
+    """
     by = [by] if isinstance(by, str) else list(by)
+    if rebalance:
+        df = df.hint("rebalance", *by)
     (df.write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by)
