@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.classify import OWN_SITE_NAMES
 from tessera.operators.patterns import grouping_summary
-from tessera.session import work_dir
+from tessera.session import table_name, work_dir
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import hits as sh
 
@@ -73,12 +73,17 @@ def parse_hit_stream(spark: SparkSession, root: str) -> DataFrame:
 
     parsed = sh.parse_hits(sh.file_topic(spark, table_path(root, "hit_stream")))
     sh.run_available(parsed, write, f"{base}/checkpoint")
-    return spark.read.schema(sh.PARSED_DDL).parquet(hits_sink) \
-        .select("msg_offset", "ip", "event_time", "referrer", "host", "url", "geodata")
+    return _read_sink(spark, hits_sink, sh.PARSED_DDL,
+                      ["msg_offset", "ip", "event_time", "referrer", "host", "url", "geodata"])
 
 
 def _read_sink(spark: SparkSession, sink: str, ddl: str, cols: Sequence[str]) -> DataFrame:
-    return spark.read.schema(ddl).parquet(sink).select(*cols)
+    """The sink as a catalog table (one partition per micro-batch), read by name."""
+    name = table_name("stream_sink")
+    spark.sql(f"CREATE TABLE {name} ({ddl}, batch_id BIGINT) USING parquet "
+              f"PARTITIONED BY (batch_id) LOCATION '{sink}'")
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name).select(*cols)
 
 
 def stream_ip_sessions(spark: SparkSession, root: str) -> DataFrame:
