@@ -150,8 +150,7 @@ def stream_late_hits(spark: SparkSession, root: str, chunk_rows: int = 100_000)
     running maximum over the block maxima, so no single task sees the topic.
     """
     raw = read_table(spark, root, "hit_stream")
-    hits = sh.usable(sh.parse_hits(raw)).join(
-        raw.select("msg_offset", "ingest_time"), "msg_offset")
+    hits = sh.usable(sh.parse_hits(raw, keep=["ingest_time"]), keep=["ingest_time"])
     blocks = hits.withColumn("_b", F.floor(F.col("msg_offset") / chunk_rows))
     w = Window.partitionBy("_b").orderBy("msg_offset") \
         .rowsBetween(Window.unboundedPreceding, -1)

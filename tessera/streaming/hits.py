@@ -62,26 +62,27 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str,
                       F.col("value").cast("string").alias("value"))
 
 
-def parse_hits(raw: DataFrame) -> DataFrame:
+def parse_hits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse JSON messages; adds ``reject_reason`` (null for a usable hit).
 
     A message is usable when it is a JSON object and its event_time reads as
     ISO UTC time with a literal Z. Missing fields are null, extra ones ignored,
-    and geodata stays as text.
+    and geodata stays as text. ``keep`` names message columns to carry along.
     """
     j = F.from_json("value", _JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = raw.select("msg_offset", "value", j.alias("_j"))
+    parsed = raw.select("msg_offset", *keep, "value", j.alias("_j"))
     ts = parse_iso_utc(F.col("_j.event_time"))
     reason = (F.when(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull(), F.lit("bad_json"))
               .when(ts.isNull(), F.lit("bad_event_time")))
-    return parsed.select("msg_offset",
+    return parsed.select("msg_offset", *keep,
                          *[(ts if f == "event_time" else F.col(f"_j.{f}")).alias(f)
                            for f in HIT_FIELDS],
                          "value", reason.alias("reject_reason"))
 
 
-def usable(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reject_reason").isNull()).select("msg_offset", *HIT_FIELDS)
+def usable(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return parsed.filter(F.col("reject_reason").isNull()) \
+        .select("msg_offset", *keep, *HIT_FIELDS)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
