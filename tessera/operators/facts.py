@@ -64,23 +64,30 @@ def user_browser_days(events: DataFrame, browsers: DataFrame) -> DataFrame:
 _EMPTY_DAY_MAP = "map<string,array<date>>"
 
 
-def activity_map_at_once(ubd: DataFrame, as_of: str) -> DataFrame:
-    """Each user's browser -> active days (newest first), from all days up to ``as_of``."""
+def activity_map_at_once(ubd: DataFrame, as_of: str, keep: str = "all") -> DataFrame:
+    """Each user's browser -> active days (newest first), from all days up to ``as_of``.
+
+    ``keep='latest'`` keeps only each browser's newest day instead of the full list.
+    """
     per_browser = (ubd.filter(F.col("day") <= F.lit(as_of).cast("date"))
                    .groupBy("user_id", "browser_type")
                    .agg(F.sort_array(F.collect_set("day"), asc=False).alias("days")))
+    if keep == "latest":
+        per_browser = per_browser.withColumn("days", F.slice("days", 1, 1))
     return (per_browser.groupBy("user_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("browser_type", "days")))
                  .alias("device_activity_datelist"))
             .withColumn("date", F.lit(as_of).cast("date")))
 
 
-def activity_map_step(prev: DataFrame | None, ubd_day: DataFrame, day: str) -> DataFrame:
+def activity_map_step(prev: DataFrame | None, ubd_day: DataFrame, day: str,
+                      keep: str = "all") -> DataFrame:
     """Merge one day's (user, browser) activity into the previous snapshot.
 
     The day is prepended to each active browser's list; idle users and browsers
     carry forward unchanged. The day's rows and the snapshot meet in a single
-    aggregation by user, so each step shuffles once.
+    aggregation by user, so each step shuffles once. ``keep='latest'`` replaces
+    an active browser's list with the day alone.
     """
     d = F.lit(day).cast("date")
     empty = F.create_map().cast(_EMPTY_DAY_MAP)
@@ -95,13 +102,16 @@ def activity_map_step(prev: DataFrame | None, ubd_day: DataFrame, day: str) -> D
         F.first("_old", ignorenulls=True).alias("_old"))
     new = F.map_from_arrays(F.col("_active"),
                             F.transform(F.col("_active"), lambda _: F.array(d)))
+    no_days = F.array().cast("array<date>")
+
+    def merge(_key: Column, old: Column, add: Column) -> Column:
+        if keep == "latest":
+            return F.coalesce(add, old)
+        return F.concat(F.coalesce(add, no_days), F.coalesce(old, no_days))
+
     return merged.select(
         "user_id",
-        F.map_zip_with(F.coalesce("_old", empty), new,
-                       lambda k, old, add: F.concat(
-                           F.coalesce(add, F.array().cast("array<date>")),
-                           F.coalesce(old, F.array().cast("array<date>"))))
-         .alias("device_activity_datelist"),
+        F.map_zip_with(F.coalesce("_old", empty), new, merge).alias("device_activity_datelist"),
         d.alias("date"))
 
 

@@ -75,6 +75,19 @@ def test_activity_map_steps_equal_at_once(spark):
                                    ("Firefox", (D(2023, 1, 3),)), ("Safari", (D(2023, 1, 3),))])]
 
 
+def test_activity_map_latest_only(spark):
+    events, devices = _events(spark)
+    ubd = facts.user_browser_days(events, facts.device_browsers(devices))
+    prev = None
+    for day in ("2023-01-01", "2023-01-02", "2023-01-03"):
+        prev = facts.activity_map_step(prev, ubd.filter(F.col("day") == F.lit(day).cast("date")),
+                                       day, keep="latest")
+        prev = spark.createDataFrame(prev.collect(), prev.schema)
+    at_once = facts.activity_map_at_once(ubd, "2023-01-03", keep="latest")
+    assert _maps(prev) == _maps(at_once)
+    assert _maps(at_once)[0][1][0] == ("Chrome", (D(2023, 1, 3),))
+
+
 def test_host_datelist_golden(spark):
     # The packaged job's golden case: two continuing hosts, a new host, and an
     # event on a later day that must not count yet.
