@@ -124,14 +124,17 @@ def top_per_group(df: DataFrame, group: str, measure: str, tie_cols: Sequence[st
     return best.select(group, *[F.col("_b")[c].alias(c) for c in (*tie_cols, measure, *others)])
 
 
-def team_games(games: DataFrame) -> DataFrame:
-    """Two rows per decided game, one per team, with whether that team won."""
+def team_games(games: DataFrame, home_only: bool = False) -> DataFrame:
+    """Two rows per decided game, one per team, with whether that team won.
+
+    ``home_only`` keeps only the home team's row of each game.
+    """
     decided = games.filter(F.col("home_team_wins").isNotNull())
-    sides = F.array(
-        F.struct(F.col("home_team_id").alias("team_id"),
-                 (F.col("home_team_wins") == 1).alias("won")),
-        F.struct(F.col("visitor_team_id").alias("team_id"),
-                 (F.col("home_team_wins") == 0).alias("won")))
+    home = F.struct(F.col("home_team_id").alias("team_id"),
+                    (F.col("home_team_wins") == 1).alias("won"))
+    away = F.struct(F.col("visitor_team_id").alias("team_id"),
+                    (F.col("home_team_wins") == 0).alias("won"))
+    sides = F.array(home) if home_only else F.array(home, away)
     return decided.select("game_id", "game_date_est", F.inline(sides))
 
 

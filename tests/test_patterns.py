@@ -126,3 +126,14 @@ def test_chunked_streak_and_rolling_equal_plain_windows(spark):
         b = sorted(map(tuple, patterns.best_rolling_window(df, "k", ["i"], v, n,
                                                           chunk=F.col("c")).collect()))
         assert a == b
+
+
+def test_team_games_home_only(spark):
+    games = spark.createDataFrame(
+        [(1, D(2020, 1, 1), 10, 20, 0), (2, D(2020, 1, 2), 20, 10, None)],
+        "game_id BIGINT, game_date_est DATE, home_team_id BIGINT, visitor_team_id BIGINT, "
+        "home_team_wins INT")
+    assert sorted((r.team_id, r.won) for r in patterns.team_games(games).collect()) == \
+        [(10, False), (20, True)]
+    assert [(r.team_id, r.won) for r in patterns.team_games(games, home_only=True).collect()] == \
+        [(10, False)]
