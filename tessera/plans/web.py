@@ -88,23 +88,32 @@ def _browsers(spark: SparkSession, root: str) -> DataFrame:
     return broadcast_if_small(facts.device_browsers(read_table(spark, root, "devices")))
 
 
+UBD_DDL = "user_id BIGINT, browser_type STRING, day DATE"
+
+
 def user_device_activity_cumulate(spark: SparkSession, root: str,
                                   base: str | None = None) -> DataFrame:
     """Each user's active days per browser type, cumulated one day at a time to 2023-03-31.
 
-    Given the ``base`` folder of an interrupted run, days already written are
-    kept and the run continues from the last one.
+    The daily (user, browser) activity is staged once, partitioned by day, so
+    the device lookup runs once and a step reads one small partition plus the
+    previous snapshot. Given the ``base`` folder of an interrupted run, days
+    already written are kept and the run continues from the last one.
     """
     base = base or work_dir(spark, "user_devices")
     _ingest_once(spark, root, base)
-    browsers = _browsers(spark, root)
+    ubd_path = f"{base}/user_browser_days"
+    if not path_exists(spark, f"{ubd_path}/_SUCCESS"):
+        hits = _typed_hits(spark, f"{base}/hits").withColumnRenamed("event_date", "day")
+        write_partitioned(facts.user_browser_days(hits, _browsers(spark, root)), ubd_path, "day")
     snap_path = f"{base}/user_devices_cumulated"
     prev = None
     for day in days(FIRST_DAY, LAST_DAY):
         if not partition_exists(spark, snap_path, "date", day):
-            hits = _hits_of_day(spark, f"{base}/hits", day).withColumnRenamed("event_date", "day")
-            snap = facts.activity_map_step(prev, facts.user_browser_days(hits, browsers), day)
-            write_snapshot(snap, snap_path, "date")
+            ubd = read_partition_or_none(spark, ubd_path, "day", day, UBD_DDL)
+            if ubd is None:
+                ubd = spark.createDataFrame([], UBD_DDL)
+            write_snapshot(facts.activity_map_step(prev, ubd, day), snap_path, "date")
         # A day before any activity writes no rows; the snapshot stays empty.
         prev = read_partition_or_none(spark, snap_path, "date", day, ACTIVITY_DDL)
     if prev is None:
