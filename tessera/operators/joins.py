@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast only after checking its row count.
 
     A dimension above the bound is returned unmarked, so the join falls back to
     a shuffled (sort-merge) join instead of shipping an unbounded table to every
-    executor. The count is a cheap job over a dimension.
+    executor. ``bound_by`` is a table with at least as many rows as ``dim``
+    (such as the raw table it was filtered or de-duplicated from); counting it
+    is a plain scan, often answered from file metadata, instead of running the
+    de-duplication just to count.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    n = (bound_by if bound_by is not None else dim).count()
+    return F.broadcast(dim) if n <= max_rows else dim

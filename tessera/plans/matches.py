@@ -110,9 +110,11 @@ def match_player_medals_join(spark: SparkSession, root: str) -> DataFrame:
 def medal_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Every earned-medal row with its medal's name, classification and difficulty."""
     earned = read_table(spark, root, "medals_matches_players").dropDuplicates()
-    medals = dedup_by_key(read_table(spark, root, "medals"), ["medal_id"]) \
+    raw_medals = read_table(spark, root, "medals")
+    medals = dedup_by_key(raw_medals, ["medal_id"]) \
         .select("medal_id", "name", "classification", "difficulty")
-    return star.broadcast_enrich(earned, medals, "medal_id", prefix="medal_").select(
+    return star.broadcast_enrich(earned, medals, "medal_id", prefix="medal_",
+                                 bound_by=raw_medals).select(
         "match_id", "player_gamertag", "medal_id", "count", "medal_name",
         "medal_classification", "medal_difficulty")
 
@@ -145,10 +147,11 @@ def map_most_matches(spark: SparkSession, root: str) -> DataFrame:
 def map_most_killing_spree(spark: SparkSession, root: str, medal_name: str = "Killing Spree"
                            ) -> DataFrame:
     """The map on which players earned the most medals of one exact name."""
-    medal_ids = (read_table(spark, root, "medals").filter(F.col("name") == medal_name)
-                 .select("medal_id").distinct())
+    all_medals = read_table(spark, root, "medals")
+    medal_ids = all_medals.filter(F.col("name") == medal_name).select("medal_id").distinct()
     earned = read_table(spark, root, "medals_matches_players").dropDuplicates()
-    per_match = (earned.join(broadcast_if_small(medal_ids), "medal_id", "left_semi")
+    per_match = (earned.join(broadcast_if_small(medal_ids, bound_by=all_medals), "medal_id",
+                             "left_semi")
                  .groupBy("match_id").agg(F.sum("count").alias("medals")))
     matches = read_table(spark, root, "matches").select("match_id", "mapid")
     per_map = per_match.join(matches, "match_id").select("mapid", "medals")

@@ -24,7 +24,8 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
 
 def events_with_devices(spark: SparkSession, root: str) -> DataFrame:
     """Every hit with channel, browser, browser class, OS and device type."""
-    return traffic.events_with_devices(_hits(spark, root), device_lookup_dedup(spark, root))
+    return traffic.events_with_devices(_hits(spark, root), device_lookup_dedup(spark, root),
+                                       devices_bound=read_table(spark, root, "devices"))
 
 
 def referrer_channels(spark: SparkSession, root: str) -> DataFrame:

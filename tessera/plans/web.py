@@ -85,7 +85,8 @@ def device_lookup_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _browsers(spark: SparkSession, root: str) -> DataFrame:
-    return broadcast_if_small(facts.device_browsers(read_table(spark, root, "devices")))
+    devices = read_table(spark, root, "devices")
+    return broadcast_if_small(facts.device_browsers(devices), bound_by=devices)
 
 
 UBD_DDL = "user_id BIGINT, browser_type STRING, day DATE"
