@@ -46,3 +46,15 @@ def test_scans_prune_columns_and_push_filters(spark):
 def test_no_python_evaluation(spark, name):
     plan = plan_of(JOBS[name](spark, data_root("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+# Per-key work must stay spread over keys. (A global maximum over per-key results,
+# as in the best 90-game stretch, is a partial aggregate per task and is fine.)
+@pytest.mark.parametrize("name", ["web_sessions_batch", "session_length_by_cell",
+                                  "player_longest_scoring_streak",
+                                  "game_grouping_leaders", "user_lifecycle_daily",
+                                  "host_daily_traffic", "duplicate_keys_report",
+                                  "game_details_dedup", "column_profile"])
+def test_no_single_partition_exchange(spark, name):
+    plan = plan_of(JOBS[name](spark, data_root("sf0.001")))
+    assert "SinglePartition" not in plan, plan
