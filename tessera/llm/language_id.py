@@ -39,7 +39,7 @@ _PAD = "\0" * (ORDER - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INDEX_BITS = 18
 # Letters scored at once; bounds the memory of one step.
-_CHUNK = 2_000_000
+_CHUNK = 500_000
 
 
 @functools.cache

@@ -4,26 +4,36 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
 
-import numpy as np
+# Words kept with their ids in each Python worker. The first ones a worker meets hold nearly
+# all frequent words; others are forgotten after use.
+_KEPT_WORDS = 300_000
+# Bytes of text put together at once; bounds the memory in use.
+_BYTES_AT_ONCE = 1_000_000
+_PUNCTUATION = ".,;:!?"
+_LONGEST_TAIL = 4
+# Every character below this one is a single, composed letter with a simple lower case.
+_BEYOND_LATIN = "\u0130"
 
-# Words kept with their ids in each Python worker; beyond it the store starts anew.
-_KEPT_WORDS = 700_000
-# A control character between words: it always becomes a token of its own.
-_MARK = "\x01"
 
+def _byte_letters() -> dict[int, int]:
+    """The printable characters that stand for bytes in byte-level vocabularies.
 
-def vocabulary_file(name: str, folder: str | None = None) -> str:
-    """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    Printable Latin-1 characters stand for themselves, other bytes for the
+    characters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + i for i, byte in enumerate(others)}
 
 
 class WordEncoder:
-    """Encodes texts for tokenizers whose tokens never cross white space.
+    """Encodes texts for byte-level tokenizers in lower case whose tokens never cross white space.
 
-    Words repeat a lot, so the new words of a batch are encoded in one call and
-    all texts are then put together from the known words.
+    Words repeat a lot, so each is encoded once and looked up afterwards. Plain
+    Latin words go straight to the merge model; all others take the whole way.
     """
 
     def __init__(self, definition: str) -> None:
@@ -31,39 +41,57 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
         self._known: dict[bytes, bytes] = {}
-        self._mark_ids = self._ids(_MARK)
+        self._tails: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit bytes."""
-        new = {w for text in texts for w in text.split() if w not in self._known}
-        if len(self._known) + len(new) > _KEPT_WORDS:
-            self._known = {}
-            new = {w for text in texts for w in text.split()}
-        self._learn(new)
+        first = 0
+        while first < len(texts):
+            end, size = first, 0
+            while end < len(texts) and (end == first or size + len(texts[end]) <= _BYTES_AT_ONCE):
+                size += len(texts[end])
+                end += 1
+            yield from self._encode(texts[first:end])
+            first = end
+
+    def _encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
         known = self._known
-        return [b"".join([known[w] for w in text.split()]) for text in texts]
-
-    def _ids(self, text: str) -> np.ndarray:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        return np.asarray(encoding.ids, dtype="<u4")
-
-    def _learn(self, new: set[bytes]) -> None:
-        mark = _MARK.encode()
-        plain = [w for w in new if mark not in w]
-        for word in new.difference(plain):
-            self._known[word] = self._ids(word.decode()).tobytes()
-        if not plain:
-            return
-        ids = self._ids(f" {_MARK} ".join([w.decode() for w in plain]))
-        ends = np.flatnonzero(ids == self._mark_ids[0]) * 4
-        joined = ids.tobytes()
-        starts = [0, *(ends + 4).tolist()]
-        for word, start, end in zip(plain, starts, [*ends.tolist(), len(joined)], strict=True):
-            self._known[word] = joined[start:end]
+        words = [text.split() for text in texts]
+        new = [w for w in set().union(*words) if w not in known]
+        room = max(0, _KEPT_WORDS - len(known))
+        for word in new:
+            known[word] = self._word(word.decode())
+        for own in words:
+            yield b"".join([known[w] for w in own])
+        for word in new[room:]:
+            del known[word]
+
+    def _word(self, word: str) -> bytes:
+        plain = word.rstrip(_PUNCTUATION)
+        tail = word[len(plain):]
+        if not plain.isalpha() or max(plain) >= _BEYOND_LATIN or len(tail) > _LONGEST_TAIL:
+            return self._whole(word)
+        if tail not in self._tails:
+            self._tails[tail] = self._whole(tail)
+        lower = plain.lower()
+        if not lower.isascii():
+            lower = lower.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._model.tokenize(lower)]).tobytes() + self._tails[tail]
+
+    def _whole(self, word: str) -> bytes:
+        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 @functools.lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
     """The encoder of a tokenizer definition, shared by all tasks of a Python worker."""
     return WordEncoder(definition)
+
+
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
