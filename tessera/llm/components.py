@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_to_smallest(both).filter("b > a").select(F.col("b").alias("a"),
-                                                           F.col("least").alias("b")).distinct())
+                                                           F.col("least").alias("b")))
         small = _to_smallest(large.filter("a > b"))
         edges = store(
             small.select(F.col("b").alias("a"), F.col("least").alias("b"))

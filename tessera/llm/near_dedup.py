@@ -10,9 +10,8 @@ matches in order, divided by the number of distinct windows in either text.
 Pairs of at least 0.8 are links, and linked texts form a class.
 
 Families of copies are never paired member by member. Within each sketch, every
-text is compared with a central one. Texts that stay apart are compared with
-closer members of the larger class in further rounds, until a round finds no
-link.
+text is compared with a central one. Texts that stay apart are then compared with
+several closer members of the larger classes they share sketches with.
 
 A null text counts as empty. Equal texts, empty ones too, share a class. Texts
 under five words have one window. Repeated rows and ids are allowed.
@@ -21,7 +20,7 @@ under five words have one window. Repeated rows and ids are allowed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +36,8 @@ MIN_SIMILARITY = 0.8
 # Texts of similarity 0.8 share one of the sketches with a probability over 0.9999.
 SKETCHES = 16
 SKETCH_WINDOWS = 3
-# Later rounds join up to this many neighbouring sketches into one bucket.
-MAX_WIDTH = 4
+# Neighbouring sketches joined into one bucket for the second comparison.
+WIDTHS = (1, 2, 3, 4)
 # Texts whose weights differ by less than this share take turns as the central one.
 RANK_SPREAD = 0.25
 
@@ -160,22 +159,20 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .filter(F.col("similarity") > 0))
 
 
-def _buckets(sketched: DataFrame, width: int) -> DataFrame:
-    """Each text once per sketch, under a hash of ``width`` neighbouring sketches."""
+def _buckets(sketched: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each text once per sketch and width, under a hash of that many neighbouring sketches."""
     joint = [F.xxhash64(F.lit(i), *[F.get("sketches", F.lit((i + k) % SKETCHES))
-                                    for k in range(width)]) for i in range(SKETCHES)]
+                                    for k in range(width)])
+             for width in widths for i in range(SKETCHES)]
     return sketched.select(*[c for c in sketched.columns if c != "sketches"],
                            F.explode(F.array(*joint)).alias("bucket"))
 
 
-def _central_pairs(members: DataFrame) -> DataFrame:
-    """In each bucket, one member of every class with one of the largest class there.
+def _central_pairs(classes: DataFrame) -> DataFrame:
+    """In each bucket, the ``top`` text of every class with that of the largest class.
 
-    Members of a class are represented by the one with the highest ``rank``.
+    ``classes`` has one row per bucket and class: component, n texts, and top.
     """
-    classes = (members.groupBy("bucket", "component")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.max(F.struct("rank", "node", "windows")).alias("top")))
     centers = (classes.groupBy("bucket")
                .agg(F.max(F.struct("n", "top", "component")).alias("center"),
                     F.count(F.lit(1)).alias("classes")).filter("classes > 1"))
@@ -193,32 +190,31 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     sketched = store(keyed.mapInArrow(
         _sketch_batches, "node BIGINT, windows INT, sketches ARRAY<BIGINT>")
         .dropDuplicates(["node"]), "near-sketches")
-    buckets = _buckets(sketched.select("node", "sketches"), 1)
+    buckets = _buckets(sketched.select("node", "sketches"), [1])
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     # The text that shares most sketches with others is the likely origin of its family.
-    central = (buckets.join(shared, "bucket").groupBy("node").agg(F.sum("size").alias("weight")))
+    central = buckets.join(shared, "bucket").groupBy("node").agg(F.sum("size").alias("weight"))
     sketched = store(sketched.join(central, "node"), "near-candidates")
-    texts = store(keyed.join(sketched.select("node"), "node", "left_semi")
-                  .groupBy("node").agg(F.first("body").alias("body")), "near-texts")
-
-    alone = sketched.withColumn("component", F.col("node")).withColumn("rank", F.col("weight"))
-    links = store(_verified(_central_pairs(_buckets(alone, 1)), texts), "near-links")
-    step = 1
-    while True:
-        classes = store(connected_components(links), "near-classes")
-        step += 1
-        # Wider buckets hold only the closest texts, so a text meets its best partners there.
-        # Each bucket has its own order of the central texts, so it meets several of them.
-        width = min(step, MAX_WIDTH)
-        chance = F.pmod(F.xxhash64(F.lit(step), "bucket", "node"), F.lit(1024)) / 1024
-        grouped = (_buckets(sketched.join(classes, "node", "left"), width)
-                   .withColumn("component", F.coalesce("component", "node"))
-                   .withColumn("rank", F.col("weight") * (1 - chance * RANK_SPREAD)))
-        found = store(_verified(_central_pairs(grouped), texts), "near-links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-        elif width == MAX_WIDTH:
-            return classes
+    # Copies are combined before the shuffle.
+    texts = store(keyed.groupBy("node").agg(F.first("body").alias("body"))
+                  .join(sketched.select("node"), "node", "left_semi"), "near-texts")
+
+    alone = _buckets(sketched, [1]).select(
+        "bucket", F.col("node").alias("component"), F.lit(1).cast("long").alias("n"),
+        F.struct(F.col("weight").cast("double").alias("rank"), "node", "windows").alias("top"))
+    links = store(_verified(_central_pairs(alone), texts), "near-links")
+    classes = connected_components(links)
+
+    # Wider buckets hold only the closest texts, so a text meets its best partners there. Each
+    # bucket has its own order of the central texts, so a text meets several of them.
+    chance = F.pmod(F.xxhash64("bucket", "node"), F.lit(1024)) / 1024
+    grouped = (_buckets(sketched.join(classes, "node", "left"), WIDTHS)
+               .withColumn("rank", F.col("weight") * (1 - chance * RANK_SPREAD))
+               .groupBy("bucket", F.coalesce("component", "node").alias("component"))
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.max(F.struct("rank", "node", "windows")).alias("top")))
+    more = store(_verified(_central_pairs(grouped), texts), "near-links")
+    return connected_components(links.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
