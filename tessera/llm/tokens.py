@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import os
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 # Words kept with their ids in each Python worker. The first ones a worker meets hold nearly
 # all frequent words; others are forgotten after use.
@@ -29,22 +29,22 @@ def _byte_letters() -> dict[int, int]:
     return {byte: 256 + i for i, byte in enumerate(others)}
 
 
-class WordEncoder:
-    """Encodes texts for byte-level tokenizers in lower case whose tokens never cross white space.
+class WordStore:
+    """Puts texts together from the ids of their words, encoding each new word once.
 
-    Words repeat a lot, so each is encoded once and looked up afterwards. Plain
-    Latin words go straight to the merge model; all others take the whole way.
+    A subclass says how a text splits into words whose tokens never cross their
+    borders, and how new words are encoded.
     """
 
-    def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
-        self._letters = _byte_letters()
+    def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
-        self._tails: dict[str, bytes] = {"": b""}
+
+    def split(self, text: bytes) -> list[bytes]:
+        return text.split()
+
+    def learn(self, words: list[bytes]) -> Iterable[bytes]:
+        """The ids of each word as little-endian unsigned 32-bit bytes."""
+        raise NotImplementedError
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit bytes."""
@@ -59,16 +59,35 @@ class WordEncoder:
 
     def _encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
         known = self._known
-        words = [text.split() for text in texts]
+        words = [self.split(text) for text in texts]
         new = [w for w in set().union(*words) if w not in known]
         room = max(0, _KEPT_WORDS - len(known))
-        for word in new:
-            known[word] = self._word(word.decode())
+        known.update(zip(new, self.learn(new), strict=True))
         for own in words:
             yield b"".join([known[w] for w in own])
         for word in new[room:]:
             del known[word]
 
+
+class WordEncoder(WordStore):
+    """Encodes texts for byte-level tokenizers in lower case that drop white space.
+
+    Plain Latin words go straight to the merge model; all others take the whole way.
+    """
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
+        self._tails: dict[str, bytes] = {"": b""}
+
+    def learn(self, words: list[bytes]) -> Iterable[bytes]:
+        return (self._word(word.decode()) for word in words)
+
     def _word(self, word: str) -> bytes:
         plain = word.rstrip(_PUNCTUATION)
         tail = word[len(plain):]
