@@ -2,7 +2,7 @@
 
 Each document gets simple counts and a base verdict. Then lines that too many
 documents of one host share are taken out as boilerplate, and a document that
-keeps fewer words of its own than the base rules ask for is rejected.
+keeps few words of its own is rejected.
 
 A host's documents are counted by their texts, so exact copies count once. In a
 family of near copies every line is frequent; a line is boilerplate only where
@@ -31,6 +31,8 @@ WINDOW = 5
 LINE_LIMIT = 20
 # How much more frequent than the document's median line boilerplate is.
 BOILERPLATE_FACTOR = 4
+# A document that keeps neither this share of its words nor the minimum is depleted.
+MIN_OWN_PERCENT = 25
 SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\v\f\r"
 _DIGITS = str.maketrans("0123456789", "0" * 10)
@@ -132,8 +134,10 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   "taken", F.lit(0).cast("long"), lambda total, x: total + x["words"])))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    depleted = ((F.col("own_words") < MIN_WORDS)
+                & (100 * F.col("own_words") < MIN_OWN_PERCENT * F.col("n_words")))
     return judged.select("doc_id", *_COUNTS, failed.alias("base_failed"),
-                         (~failed & (F.col("own_words") >= MIN_WORDS)).alias("kept"),
+                         (~failed & ~depleted).alias("kept"),
                          F.transform("taken", lambda x: x["line_no"]).alias("boilerplate"),
                          "row_key")
 

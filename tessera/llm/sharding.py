@@ -30,7 +30,8 @@ def _digits(n: int) -> tuple[int, int]:
 
 def _feistel(x: Column, n: int, seed: int) -> Column:
     high_size, low_size = _digits(n)
-    high, low = F.floor(x / F.lit(low_size)).cast("long"), F.pmod(x, F.lit(low_size))
+    low = F.pmod(x, F.lit(low_size))
+    high = ((x - low) / low_size).cast("long")
     pair = F.struct(high.alias("h"), low.alias("l"))
 
     def round_(state: Column, i: Column) -> Column:
