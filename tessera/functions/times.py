@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stored page-hit times: 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to 6 digits.
-EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# Stored page-hit times: 'YYYY-MM-DD HH:MM:SS' with an optional fraction; digits past microseconds are cut off.
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 # Streamed hit times: ISO 8601 with optional fraction and a literal Z.
-ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
+ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 
 
 def parse_event_time(text: Column) -> Column:

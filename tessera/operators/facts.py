@@ -162,11 +162,10 @@ def host_datelist_at_once(events: DataFrame, as_of: str) -> DataFrame:
 def host_datelist_step(prev: DataFrame | None, day_events: DataFrame, day: str) -> DataFrame:
     """Prepend the day to each active host's list, start new hosts, carry idle hosts.
 
-    The day's hits and the snapshot meet in a single aggregation by host; the
-    hits are reduced map-side to one row per host before the shuffle.
+    The day's hits are reduced to one row per host before they meet the snapshot.
     """
     d = F.lit(day).cast("date")
-    rows = (day_events.filter(F.col("host").isNotNull())
+    rows = (day_events.filter(F.col("host").isNotNull()).select("host").distinct()
             .select("host", F.lit(None).cast("array<date>").alias("_old"),
                     F.lit(True).alias("_active")))
     if prev is not None:
@@ -213,26 +212,25 @@ def reduced_at_once(daily: DataFrame) -> DataFrame:
 def reduced_step(month_rows: DataFrame | None, day_hits: DataFrame, day: str) -> DataFrame:
     """The month's rows after writing one day's hits and visitors at its position.
 
-    ``day_hits`` are that day's raw hits (host, user_id). They meet the month's
-    current rows in one aggregation by host, so the day's counts and the merge
-    share one shuffle. New hosts start from zero arrays of the month's length,
+    ``day_hits`` are that day's raw hits (host, user_id). They are counted per host
+    first, so the merge with the month's rows handles one row per host. New hosts start from zero arrays of the month's length,
     so days before the first hit and skipped days read 0; an idle host gets 0
     at the day's position, so writing a day twice gives the same arrays.
     """
     d = F.lit(day).cast("date")
     pos = F.dayofmonth(d) - 1
     zeros = F.array_repeat(F.lit(0).cast("long"), _month_len(d))
-    rows = (day_hits.filter(F.col("host").isNotNull())
-            .select("host", "user_id", F.lit(1).alias("_hit"),
+    rows = (day_hits.filter(F.col("host").isNotNull()).groupBy("host")
+            .agg(F.count(F.lit(1)).alias("_h"), F.count_distinct("user_id").alias("_v"))
+            .select("host", "_h", "_v",
                     F.lit(None).cast("array<bigint>").alias("hit_array"),
                     F.lit(None).cast("array<bigint>").alias("unique_visitors_array")))
     if month_rows is not None:
         rows = rows.unionByName(month_rows.select(
-            "host", F.lit(None).cast("long").alias("user_id"), F.lit(0).alias("_hit"),
+            "host", F.lit(0).cast("long").alias("_h"), F.lit(0).cast("long").alias("_v"),
             "hit_array", "unique_visitors_array"))
     merged = rows.groupBy("host").agg(
-        F.sum("_hit").cast("long").alias("_h"),
-        F.count_distinct("user_id").alias("_v"),
+        F.sum("_h").alias("_h"), F.sum("_v").alias("_v"),
         F.first("hit_array", ignorenulls=True).alias("hit_array"),
         F.first("unique_visitors_array", ignorenulls=True).alias("unique_visitors_array"))
 

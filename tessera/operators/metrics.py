@@ -6,6 +6,8 @@ and kept out of every profit figure.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +24,22 @@ def amount_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def sales_lines(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """One sales row per usable order line: date, category, units and amounts."""
+def sales_lines(lines: DataFrame, parts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One sales row per usable order line: date, category, units and amounts.
+
+    ``keep`` names further columns of the lines to carry along, nulls included.
+    """
     joined = lines.join(parts.select("p_partkey", "p_type", "p_retailprice"),
                         lines["l_partkey"] == parts["p_partkey"])
     out = joined.select(
-        F.to_date("l_shipdate").alias("sale_date"),
+        *keep, F.to_date("l_shipdate").alias("sale_date"),
         F.col("p_type").alias("category"),
         F.col("l_quantity").alias("units"),
         F.col("l_extendedprice").alias("revenue"),
         (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net_revenue"),
         (F.col("l_quantity") * F.col("p_retailprice")).alias("cost"))
-    return out.dropna()
+    # Only nulls are missing inputs; NaN is a value.
+    return out.filter(" AND ".join(f"{c} IS NOT NULL" for c in out.columns if c not in keep))
 
 
 def daily_profit(sales: DataFrame) -> DataFrame:
@@ -54,9 +60,10 @@ def monthly_trend(daily: DataFrame) -> DataFrame:
     """Monthly net profit, the previous calendar month's value and whether it dropped."""
     monthly = daily.groupBy(F.trunc("sale_date", "month").alias("month")) \
         .agg(F.sum("net_profit").alias("net_profit"))
-    prev = monthly.select(F.add_months("month", 1).alias("month"),
-                          F.col("net_profit").alias("prev_net_profit"))
-    out = monthly.join(prev, "month", "left")
+    # One row per calendar month, so this window stays small.
+    before = Window.orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    out = monthly.withColumn("prev_net_profit", F.when(follows, F.lag("net_profit").over(before)))
     return out.select(
         "month", "net_profit", "prev_net_profit",
         (F.col("net_profit") - F.col("prev_net_profit")).alias("change"),

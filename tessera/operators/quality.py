@@ -36,9 +36,16 @@ def duplicate_rows(df: DataFrame, count_col: str = "occurrences") -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by more than one row, with row count and number of distinct whole rows."""
+    """Keys held by more than one row, with row count and number of distinct whole rows.
+
+    Whole rows are compared by two 64-bit hashes, so the shuffle carries keys
+    and hashes only.
+    """
     keys = list(keys)
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    whole = [F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in df.columns]).alias("_h1"),
+             F.hash(*[F.struct(F.col(c).isNull(), c) for c in df.columns]).alias("_h2")]
+    distinct_rows = (df.select(*keys, *whole).groupBy(*keys, "_h1", "_h2")
+                     .agg(F.count(F.lit(1)).alias("_n")))
     return (distinct_rows.groupBy(*keys)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .filter(F.col("rows") > 1))
@@ -76,9 +83,8 @@ def reconcile_totals(raw: DataFrame, derived: DataFrame, keys: Sequence[str],
 
 def missing_dates(df: DataFrame, key: str, day: str, first: str, last: str) -> DataFrame:
     """(key, day) pairs in [first, last] with no row, for every key that has any row."""
-    present = df.select(key, day).filter(F.col(key).isNotNull() & F.col(day).isNotNull()) \
-        .distinct()
-    calendar = present.select(key).distinct().select(
-        key, F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
-        .alias(day))
-    return calendar.join(present, [key, day], "left_anti")
+    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    # A key whose every day is null has an empty set and misses the whole period.
+    seen = (df.filter(F.col(key).isNotNull()).select(key, day).distinct()
+            .groupBy(key).agg(F.collect_set(day).alias("_seen")))
+    return seen.select(key, F.explode(F.array_except(calendar, "_seen")).alias(day))

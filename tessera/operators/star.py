@@ -9,8 +9,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small
-
 
 @contextmanager
 def co_partitioned_joins(spark: SparkSession):
@@ -32,19 +30,16 @@ def co_partitioned_joins(spark: SparkSession):
 
 
 def broadcast_enrich(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-                     prefix: str = "", how: str = "left",
-                     bound_by: DataFrame | None = None) -> DataFrame:
-    """Add dimension attributes to every fact row; the dimension is broadcast when small.
+                     prefix: str = "", how: str = "left") -> DataFrame:
+    """Add dimension attributes to every fact row; Spark broadcasts a small dimension.
 
     With ``how='left'`` no fact row is dropped; the dimension must be unique on
-    ``on`` so none is multiplied. ``prefix`` renames the added columns, and
-    ``bound_by`` bounds the dimension's size for the broadcast check (see
-    ``broadcast_if_small``).
+    ``on`` so none is multiplied. ``prefix`` renames the added columns.
     """
     on = [on] if isinstance(on, str) else list(on)
     renamed = dim.select(*on, *[F.col(c).alias(f"{prefix}{c}") for c in dim.columns
                                 if c not in on])
-    return fact.join(broadcast_if_small(renamed, bound_by=bound_by), on, how)
+    return fact.join(renamed, on, how)
 
 
 def top_by(df: DataFrame, keys: Sequence[str], measure: Column, name: str, k: int = 1,

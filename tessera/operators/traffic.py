@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from tessera.functions.classify import browser_class, referrer_channel
 from tessera.functions.times import month_start, parse_event_time, utc_date
-from tessera.operators.joins import broadcast_if_small
 
 
-def events_with_devices(events: DataFrame, devices_one_per_id: DataFrame,
-                        devices_bound: DataFrame | None = None) -> DataFrame:
+def events_with_devices(events: DataFrame, devices_one_per_id: DataFrame) -> DataFrame:
     """Every hit, once, with its channel and its device's attributes (null if unknown).
 
     ``devices_one_per_id`` must hold one row per device_id, so the left join
-    neither multiplies nor drops hits; it is broadcast when its size allows
-    (``devices_bound``: the raw device table, whose count bounds it).
+    neither multiplies nor drops hits.
     """
     dev = devices_one_per_id.select("device_id", "browser_type", "os_type", "device_type")
     out = (events.withColumn("event_time", parse_event_time(F.col("event_time")))
            .withColumn("channel", referrer_channel(F.col("referrer")))
-           .join(broadcast_if_small(dev, bound_by=devices_bound), "device_id", "left"))
+           .join(dev, "device_id", "left"))
     return out.select("user_id", "device_id", "referrer", "host", "url", "event_time",
                       "channel", "browser_type",
                       browser_class(F.col("browser_type")).alias("browser_class"),

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import dimensions as dim
 from tessera.session import table_name, work_dir
+from tessera.sources.schemas import SCHEMAS
 from tessera.sources.tables import partition_exists, read_partition_or_none, read_table
-from tessera.sources.writers import declare_table, overwrite_table, write_snapshot
+from tessera.sources.writers import (
+    declare_table,
+    overwrite_table,
+    write_partitioned,
+    write_snapshot,
+)
 
 FIRST_YEAR = 1970
 LAST_YEAR = 2021
@@ -50,25 +56,36 @@ def actor_snapshots_backfill(spark: SparkSession, root: str) -> DataFrame:
     return _read_snapshots(spark, path).select(*SNAPSHOT_COLUMNS)
 
 
-def actor_yearly_cumulate(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def advance_year(spark: SparkSession, films_path: str, path: str, year: int) -> None:
+    """Write one year's snapshot, replacing that year's partition and no other.
+
+    ``films_path`` holds the films partitioned by year, so only that year's are read.
+    """
+    films = read_partition_or_none(spark, films_path, "year", year, SCHEMAS["actor_films"])
+    if films is None:
+        films = spark.createDataFrame([], SCHEMAS["actor_films"])
+    prev = read_partition_or_none(spark, path, "current_year", year - 1, SNAPSHOT_DDL)
+    snap = dim.cumulate_step(prev, films, year).select(*SNAPSHOT_COLUMNS)
+    write_snapshot(snap, path, "current_year")
+
+
+def actor_yearly_cumulate(spark: SparkSession, root: str, path: str | None = None,
+                          resume: bool = False) -> DataFrame:
     """Advance the snapshot one year at a time, 1970-2021; returns the 2021 snapshot.
 
-    Each year reads only the previous year's partition and replaces only its
-    own. Given the table ``path`` of an interrupted run, years already written
-    are kept and the run continues from the last one.
+    A run over an existing table ``path`` replaces every year. With ``resume``,
+    years that an interrupted run has written are kept.
     """
     path = path or work_dir(spark, "actor_yearly")
-    facts = _films(spark, root)
-    prev = None
+    films_path = work_dir(spark, "films_by_year")
+    write_partitioned(_films(spark, root), films_path, "year")
     for year in range(FIRST_YEAR, LAST_YEAR + 1):
-        if not partition_exists(spark, path, "current_year", year):
-            snap = dim.cumulate_step(prev, facts, year).select(*SNAPSHOT_COLUMNS)
-            write_snapshot(snap, path, "current_year")
-        # A year before any film writes no rows; the snapshot stays empty.
-        prev = read_partition_or_none(spark, path, "current_year", year, SNAPSHOT_DDL)
-    if prev is None:
-        return spark.createDataFrame([], SNAPSHOT_DDL).select(*SNAPSHOT_COLUMNS)
-    return prev.select(*SNAPSHOT_COLUMNS)
+        if not (resume and partition_exists(spark, path, "current_year", year)):
+            advance_year(spark, films_path, path, year)
+    last = read_partition_or_none(spark, path, "current_year", LAST_YEAR, SNAPSHOT_DDL)
+    if last is None:
+        last = spark.createDataFrame([], SNAPSHOT_DDL)
+    return last.select(*SNAPSHOT_COLUMNS)
 
 
 def _history(snaps: DataFrame, as_of: int) -> DataFrame:
@@ -82,23 +99,23 @@ def actor_tier_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     return _history(snaps, LAST_YEAR)
 
 
-def actor_tier_history_single(spark: SparkSession, root: str) -> DataFrame:
+def actor_tier_history_single(spark: SparkSession, root: str, snapshots: str | None = None,
+                              history: str = "actor_quality_history") -> DataFrame:
     """Type-2 history of the tier alone, read from the snapshot table by name.
 
-    The history table is declared once and overwritten with each run's result.
+    ``snapshots`` names an existing snapshot table; without it, one is built. The
+    ``history`` table is declared by the first run and overwritten by later ones.
     """
-    path = build_snapshots(spark, root)
-    snap_table = table_name("actors")
-    spark.catalog.createTable(snap_table, path=path, source="parquet")
-    spark.catalog.recoverPartitions(snap_table)
-    snaps = spark.table(snap_table)
-    hist = dim.scd2_backfill(snaps, ["quality_class"])
-    hist_table = table_name("actors_history")
-    declare_table(spark, hist_table,
-                  "actorid STRING, start_year INT, quality_class STRING, end_year INT",
-                  work_dir(spark, "actors_history"))
-    overwrite_table(hist, hist_table)
-    return spark.table(hist_table)
+    if snapshots is None:
+        snapshots = table_name("actors")
+        spark.catalog.createTable(snapshots, path=build_snapshots(spark, root), source="parquet")
+        spark.catalog.recoverPartitions(snapshots)
+    if not spark.catalog.tableExists(history):
+        declare_table(spark, history,
+                      "actorid STRING, start_year INT, quality_class STRING, end_year INT",
+                      work_dir(spark, "actors_history"))
+    overwrite_table(dim.scd2_backfill(spark.table(snapshots), ["quality_class"]), history)
+    return spark.table(history)
 
 
 def actor_tier_history_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +132,26 @@ def actor_tier_history_incremental(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out_path)
 
 
+def film_cast_standing(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each film's cast were stars, good, average, bad or new the year before."""
+    films = _films(spark, root)
+    cast = films.filter(F.col("actorid").isNotNull()).select("filmid", "year", "actorid").distinct()
+    history = actor_tier_history_backfill(spark, root).select("actorid", "quality_class",
+                                                              "start_year", "end_year")
+    # An actor has a few runs at most, and no two cover one year.
+    standing = cast.join(history, (cast["actorid"] == history["actorid"])
+                         & (F.col("year") - 1).between(F.col("start_year"), F.col("end_year")),
+                         "left").select("filmid", "year", "quality_class")
+    counts = standing.groupBy("filmid", "year").agg(
+        F.count(F.lit(1)).alias("cast_size"),
+        *[F.count_if(F.col("quality_class") == tier).alias(name) for tier, name in
+          (("star", "stars"), ("good", "good"), ("average", "average"), ("bad", "bad"))],
+        F.count_if(F.col("quality_class").isNull()).alias("newcomers"))
+    titles = films.groupBy("filmid", "year").agg(F.min("film").alias("film"))
+    return titles.join(counts, ["filmid", "year"]).select(
+        "filmid", "year", "film", "cast_size", "stars", "good", "average", "bad", "newcomers")
+
+
 # Jobs of this module, by name.
 JOBS = (
     "actor_year_tiers",
@@ -123,4 +160,5 @@ JOBS = (
     "actor_tier_history_backfill",
     "actor_tier_history_single",
     "actor_tier_history_incremental",
+    "film_cast_standing",
 )

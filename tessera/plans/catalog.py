@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import (
     actors,
+    engagement,
     experiments,
     games,
     matches,
@@ -21,7 +22,7 @@ from tessera.plans import (
 )
 
 _MODULES = (actors, games, web, users, quality, matches, profit, experiments, sessions,
-            traffic, streams)
+            traffic, streams, engagement)
 
 
 def _collect() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -68,11 +68,14 @@ def session_length_by_cell(spark: SparkSession, root: str) -> DataFrame:
                  F.avg(length).alias("avg_session_seconds")))
 
 
+def _first_and_last_days(hits: DataFrame) -> DataFrame:
+    return (hits.filter(F.col("day").isNotNull()).groupBy("user_id", "cell")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+
+
 def retention_by_cell(spark: SparkSession, root: str) -> DataFrame:
     """Share of January's new users active again 28 or more days after their first day."""
-    per_user = (_user_hits(spark, root).filter(F.col("day").isNotNull())
-                .groupBy("user_id", "cell")
-                .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+    per_user = _first_and_last_days(_user_hits(spark, root))
     cohort = per_user.filter(F.trunc("first_day", "month") == F.lit(COHORT_MONTH).cast("date"))
     retained = F.datediff("last_day", "first_day") >= RETENTION_DAYS
     return (cohort.groupBy("cell")
@@ -82,6 +85,48 @@ def retention_by_cell(spark: SparkSession, root: str) -> DataFrame:
                         F.col("retained_users").cast("double") / F.col("cohort_users")))
 
 
+def experiment_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment against control on session length, retention and profit, with significance."""
+    from tessera.plans.profit import customer_unit_profit
+
+    hits = _user_hits(spark, root)
+    sessions = sessionize(hits.select("user_id", "event_ts"), ["user_id"], "event_ts",
+                          SESSION_GAP_SECONDS)
+    length = (F.unix_micros("last_hit") - F.unix_micros("session_start")) / F.lit(1e6)
+    visits = sessions.groupBy("user_id").agg(F.avg(length).alias("value"))
+    stays = (_first_and_last_days(hits)
+             .filter(F.trunc("first_day", "month") == F.lit(COHORT_MONTH).cast("date"))
+             .withColumn("value", (F.datediff("last_day", "first_day") >= RETENTION_DAYS)
+                         .cast("double")))
+    profit = customer_unit_profit(spark, root).withColumnRenamed("net_profit", "value")
+    units = None
+    for metric, rows in (
+            ("session_seconds", visits.withColumn("cell", cell_of(F.col("user_id")))),
+            ("retained", stays), ("unit_profit", profit)):
+        part = rows.select(F.lit(metric).alias("metric"), "cell", "value")
+        units = part if units is None else units.unionByName(part)
+
+    def of(cell: str) -> Column:
+        return F.when(F.col("cell") == cell, F.col("value"))
+
+    cells = ("treatment", "control")
+    stats = units.groupBy("metric").agg(
+        *[F.count(of(c)).alias(f"{c}_units") for c in cells],
+        *[F.avg(of(c)).alias(f"{c}_mean") for c in cells],
+        *[F.var_samp(of(c)).alias(f"_{c}_var") for c in cells])
+    parts = [F.when(F.col(f"{c}_units") > 1, F.col(f"_{c}_var") / F.col(f"{c}_units"))
+             for c in cells]
+    scored = (stats.withColumn("difference", F.col("treatment_mean") - F.col("control_mean"))
+              .withColumn("std_error", F.sqrt(parts[0] + parts[1]))
+              .withColumn("ci_low", F.col("difference") - 1.96 * F.col("std_error"))
+              .withColumn("ci_high", F.col("difference") + 1.96 * F.col("std_error")))
+    outside = (F.col("ci_low") > 0) | (F.col("ci_high") < 0)
+    return scored.select(
+        "metric", *[f"{c}_units" for c in cells], *[f"{c}_mean" for c in cells], "difference",
+        "std_error", "ci_low", "ci_high",
+        F.coalesce(outside, F.lit(False)).alias("is_significant"))
+
+
 def signups_by_period_cell(spark: SparkSession, root: str) -> DataFrame:
     """New users per cell and month of their first hit."""
     firsts = (_user_hits(spark, root).filter(F.col("day").isNotNull())
@@ -97,4 +142,5 @@ JOBS = (
     "session_length_by_cell",
     "retention_by_cell",
     "signups_by_period_cell",
+    "experiment_scorecard",
 )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tessera.functions.times import utc_date
 from tessera.operators import star
 from tessera.operators.facts import dedup_by_key
-from tessera.operators.joins import broadcast_if_small
 from tessera.session import table_name, work_dir
 from tessera.sources.schemas import SCHEMAS
 from tessera.sources.tables import read_table
@@ -74,9 +73,12 @@ def match_tables_ingest(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def join_player_medals(details: DataFrame, matches: DataFrame, medals: DataFrame) -> DataFrame:
+def join_player_medals(details: DataFrame, matches: DataFrame, medals: DataFrame,
+                       how: str = "inner") -> DataFrame:
     """Player results x match attributes x medals earned, at player-medal grain.
 
+    With ``how='left'`` players without medals stay, with null medal columns.
+
     Identical rows count once in each input. On tables bucketed by match_id the
     de-duplications and both joins run inside the buckets, with no exchange.
     """
@@ -85,7 +87,7 @@ def join_player_medals(details: DataFrame, matches: DataFrame, medals: DataFrame
     m = matches.dropDuplicates().select("match_id", "is_team_game", "playlist_id",
                                         "completion_date", "mapid")
     x = medals.dropDuplicates().select("match_id", "player_gamertag", "medal_id", "count")
-    return d.join(m, "match_id").join(x, ["match_id", "player_gamertag"]) \
+    return d.join(m, "match_id").join(x, ["match_id", "player_gamertag"], how) \
         .select(*JOINED_COLUMNS)
 
 
@@ -110,15 +112,34 @@ def match_player_medals_join(spark: SparkSession, root: str) -> DataFrame:
 def medal_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Every earned-medal row with its medal's name, classification and difficulty."""
     earned = read_table(spark, root, "medals_matches_players").dropDuplicates()
-    raw_medals = read_table(spark, root, "medals")
-    medals = dedup_by_key(raw_medals, ["medal_id"]) \
+    medals = dedup_by_key(read_table(spark, root, "medals"), ["medal_id"]) \
         .select("medal_id", "name", "classification", "difficulty")
-    return star.broadcast_enrich(earned, medals, "medal_id", prefix="medal_",
-                                 bound_by=raw_medals).select(
+    return star.broadcast_enrich(earned, medals, "medal_id", prefix="medal_").select(
         "match_id", "player_gamertag", "medal_id", "count", "medal_name",
         "medal_classification", "medal_difficulty")
 
 
+def match_performance_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's result with map and medal names, players without medals included."""
+    def table(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    fact = join_player_medals(table("match_details"), table("matches"),
+                              table("medals_matches_players"), how="left")
+    maps = dedup_by_key(table("maps"), ["mapid"]).select("mapid", "name", "description")
+    medals = dedup_by_key(table("medals"), ["medal_id"]).select("medal_id", "name",
+                                                                "classification", "difficulty")
+    named = star.broadcast_enrich(star.broadcast_enrich(fact, maps, "mapid", prefix="map_"),
+                                  medals, "medal_id", prefix="medal_")
+    name = table_name("match_performance")
+    named.select("match_id", "player_gamertag", "player_total_kills", "player_total_deaths",
+                 "is_team_game", "playlist_id", "completion_date", "mapid", "map_name",
+                 "map_description", "medal_id", "count", "medal_name", "medal_classification",
+                 "medal_difficulty") \
+        .write.option("path", work_dir(spark, "match_performance")).saveAsTable(name)
+    return spark.table(name)
+
+
 def player_top_kills_per_game(spark: SparkSession, root: str) -> DataFrame:
     """The player with the highest average kills per game."""
     details = read_table(spark, root, "match_details").dropDuplicates()
@@ -147,11 +168,10 @@ def map_most_matches(spark: SparkSession, root: str) -> DataFrame:
 def map_most_killing_spree(spark: SparkSession, root: str, medal_name: str = "Killing Spree"
                            ) -> DataFrame:
     """The map on which players earned the most medals of one exact name."""
-    all_medals = read_table(spark, root, "medals")
-    medal_ids = all_medals.filter(F.col("name") == medal_name).select("medal_id").distinct()
+    medal_ids = (read_table(spark, root, "medals").filter(F.col("name") == medal_name)
+                 .select("medal_id").distinct())
     earned = read_table(spark, root, "medals_matches_players").dropDuplicates()
-    per_match = (earned.join(broadcast_if_small(medal_ids, bound_by=all_medals), "medal_id",
-                             "left_semi")
+    per_match = (earned.join(medal_ids, "medal_id", "left_semi")
                  .groupBy("match_id").agg(F.sum("count").alias("medals")))
     matches = read_table(spark, root, "matches").select("match_id", "mapid")
     per_map = per_match.join(matches, "match_id").select("mapid", "medals")
@@ -199,6 +219,7 @@ JOBS = (
     "match_tables_ingest",
     "match_player_medals_join",
     "medal_enrichment",
+    "match_performance_fact",
     "player_top_kills_per_game",
     "most_played_playlist",
     "map_most_matches",

@@ -58,23 +58,26 @@ def run_windowed(spark: SparkSession, root: str, name: str,
     return sink
 
 
-def parse_hit_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Typed hits from the raw topic; unusable messages go to a rejects sink with their offset."""
-    base = work_dir(spark, "parsed_hits")
-    hits_sink, rejects_sink = f"{base}/hits", f"{base}/rejects"
-    _mkdirs(spark, hits_sink)
-    _mkdirs(spark, rejects_sink)
+def parse_hit_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Typed hits from the raw topic; unusable messages go to a rejects partition.
+
+    Rejects keep their offset, text and reason. Given the ``base`` folder of an
+    earlier run, only new messages are read.
+    """
+    base = base or work_dir(spark, "parsed_hits")
+    sink = f"{base}/parsed"
+    _mkdirs(spark, sink)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        sh.usable(df).write.mode("overwrite").parquet(f"{hits_sink}/batch_id={batch_id}")
-        sh.rejected(df).write.mode("overwrite").parquet(f"{rejects_sink}/batch_id={batch_id}")
-        df.unpersist()
+        # One write parses each message once and parts hits from rejects.
+        (df.withColumn("rejected", F.col("reject_reason").isNotNull())
+         .write.mode("overwrite").partitionBy("rejected").parquet(f"{sink}/batch_id={batch_id}"))
 
     parsed = sh.parse_hits(sh.file_topic(spark, table_path(root, "hit_stream")))
     sh.run_available(parsed, write, f"{base}/checkpoint")
-    return _read_sink(spark, hits_sink, sh.PARSED_DDL,
-                      ["msg_offset", "ip", "event_time", "referrer", "host", "url", "geodata"])
+    parsed = spark.read.schema(f"{sh.PARSED_DDL}, value STRING, reject_reason STRING, "
+                               "batch_id BIGINT, rejected BOOLEAN").parquet(sink)
+    return parsed.filter(~F.col("rejected")).select("msg_offset", *sh.HIT_FIELDS)
 
 
 def _read_sink(spark: SparkSession, sink: str, ddl: str, cols: Sequence[str]) -> DataFrame:
@@ -86,27 +89,35 @@ def _read_sink(spark: SparkSession, sink: str, ddl: str, cols: Sequence[str]) ->
     return spark.table(name).select(*cols)
 
 
-def stream_ip_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions per (host, ip) with a five-minute gap and a 15-second watermark."""
+def stream_ip_sessions(spark: SparkSession, root: str, base: str | None = None,
+                       finish: bool = True) -> DataFrame:
+    """Sessions per (host, ip) with a five-minute gap and a 15-second watermark.
+
+    ``base`` and ``finish`` are those of ``run_windowed``: with ``finish`` off, a
+    later run over the same folder continues where this one stopped.
+    """
     sink = run_windowed(spark, root, "ip_sessions",
-                        lambda s: sh.session_counts(s, ("host", "ip")))
+                        lambda s: sh.session_counts(s, ("host", "ip")), finish, base)
     return _read_sink(spark, sink, "session_start TIMESTAMP, host STRING, ip STRING, "
                       "session_end TIMESTAMP, num_hits BIGINT",
                       ["session_start", "host", "ip", "session_end", "num_hits"])
 
 
-def stream_host_tumbling_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Hits per host in five-minute tumbling windows."""
+def stream_host_tumbling_counts(spark: SparkSession, root: str, base: str | None = None,
+                                finish: bool = True) -> DataFrame:
+    """Hits per host in five-minute tumbling windows; resumes like ``stream_ip_sessions``."""
     sink = run_windowed(spark, root, "host_windows",
-                        lambda s: sh.tumbling_counts(s, ("host",)))
+                        lambda s: sh.tumbling_counts(s, ("host",)), finish, base)
     return _read_sink(spark, sink, "window_start TIMESTAMP, host STRING, num_hits BIGINT",
                       ["window_start", "host", "num_hits"])
 
 
-def stream_host_referrer_tumbling_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Hits per host and referrer in five-minute tumbling windows."""
+def stream_host_referrer_tumbling_counts(spark: SparkSession, root: str, base: str | None = None,
+                                         finish: bool = True) -> DataFrame:
+    """Hits per host and referrer in five-minute windows; resumes like ``stream_ip_sessions``."""
     sink = run_windowed(spark, root, "host_referrer_windows",
-                        lambda s: sh.tumbling_counts(s, ("host", "referrer")))
+                        lambda s: sh.tumbling_counts(s, ("host", "referrer")),
+                        finish, base)
     return _read_sink(spark, sink,
                       "window_start TIMESTAMP, host STRING, referrer STRING, num_hits BIGINT",
                       ["window_start", "host", "referrer", "num_hits"])
@@ -146,8 +157,10 @@ def stream_late_hits(spark: SparkSession, root: str, chunk_rows: int = 100_000)
     The watermark a hit meets is the largest event time among all earlier
     messages minus 15 seconds; a hit is dropped when the session it would open
     (event time plus the five-minute gap) ends at or before that watermark.
-    The running maximum is computed per block of offsets and stitched with a
-    running maximum over the block maxima, so no single task sees the topic.
+    This describes a topic that arrives message by message; the session job reads
+    a bounded topic as one batch and drops none of these hits. The running maximum
+    is computed per block of offsets, then per group of blocks, so no task sees
+    more than ``chunk_rows`` rows until the topic passes ``chunk_rows`` cubed.
     """
     raw = read_table(spark, root, "hit_stream")
     hits = sh.usable(sh.parse_hits(raw, keep=["ingest_time"]), keep=["ingest_time"])
@@ -156,8 +169,13 @@ def stream_late_hits(spark: SparkSession, root: str, chunk_rows: int = 100_000)
         .rowsBetween(Window.unboundedPreceding, -1)
     local = blocks.withColumn("_local_max", F.max("event_time").over(w))
     block_max = blocks.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
-    earlier = block_max.withColumn("_prev_blocks", F.max("_bmax").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).drop("_bmax")
+    grouped = block_max.withColumn("_g", F.floor(F.col("_b") / chunk_rows))
+    group_max = grouped.groupBy("_g").agg(F.max("_bmax").alias("_gmax"))
+    before = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    group_max = group_max.select("_g", F.max("_gmax").over(before).alias("_prev_groups"))
+    w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (grouped.withColumn("_in_group", F.max("_bmax").over(w)).join(group_max, "_g")
+               .select("_b", F.greatest("_in_group", "_prev_groups").alias("_prev_blocks")))
     seen = local.join(earlier, "_b").withColumn(
         "_max_before", F.greatest("_local_max", "_prev_blocks"))
     watermark = F.col("_max_before") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")

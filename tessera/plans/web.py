@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import facts, quality
 from tessera.operators.ingest import split_typed_hits
-from tessera.operators.joins import broadcast_if_small
-from tessera.session import work_dir
+from tessera.session import ensure_checkpoint_root, work_dir
 from tessera.sources.tables import (
     partition_exists,
     path_exists,
@@ -30,6 +29,9 @@ BITS_FIRST_DAY = "2023-03-01"
 TYPED_HITS_DDL = ("user_id BIGINT, device_id BIGINT, referrer STRING, host STRING, url STRING, "
                   "event_time TIMESTAMP, event_date DATE")
 ACTIVITY_DDL = "user_id BIGINT, device_activity_datelist MAP<STRING, ARRAY<DATE>>, date DATE"
+UBD_DDL = "user_id BIGINT, browser_type STRING, day DATE"
+HOST_DAY_DDL = "host STRING, day DATE"
+HOST_HITS_DDL = "host STRING, user_id BIGINT, day DATE"
 HOST_LIST_DDL = "host STRING, host_activity_datelist ARRAY<DATE>, date DATE"
 REDUCED_DDL = ("host STRING, hit_array ARRAY<BIGINT>, unique_visitors_array ARRAY<BIGINT>, "
                "month DATE")
@@ -44,35 +46,40 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
     return facts.with_event_day(read_table(spark, root, "web_events"))
 
 
-def ingest_hits(spark: SparkSession, root: str, path: str, quarantine_path: str) -> None:
-    """Load raw hits with the declared schema into a table partitioned by event date."""
+def ingest_hits(spark: SparkSession, root: str, path: str, quarantine_path: str,
+                load: str = "initial") -> None:
+    """Load raw hits with the declared schema into a table partitioned by event date.
+
+    Unusable rows go to the quarantine under the name of the ``load``, so
+    repeating a load replaces its own rejects and no others.
+    """
     kept, bad = split_typed_hits(read_table(spark, root, "web_events"))
     write_partitioned(kept, path, "event_date")
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_partitioned(bad.withColumn("load", F.lit(load)), quarantine_path, "load")
 
 
-def _ingest_once(spark: SparkSession, root: str, base: str) -> None:
-    """Ingest the hits for a step loop unless an earlier run of it already did."""
-    if not (path_exists(spark, f"{base}/hits/_SUCCESS")
-            and path_exists(spark, f"{base}/quarantine/_SUCCESS")):
-        ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
+def _stage_by_day(rows: DataFrame, name: str) -> str:
+    """Write what a daily loop needs, one partition per day; returns the path."""
+    path = work_dir(rows.sparkSession, name)
+    write_partitioned(rows.filter(F.col("day").isNotNull()), path, "day")
+    return path
 
 
-def _typed_hits(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TYPED_HITS_DDL).parquet(path)
+def _of_day(spark: SparkSession, path: str, day: str, ddl: str) -> DataFrame:
+    """One day's staged rows; an empty frame when that day has none."""
+    rows = read_partition_or_none(spark, path, "day", day, ddl)
+    return spark.createDataFrame([], ddl) if rows is None else rows
 
 
-def _hits_of_day(spark: SparkSession, path: str, day: str) -> DataFrame:
-    """One day's typed hits; an empty frame when that day has no partition."""
-    hits = read_partition_or_none(spark, path, "event_date", day, TYPED_HITS_DDL)
-    return spark.createDataFrame([], TYPED_HITS_DDL) if hits is None else hits
+def _day_before(day: str) -> str:
+    return (dt.date.fromisoformat(day) - dt.timedelta(1)).isoformat()
 
 
 def web_events_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed page hits, partitioned by day; unparsable times are quarantined."""
     base = work_dir(spark, "web_events")
     ingest_hits(spark, root, f"{base}/hits", f"{base}/quarantine")
-    return _typed_hits(spark, f"{base}/hits")
+    return spark.read.schema(TYPED_HITS_DDL).parquet(f"{base}/hits")
 
 
 def device_lookup_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -84,47 +91,39 @@ def device_lookup_dedup(spark: SparkSession, root: str) -> DataFrame:
                               nulls_last=True)
 
 
-def _browsers(spark: SparkSession, root: str) -> DataFrame:
-    devices = read_table(spark, root, "devices")
-    return broadcast_if_small(facts.device_browsers(devices), bound_by=devices)
+def _user_browser_days(spark: SparkSession, root: str) -> DataFrame:
+    return facts.user_browser_days(_hits(spark, root),
+                                   facts.device_browsers(read_table(spark, root, "devices")))
 
 
-UBD_DDL = "user_id BIGINT, browser_type STRING, day DATE"
+def load_user_device_day(spark: SparkSession, staged: str, path: str, day: str) -> None:
+    """Write one day's activity snapshot, replacing that day's partition and no other."""
+    prev = read_partition_or_none(spark, path, "date", _day_before(day), ACTIVITY_DDL)
+    today = _of_day(spark, staged, day, UBD_DDL)
+    write_snapshot(facts.activity_map_step(prev, today, day), path, "date")
 
 
-def user_device_activity_cumulate(spark: SparkSession, root: str,
-                                  base: str | None = None) -> DataFrame:
+def user_device_activity_cumulate(spark: SparkSession, root: str, path: str | None = None,
+                                  resume: bool = False) -> DataFrame:
     """Each user's active days per browser type, cumulated one day at a time to 2023-03-31.
 
-    The daily (user, browser) activity is staged once, partitioned by day, so
-    the device lookup runs once and a step reads one small partition plus the
-    previous snapshot. Given the ``base`` folder of an interrupted run, days
-    already written are kept and the run continues from the last one.
+    The daily (user, browser) activity is staged once by day, so a step reads one
+    small partition and the previous snapshot. A run over an existing table
+    ``path`` replaces every day; with ``resume``, days already written are kept.
     """
-    base = base or work_dir(spark, "user_devices")
-    _ingest_once(spark, root, base)
-    ubd_path = f"{base}/user_browser_days"
-    if not path_exists(spark, f"{ubd_path}/_SUCCESS"):
-        hits = _typed_hits(spark, f"{base}/hits").withColumnRenamed("event_date", "day")
-        write_partitioned(facts.user_browser_days(hits, _browsers(spark, root)), ubd_path, "day")
-    snap_path = f"{base}/user_devices_cumulated"
-    prev = None
+    path = path or work_dir(spark, "user_devices_cumulated")
+    staged = _stage_by_day(_user_browser_days(spark, root), "user_browser_days")
     for day in days(FIRST_DAY, LAST_DAY):
-        if not partition_exists(spark, snap_path, "date", day):
-            ubd = read_partition_or_none(spark, ubd_path, "day", day, UBD_DDL)
-            if ubd is None:
-                ubd = spark.createDataFrame([], UBD_DDL)
-            write_snapshot(facts.activity_map_step(prev, ubd, day), snap_path, "date")
-        # A day before any activity writes no rows; the snapshot stays empty.
-        prev = read_partition_or_none(spark, snap_path, "date", day, ACTIVITY_DDL)
-    if prev is None:
-        return spark.createDataFrame([], ACTIVITY_DDL)
-    return prev.select("user_id", "device_activity_datelist", "date")
+        if not (resume and partition_exists(spark, path, "date", day)):
+            load_user_device_day(spark, staged, path, day)
+    last = read_partition_or_none(spark, path, "date", LAST_DAY, ACTIVITY_DDL)
+    if last is None:
+        last = spark.createDataFrame([], ACTIVITY_DDL)
+    return last.select("user_id", "device_activity_datelist", "date")
 
 
 def _activity_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    ubd = facts.user_browser_days(_hits(spark, root), _browsers(spark, root))
-    return facts.activity_map_at_once(ubd, LAST_DAY)
+    return facts.activity_map_at_once(_user_browser_days(spark, root), LAST_DAY)
 
 
 def user_device_activity_bits(spark: SparkSession, root: str) -> DataFrame:
@@ -143,26 +142,29 @@ def user_engagement_flags(spark: SparkSession, root: str) -> DataFrame:
     return facts.engagement_flags(user_device_datelist_int(spark, root))
 
 
-def host_activity_datelist(spark: SparkSession, root: str,
-                           base: str | None = None) -> DataFrame:
+def load_host_day(spark: SparkSession, staged: str, path: str, day: str) -> None:
+    """Write one day's host snapshot, replacing that day's partition and no other."""
+    prev = read_partition_or_none(spark, path, "date", _day_before(day), HOST_LIST_DDL)
+    today = _of_day(spark, staged, day, HOST_DAY_DDL)
+    write_snapshot(facts.host_datelist_step(prev, today, day), path, "date")
+
+
+def host_activity_datelist(spark: SparkSession, root: str, path: str | None = None,
+                           resume: bool = False) -> DataFrame:
     """Each host's active days, newest first, cumulated one day at a time to 2023-03-31.
 
-    Given the ``base`` folder of an interrupted run, it continues from the last
-    day written.
+    A run over an existing table ``path`` replaces every day; with ``resume``,
+    days already written are kept.
     """
-    base = base or work_dir(spark, "hosts_cumulated")
-    _ingest_once(spark, root, base)
-    snap_path = f"{base}/hosts_cumulated"
-    prev = None
+    path = path or work_dir(spark, "hosts_cumulated")
+    staged = _stage_by_day(_hits(spark, root).select("host", "day").distinct(), "host_days")
     for day in days(FIRST_DAY, LAST_DAY):
-        if not partition_exists(spark, snap_path, "date", day):
-            today = _hits_of_day(spark, f"{base}/hits", day).select("host", "event_date")
-            write_snapshot(facts.host_datelist_step(prev, today, day), snap_path, "date")
-        # A day before any hit writes no rows; the snapshot stays empty.
-        prev = read_partition_or_none(spark, snap_path, "date", day, HOST_LIST_DDL)
-    if prev is None:
-        return spark.createDataFrame([], HOST_LIST_DDL)
-    return prev.select("host", "host_activity_datelist", "date")
+        if not (resume and partition_exists(spark, path, "date", day)):
+            load_host_day(spark, staged, path, day)
+    last = read_partition_or_none(spark, path, "date", LAST_DAY, HOST_LIST_DDL)
+    if last is None:
+        last = spark.createDataFrame([], HOST_LIST_DDL)
+    return last.select("host", "host_activity_datelist", "date")
 
 
 def host_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -171,51 +173,52 @@ def host_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def host_activity_reduced_monthly(spark: SparkSession, root: str,
-                                  base: str | None = None) -> DataFrame:
+                                  path: str | None = None) -> DataFrame:
     """Monthly arrays of daily hits and visitors per host, upserted one day per run.
 
-    Days are idempotent, so re-running over the ``base`` folder of an
-    interrupted run simply rewrites the days again.
+    A run over an existing table ``path`` writes every day again, in place.
     """
-    base = base or work_dir(spark, "host_activity_reduced")
-    _ingest_once(spark, root, base)
-    path = f"{base}/host_activity_reduced"
+    path = path or work_dir(spark, "host_activity_reduced")
+    staged = _stage_by_day(_hits(spark, root).select("host", "user_id", "day"), "host_hits")
     for day in days(FIRST_DAY, LAST_DAY):
-        hits = _hits_of_day(spark, f"{base}/hits", day).withColumnRenamed("event_date", "day")
-        load_reduced_day(spark, hits, path, day)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], REDUCED_DDL).select(
-            "host", "month", "hit_array", "unique_visitors_array")
-    return spark.read.schema(REDUCED_DDL).parquet(path) \
-        .select("host", "month", "hit_array", "unique_visitors_array")
+        load_reduced_day(spark, _of_day(spark, staged, day, HOST_HITS_DDL), path, day)
+    return _reduced_fact(spark, path)
+
+
+def _reduced_fact(spark: SparkSession, path: str) -> DataFrame:
+    rows = (spark.read.schema(REDUCED_DDL).parquet(path) if path_exists(spark, path)
+            else spark.createDataFrame([], REDUCED_DDL))
+    return rows.select("host", "month", "hit_array", "unique_visitors_array")
 
 
 def load_reduced_day(spark: SparkSession, hits: DataFrame, path: str, day: str) -> None:
     """One run of the reduced fact: merge the day into its month and rewrite that month.
 
     The merged rows hold every host of the month, so replacing the month's
-    partition with them is the upsert on (host, month).
+    partition with them is the upsert on (host, month). They are stored first: the
+    partition is not replaced while it is read, and a crash loses no rows.
     """
     month = dt.date.fromisoformat(day).replace(day=1).isoformat()
     # The month's partition does not exist before its first day with hits.
     existing = read_partition_or_none(spark, path, "month", month, REDUCED_DDL)
-    write_snapshot(facts.reduced_step(existing, hits, day), path, "month")
+    ensure_checkpoint_root(spark)
+    write_snapshot(facts.reduced_step(existing, hits, day).checkpoint(), path, "month")
 
 
-def reduced_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly reduced fact built at once from all hits (equal to the daily upserts)."""
-    return facts.reduced_at_once(facts.host_daily(_hits(spark, root)))
+def reconcile_reduced_hits(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Monthly hit totals from raw hits against the reduced fact; agree must be true.
 
-
-def reconcile_reduced_hits(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly hit totals from raw hits against the reduced fact; agree must be true."""
+    ``path`` is the table that ``host_activity_reduced_monthly`` wrote; without
+    it, that job runs first.
+    """
+    fact = (host_activity_reduced_monthly(spark, root) if path is None
+            else _reduced_fact(spark, path))
     months = spark.createDataFrame(
         [(dt.date(2023, m, 1),) for m in (1, 2, 3)], "month DATE")
     raw = (_hits(spark, root).filter(F.col("host").isNotNull() & F.col("day").isNotNull())
            .groupBy(F.trunc("day", "month").alias("month"))
            .agg(F.count(F.lit(1)).alias("raw_hits")))
-    reduced = (reduced_fact(spark, root)
-               .groupBy("month")
+    reduced = (fact.groupBy("month")
                .agg(F.sum(F.aggregate("hit_array", F.lit(0).cast("long"),
                                       lambda a, x: a + x)).alias("reduced_hits")))
     both = quality.reconcile_totals(raw, reduced, ["month"], "raw_hits", "reduced_hits")
@@ -244,15 +247,8 @@ def host_monthly_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def host_missing_days(spark: SparkSession, root: str) -> DataFrame:
     """Host and day pairs in 2023-01-01..2023-03-31 on which the host has no hit."""
-    hits = _hits(spark, root).filter(F.col("host").isNotNull())
-    hosts = hits.select("host").distinct()
-    missing = quality.missing_dates(hits, "host", "day", FIRST_DAY, LAST_DAY)
-    # Hosts whose every hit has an unreadable time still have the whole period missing.
-    calendar_only = hosts.join(hits.filter(F.col("day").isNotNull()).select("host").distinct(),
-                               "host", "left_anti").select(
-        "host", F.explode(F.sequence(F.lit(FIRST_DAY).cast("date"),
-                                     F.lit(LAST_DAY).cast("date"))).alias("day"))
-    return missing.unionByName(calendar_only).select("host", F.col("day").alias("missing_day"))
+    return quality.missing_dates(_hits(spark, root), "host", "day", FIRST_DAY, LAST_DAY) \
+        .withColumnRenamed("day", "missing_day")
 
 
 # Jobs of this module, by name.

@@ -1,13 +1,15 @@
 """Session helpers: a local session for tests and tools, and job work folders.
 
 Jobs that write tables put them under the session's checkpoint folder
-(``spark.checkpoint.dir``), which on a cluster names shared storage. When a
-session has none, a folder under its SQL warehouse is used instead; no other
-setting of an existing session is changed.
+(``spark.checkpoint.dir``), which on a cluster names shared storage. A cluster
+session without one is refused, since its executors share no local disk; a
+local session gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,11 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """The checkpoint folder; if the session has none, one under its SQL warehouse."""
+    """The checkpoint folder; only a local session may go without a configured one."""
     root = checkpoint_root(spark)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
         root = spark.sparkContext.getCheckpointDir()
     return root
 

@@ -16,7 +16,7 @@ from tessera.functions.times import parse_iso_utc
 from tessera.sources.schemas import SCHEMAS
 
 HIT_FIELDS = ("ip", "event_time", "referrer", "host", "url", "geodata")
-_JSON_SCHEMA = ", ".join(f"{f} STRING" for f in HIT_FIELDS) + ", _corrupt STRING"
+_JSON_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{f}: STRING' for f in HIT_FIELDS)}>>"
 # End-of-input rows carry this flag; they only advance event time and never reach a sink.
 EOI = "_end_of_input"
 PARSED_DDL = ("msg_offset BIGINT, ip STRING, event_time TIMESTAMP, referrer STRING, "
@@ -65,14 +65,17 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str,
 def parse_hits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse JSON messages; adds ``reject_reason`` (null for a usable hit).
 
-    A message is usable when it is a JSON object and its event_time reads as
+    A message is usable when it is exactly one JSON object and its event_time reads as
     ISO UTC time with a literal Z. Missing fields are null, extra ones ignored,
     and geodata stays as text. ``keep`` names message columns to carry along.
     """
-    j = F.from_json("value", _JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = raw.select("msg_offset", *keep, "value", j.alias("_j"))
+    # Inside brackets, text behind an object and a second object show up as well.
+    array = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), _JSON_SCHEMA,
+                        {"allowSingleQuotes": "false"})
+    one = F.when(F.size(array) == 1, F.get(array, F.lit(0)))
+    parsed = raw.select("msg_offset", *keep, "value", one.alias("_j"))
     ts = parse_iso_utc(F.col("_j.event_time"))
-    reason = (F.when(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull(), F.lit("bad_json"))
+    reason = (F.when(F.col("_j").isNull(), F.lit("bad_json"))
               .when(ts.isNull(), F.lit("bad_event_time")))
     return parsed.select("msg_offset", *keep,
                          *[(ts if f == "event_time" else F.col(f"_j.{f}")).alias(f)

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 TABLES = ("web_events", "devices", "hit_stream", "actor_films", "games", "game_details",
           "player_seasons", "matches", "match_details", "medals_matches_players", "medals",
-          "maps", "lineitem", "part")
+          "maps", "lineitem", "part", "orders", "customer")
 
 
 def normalize(v):

@@ -69,15 +69,15 @@ def test_backfill_carries_idle_years(spark):
 HIST = "actor STRING, current_year BIGINT, quality_class STRING"
 
 
-def test_single_attribute_history_golden(spark):
-    # The packaged job's golden case, with neutral names.
-    rows = [("A", 2018, "Good"), ("A", 2019, "Good"), ("A", 2020, "Bad"), ("A", 2021, "Bad"),
-            ("B", 2020, "Bad"), ("B", 2021, "Bad")]
-    snaps = spark.createDataFrame(rows, HIST)
-    got = dim.scd2_backfill(snaps, ["quality_class"], key="actor")
-    assert sorted(map(tuple, got.select("actor", "quality_class", "start_year", "end_year")
-                      .collect())) == [("A", "Bad", 2020, 2021), ("A", "Good", 2018, 2019),
-                                       ("B", "Bad", 2020, 2021)]
+def test_single_attribute_history_of_gaps_and_nulls(spark):
+    # Made-up tiers: one unrated from the start, one idle for years, one seen once.
+    rows = [("north", 1990, None), ("north", 1991, "average"), ("south", 1984, "star"),
+            ("south", 1987, "star"), ("south", 1988, "bad"), ("west", 2001, "good")]
+    got = dim.scd2_backfill(spark.createDataFrame(rows, HIST), ["quality_class"], key="actor")
+    runs = {(r.actor, r.start_year): (r.end_year, r.quality_class) for r in got.collect()}
+    assert runs == {("north", 1990): (1990, None), ("north", 1991): (1991, "average"),
+                    ("south", 1984): (1984, "star"), ("south", 1987): (1987, "star"),
+                    ("south", 1988): (1988, "bad"), ("west", 2001): (2001, "good")}
 
 
 def test_history_returning_value_and_nulls(spark):

@@ -88,22 +88,16 @@ def test_activity_map_latest_only(spark):
     assert _maps(at_once)[0][1][0] == ("Chrome", (D(2023, 1, 3),))
 
 
-def test_host_datelist_golden(spark):
-    # The packaged job's golden case: two continuing hosts, a new host, and an
-    # event on a later day that must not count yet.
-    prev = spark.createDataFrame(
-        [("a.example", [D(2022, 12, 31)], D(2022, 12, 31)),
-         ("b.example", [D(2022, 12, 31)], D(2022, 12, 31))],
-        "host STRING, host_activity_datelist ARRAY<DATE>, date DATE")
-    events = facts.with_event_day(spark.createDataFrame(
-        [("2023-01-01 22:00:00", "a.example"), ("2023-01-01 00:05:00", "b.example"),
-         ("2023-01-13 00:05:00", "b.example"), ("2023-01-01 12:00:00", "c.example")],
-        "event_time STRING, host STRING"))
-    day = events.filter(F.col("day") == D(2023, 1, 1))
-    got = sorted(map(tuple, facts.host_datelist_step(prev, day, "2023-01-01").collect()))
-    assert got == [("a.example", [D(2023, 1, 1), D(2022, 12, 31)], D(2023, 1, 1)),
-                   ("b.example", [D(2023, 1, 1), D(2022, 12, 31)], D(2023, 1, 1)),
-                   ("c.example", [D(2023, 1, 1)], D(2023, 1, 1))]
+def test_host_datelist_step_with_idle_null_and_new_hosts(spark):
+    # Made-up hosts: one idle, one seen three times today, one new, and a hit without a host.
+    may = [D(2021, 5, n) for n in range(9)[1:]]
+    prev = spark.createDataFrame([("idle", [may[4], may[0]], may[6]), ("busy", [may[6]], may[6])],
+                                 "host STRING, host_activity_datelist ARRAY<DATE>, date DATE")
+    today = spark.createDataFrame([("busy",), ("busy",), ("new",), (None,), ("busy",)],
+                                  "host STRING")
+    got = {r.host: r.host_activity_datelist
+           for r in facts.host_datelist_step(prev, today, "2021-05-08").collect()}
+    assert got == {"idle": [may[4], may[0]], "busy": [may[7], may[6]], "new": [may[7]]}
 
 
 def test_host_datelist_idle_host_keeps_newest_first(spark):

@@ -9,8 +9,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-
-from pyspark.sql import functions as F
+import pytest
 
 from tessera.operators.sessions import sessionize
 from tessera.plans import streams
@@ -98,10 +97,39 @@ def test_late_hit_is_dropped_by_the_watermark(spark):
     assert got == [(T0, 1), (T0 + dt.timedelta(seconds=3600), 1)]
 
 
-def test_tumbling_counts_sum_to_host_counts(spark):
+def test_tumbling_counts_per_host_and_window(spark):
     rows = [_msg(i, s, host=h) for i, (s, h) in enumerate(
         [(0, "a"), (299, "a"), (300, "a"), (10, None), (900, "b")])]
     parsed = sh.usable(sh.parse_hits(spark.createDataFrame(rows, RAW)))
-    w = parsed.groupBy(F.window("event_time", "5 minutes").alias("w"), "host").count()
-    got = sorted(((r.w.start, r.host, r["count"]) for r in w.collect()), key=repr)
-    assert len(got) == 4 and sum(x[2] for x in got) == 5
+    got = {(int((r.window_start - T0).total_seconds()), r.host): r.num_hits
+           for r in sh.tumbling_counts(parsed).collect()}
+    assert got == {(0, "a"): 2, (300, "a"): 1, (0, None): 1, (900, "b"): 1}
+
+
+def test_a_failing_writer_raises(spark):
+    topic = tempfile.mkdtemp(prefix="tessera-topic-")
+    _write_topic(spark, topic, [_msg(0, 0)], "a")
+
+    def write(df, batch_id):
+        raise OSError("disk full")
+
+    with pytest.raises(Exception, match="disk full"):
+        sh.run_available(sh.file_topic(spark, topic), write, work_dir(spark, "failing"))
+
+
+# Deliberately broken messages, made up for the test.
+@pytest.mark.parametrize(("value", "reason"), [
+    ('{"ip": "i", "event_time": "2023-03-01T08:15:07.1234567Z"}', None),
+    ('{"ip": "i", "event_time": "2023-03-01T08:15:07.123456789Z"}', None),
+    ('{"ip": "i", "event_time": "2023-03-01T08:15:07Z", "more": {"a": [1]}}', None),
+    ("{'ip': 'i', 'event_time': '2023-03-01T08:15:07Z'}", "bad_json"),
+    ('{"ip": "i", "event_time": "2023-03-01T08:15:07Z"} trailing', "bad_json"),
+    ('{"ip": "i", "event_time": "2023-03-01T08:15:07Z"}, {"ip": "j"}', "bad_json"),
+    ('{"ip": "i", "event_time": "2023-03-01T08:15', "bad_json"),
+    ('[{"ip": "i"}]', "bad_json"), ("null", "bad_json"), ("", "bad_json"), (None, "bad_json"),
+    ('{"ip": "i", "event_time": "03/01/2023 08:15"}', "bad_event_time"), ("{}", "bad_event_time"),
+])
+def test_only_whole_json_objects_with_a_time_are_hits(spark, value, reason):
+    row = sh.parse_hits(spark.createDataFrame([(1, value)], "msg_offset LONG, value STRING")).first()
+    assert row.reject_reason == reason
+    assert reason or row.event_time.replace(microsecond=0) == dt.datetime(2023, 3, 1, 8, 15, 7)
