@@ -221,11 +221,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """Every row with its class: doc_id, class_id (its smallest doc_id), class_size, kept."""
     components = similar_texts(docs, text)
     node = F.xxhash64(F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    rows = (docs.select(F.col(doc_id).alias("doc_id"), node.alias("node"))
-            .join(components, "node", "left")
-            .select("doc_id", "node", F.coalesce("component", "node").alias("component")))
-    classes = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"),
-                                            F.count(F.lit(1)).alias("class_size"))
+    rows = store(docs.select(F.col(doc_id).alias("doc_id"), node.alias("node"))
+                 .join(components, "node", "left")
+                 .select("doc_id", "node", F.coalesce("component", "node").alias("component")),
+                 "near-rows")
+    # Stored on both sides, the join below can split a class with very many rows.
+    classes = store(rows.groupBy("component").agg(F.min("doc_id").alias("class_id"),
+                                                  F.count(F.lit(1)).alias("class_size")),
+                    "near-classes")
     return rows.join(classes, "component").select(
         "doc_id", "class_id", "class_size",
         F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"), "node", "component")
