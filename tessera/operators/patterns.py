@@ -188,9 +188,11 @@ def best_rolling_window(team_rows: DataFrame, key: str, order: Sequence[str], va
 
 
 def longest_streak(rows: DataFrame, key: str, order: Sequence[str], qualifies: Column,
-                   chunk: Column | None = None) -> DataFrame:
+                   chunk: Column | None = None, label: str | None = None) -> DataFrame:
     """Per key, the longest run of consecutive qualifying rows in ``order`` (0 if none).
 
+    ``label`` names a column whose smallest value per key is returned as well.
+
     Without ``chunk``: a running count of non-qualifying rows numbers the runs.
     With ``chunk`` (non-decreasing along ``order``): each (key, chunk) reports
     its longest inner run, its qualifying prefix and suffix and whether all of
@@ -198,13 +200,14 @@ def longest_streak(rows: DataFrame, key: str, order: Sequence[str], qualifies: C
     those summaries, which is bounded by the number of chunks.
     """
     q = F.coalesce(qualifies, F.lit(False))
+    labels = [F.min(label).alias(label)] if label else []
     if chunk is None:
         w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                 Window.currentRow)
         runs = rows.withColumn("_q", q).withColumn(
             "_run", F.sum(F.when(F.col("_q"), 0).otherwise(1)).over(w))
-        per_run = runs.groupBy(key, "_run").agg(F.count_if("_q").alias("_len"))
-        return per_run.groupBy(key).agg(F.max("_len").alias("longest_streak"))
+        per_run = runs.groupBy(key, "_run").agg(F.count_if("_q").alias("_len"), *labels)
+        return per_run.groupBy(key).agg(F.max("_len").alias("longest_streak"), *labels)
     base = rows.withColumn("_q", q).withColumn("_chunk", chunk)
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
     marked = (base.withColumn("_rn", F.row_number().over(w))
@@ -212,13 +215,13 @@ def longest_streak(rows: DataFrame, key: str, order: Sequence[str], qualifies: C
                   w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     inner = (marked.groupBy(key, "_chunk", "_brk")
              .agg(F.count_if("_q").alias("_len"), F.min("_rn").alias("_first"),
-                  F.max("_rn").alias("_last")))
+                  F.max("_rn").alias("_last"), *labels))
     chunks = inner.groupBy(key, "_chunk").agg(
         F.max("_len").alias("_inner"),
         F.max(F.when(F.col("_brk") == 0, F.col("_len"))).alias("_prefix"),
         F.max_by("_len", "_brk").alias("_tail"),
         F.max("_last").alias("_size"),
-        F.max("_brk").alias("_breaks"))
+        F.max("_brk").alias("_breaks"), *labels)
     # A run ending a chunk holds the rows after its last break: the tail group's
     # length (its leading non-qualifying row is not counted).
     wc = Window.partitionBy(key).orderBy("_chunk")
@@ -234,7 +237,8 @@ def longest_streak(rows: DataFrame, key: str, order: Sequence[str], qualifies: C
     stitched = stitched.withColumn("_end", end_run).withColumn(
         "_cross", F.coalesce(F.lag("_end").over(wc), F.lit(0)) + F.col("_prefix"))
     return stitched.groupBy(key).agg(
-        F.greatest(F.max("_inner"), F.max("_end"), F.max("_cross")).alias("longest_streak"))
+        F.greatest(F.max("_inner"), F.max("_end"), F.max("_cross")).alias("longest_streak"),
+        *labels)
 
 
 def growth_accounting(activity: DataFrame, key: str, day: str, first: str, last: str,

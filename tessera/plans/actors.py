@@ -88,6 +88,12 @@ def actor_yearly_cumulate(spark: SparkSession, root: str, path: str | None = Non
     return last.select(*SNAPSHOT_COLUMNS)
 
 
+def _tiers_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Every yearly snapshot without its films, which no history needs."""
+    return dim.cumulate_backfill(_films(spark, root), FIRST_YEAR, LAST_YEAR).select(
+        "actorid", "current_year", "actor", "quality_class", "is_active")
+
+
 def _history(snaps: DataFrame, as_of: int) -> DataFrame:
     return dim.scd2_backfill(snaps, ["quality_class", "is_active"], as_of=as_of,
                              carry=["actor"]).select(*HISTORY_COLUMNS)
@@ -95,8 +101,7 @@ def _history(snaps: DataFrame, as_of: int) -> DataFrame:
 
 def actor_tier_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of (tier, activity) from the yearly snapshots, as of 2021."""
-    snaps = _read_snapshots(spark, build_snapshots(spark, root))
-    return _history(snaps, LAST_YEAR)
+    return _history(_tiers_by_year(spark, root), LAST_YEAR)
 
 
 def actor_tier_history_single(spark: SparkSession, root: str, snapshots: str | None = None,
@@ -120,7 +125,7 @@ def actor_tier_history_single(spark: SparkSession, root: str, snapshots: str | N
 
 def actor_tier_history_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Extend the 2020 history to 2021 from last year's history and the 2021 snapshot only."""
-    snaps = _read_snapshots(spark, build_snapshots(spark, root))
+    snaps = _tiers_by_year(spark, root)
     prev_path = work_dir(spark, "actors_history_2020")
     _history(snaps, LAST_YEAR - 1).write.parquet(prev_path)
     prev = spark.read.parquet(prev_path)

@@ -94,10 +94,10 @@ def player_longest_scoring_streak(spark: SparkSession, root: str) -> DataFrame:
     per_game = (details.join(games, "game_id")
                 .groupBy("player_id", "game_id", "game_date_est")
                 .agg(F.max("pts").alias("points"), F.min("player_name").alias("player_name")))
-    names = per_game.groupBy("player_id").agg(F.min("player_name").alias("player_name"))
     streaks = patterns.longest_streak(per_game, "player_id", ["game_date_est", "game_id"],
-                                      F.col("points") > 10, chunk=_month(F.col("game_date_est")))
-    return streaks.join(names, "player_id").select(
+                                      F.col("points") > 10, chunk=_month(F.col("game_date_est")),
+                                      label="player_name")
+    return streaks.select(
         "player_id", "player_name", F.col("longest_streak").cast("long").alias("longest_streak"))
 
 

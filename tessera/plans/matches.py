@@ -55,7 +55,7 @@ def ingest_match_tables(spark: SparkSession, root: str) -> dict[str, str]:
                       bucket_by=["match_id"] if bucketed else [], buckets=BUCKETS)
         raw = read_table(spark, root, table)
         if bucketed:
-            write_bucketed(raw, name, "match_id", BUCKETS)
+            write_bucketed(raw, name, "match_id", BUCKETS, [part])
         else:
             overwrite_table(raw.coalesce(1), name)
         names[table] = name

@@ -73,13 +73,15 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     _in_table_order(df, table).write.insertInto(table, overwrite=True)
 
 
-def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> None:
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int,
+                   partition_by: Sequence[str] = ()) -> None:
     """Load a declared bucketed table.
 
-    Hash-repartitioning on the bucket key with the bucket count first means each
-    task holds exactly one bucket, so every (partition, bucket) gets one file.
+    Rows are spread by partition value and bucket number, so every (partition,
+    bucket) gets one file and the number of tasks grows with the table.
     """
-    (_in_table_order(df.repartition(buckets, F.col(key)), table)
+    bucket = F.pmod(F.hash(key), F.lit(buckets))  # the bucket number that Spark assigns
+    (_in_table_order(df.repartition(*partition_by, bucket), table)
         .write.insertInto(table, overwrite=True))
 
 
