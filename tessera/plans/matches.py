@@ -161,7 +161,7 @@ def map_most_matches(spark: SparkSession, root: str) -> DataFrame:
     """The map with the most distinct matches, with the map's name."""
     top = star.top_by(read_table(spark, root, "matches"), ["mapid"],
                       F.count_distinct("match_id"), "matches")
-    maps = read_table(spark, root, "maps").select("mapid", "name")
+    maps = dedup_by_key(read_table(spark, root, "maps"), ["mapid"]).select("mapid", "name")
     return top.join(maps, "mapid", "left").select("mapid", "name", "matches")
 
 
@@ -173,10 +173,10 @@ def map_most_killing_spree(spark: SparkSession, root: str, medal_name: str = "Ki
     earned = read_table(spark, root, "medals_matches_players").dropDuplicates()
     per_match = (earned.join(medal_ids, "medal_id", "left_semi")
                  .groupBy("match_id").agg(F.sum("count").alias("medals")))
-    matches = read_table(spark, root, "matches").select("match_id", "mapid")
+    matches = read_table(spark, root, "matches").select("match_id", "mapid").distinct()
     per_map = per_match.join(matches, "match_id").select("mapid", "medals")
     top = star.top_by(per_map, ["mapid"], F.sum("medals"), "medals")
-    maps = read_table(spark, root, "maps").select("mapid", "name")
+    maps = dedup_by_key(read_table(spark, root, "maps"), ["mapid"]).select("mapid", "name")
     return top.join(maps, "mapid", "left").select("mapid", "name", "medals")
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_root
+
 
 def write_snapshot(df: DataFrame, path: str, period: str, rebalance: bool = False) -> None:
     """Write the periods present in ``df`` as partitions of ``path``, replacing only those.
@@ -89,12 +91,12 @@ def upsert_partition(updates: DataFrame, path: str, keys: Sequence[str], period:
                      existing: DataFrame | None) -> None:
     """Insert or replace rows by ``keys`` inside the periods that ``updates`` touches.
 
-    ``existing`` may be read from the very partition being replaced: a dynamic
-    overwrite stages its output and swaps each partition folder only at job
-    commit, after every task has read the old rows.
+    ``existing`` may be read from the very partition being replaced: the merged
+    rows are stored under the checkpoint folder first, so a crash loses none.
     """
     merged = updates
     if existing is not None:
         kept = existing.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.unionByName(updates)
+        ensure_checkpoint_root(updates.sparkSession)
+        merged = kept.unionByName(updates).checkpoint()
     write_snapshot(merged, path, period)
