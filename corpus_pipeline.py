@@ -19,7 +19,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.withColumn("n_chars", length).select(*docs.columns)
+    return docs.withColumn("n_chars", length)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
@@ -17,6 +17,11 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def whole_rows(df: DataFrame, **keys: Column) -> DataFrame:
+    """Each row as one struct ``row`` beside ``keys``, so no column of ``df`` clashes with them."""
+    return df.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the session's checkpoint folder and read it back.
 

@@ -18,7 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, store
+from tessera.llm.common import documents, store, whole_rows
 
 # The directory has at most 2 ** MAX_DEPTH slots, whatever the size of the corpus.
 MAX_DEPTH = 14
@@ -103,17 +103,15 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """One row of each distinct text, with all its columns: the one with the largest doc_id."""
-    columns = docs.columns
     index = build_index(docs, doc_id, text)
-    winners = index.select(F.col("hash").alias("_hash"), F.col("text_sha256").alias("_digest"),
-                           F.col("keep_id").alias("_keep"), F.col("group_size").alias("_size"))
     body = lower_ascii(F.coalesce(F.col(text), F.lit("")))
-    kept = (docs.withColumns({"_hash": F.xxhash64(body), "_digest": F.sha2(body, 256)})
-            .join(winners, ["_hash", "_digest"])
-            .filter(F.col(doc_id).eqNullSafe(F.col("_keep"))))
-    single = kept.filter("_size = 1").select(*columns)
+    kept = (whole_rows(docs, doc_id=F.col(doc_id), hash=F.xxhash64(body),
+                       text_sha256=F.sha2(body, 256))
+            .join(index, ["hash", "text_sha256"])
+            .filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))))
+    single = kept.filter("group_size = 1").select("row.*")
     # Rows repeated under one doc_id all match it; only groups with copies can hold such rows.
-    repeated = kept.filter("_size > 1").dropDuplicates(["_hash", "_digest"]).select(*columns)
+    repeated = kept.filter("group_size > 1").dropDuplicates(["hash", "text_sha256"]).select("row.*")
     return single.unionByName(repeated)
 
 

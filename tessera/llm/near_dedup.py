@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, store
+from tessera.llm.common import documents, store, whole_rows
 from tessera.llm.components import connected_components
 
 WINDOW = 5
@@ -238,14 +238,14 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """One row of each class, with all its columns: the one with the smallest doc_id."""
     kept = (near_duplicates(docs, doc_id, text).filter("kept").groupBy("component")
-            .agg(F.min("node").alias("_node"), F.first("class_id").alias("_id"),
-                 F.first("class_size").alias("_n")).drop("component"))
+            .agg(F.min("node").alias("node"), F.first("class_id").alias("class_id"),
+                 F.first("class_size").alias("class_size")))
     node = F.xxhash64(F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    rows = docs.withColumn("_node", node).join(kept, "_node").filter(
-        F.col(doc_id).eqNullSafe(F.col("_id")))
-    single = rows.filter("_n = 1").select(*docs.columns)
+    rows = (whole_rows(docs, doc_id=F.col(doc_id), node=node).join(kept, "node")
+            .filter(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    single = rows.filter("class_size = 1").select("row.*")
     # Only a class of several rows can hold one row twice.
-    repeated = rows.filter("_n > 1").dropDuplicates(["_node"]).select(*docs.columns)
+    repeated = rows.filter("class_size > 1").dropDuplicates(["node"]).select("row.*")
     return single.unionByName(repeated)
 
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, store
+from tessera.llm.common import documents, store, whole_rows
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -146,13 +146,14 @@ def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                         host: str = "source") -> DataFrame:
     """The documents that pass, without their boilerplate lines; all columns stay."""
     verdicts = (score_documents(docs, doc_id, text, host).filter("kept")
-                .select(F.col("row_key").alias("_key"), F.col("boilerplate").alias("_taken"))
-                .dropDuplicates(["_key"]))
-    own_lines = F.filter(F.split(F.col(text), "\n", -1),
-                         lambda _, i: ~F.array_contains("_taken", i))
-    cleaned = F.when(F.size("_taken") == 0, F.col(text)).otherwise(F.array_join(own_lines, "\n"))
-    return (docs.withColumn("_key", _row_key(doc_id, text, host)).join(verdicts, "_key")
-            .withColumn(text, cleaned).select(*docs.columns))
+                .select("row_key", "boilerplate").dropDuplicates(["row_key"]))
+    own_lines = F.filter(F.split("text", "\n", -1),
+                         lambda _, i: ~F.array_contains("boilerplate", i))
+    cleaned = (F.when(F.size("boilerplate") == 0, F.col("text"))
+               .otherwise(F.array_join(own_lines, "\n")))
+    return (whole_rows(docs, text=F.col(text), row_key=_row_key(doc_id, text, host))
+            .join(verdicts, "row_key")
+            .select(F.col("row").withField(f"`{text}`", cleaned).alias("row")).select("row.*"))
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:

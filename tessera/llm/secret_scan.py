@@ -132,15 +132,17 @@ def redact_secrets(docs: DataFrame, vocabulary: str | None = None,
                    text: str = "text") -> DataFrame:
     """All rows and columns, with every find in ``text`` replaced by a fixed mark."""
     shared = _ranks(docs.sparkSession, vocabulary)
+    at = docs.columns.index(text)
+    # Spark passes no column with a dot in its name to Python, so columns go by number.
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index(text)
             bodies = [body and redact(body, find_secrets(body, shared.value))
                       for body in batch.column(at).to_pylist()]
-            yield batch.set_column(at, text, pa.array(bodies, batch.schema.field(at).type))
+            yield batch.set_column(at, str(at), pa.array(bodies, batch.schema.field(at).type))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return numbered.mapInArrow(clean, numbered.schema).toDF(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
