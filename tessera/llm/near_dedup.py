@@ -9,10 +9,15 @@ The similarity of two texts is the number of distinct windows that an alignment
 matches in order, divided by the number of distinct windows in either text.
 Pairs of at least 0.8 are links, and linked texts form a class.
 
-Families of copies are never paired member by member. Within each sketch, every
+Families of copies are not paired member by member. Within each sketch, every
 text is compared with a central one. Texts that stay apart are then compared with
 several closer members of the larger classes they share sketches with.
 
+Texts that still share a sketch with another class, such as pages built on one
+template, are told apart by their rare windows. Two texts of enough similarity
+have a window in common among the rarest of both, so comparing the texts that
+meet there leaves no link out.
+
 A null text counts as empty. Equal texts, empty ones too, share a class. Texts
 under five words have one window. Repeated rows and ids are allowed.
 """
@@ -38,6 +43,8 @@ SKETCHES = 16
 SKETCH_WINDOWS = 3
 # Neighbouring sketches joined into one bucket for the second comparison.
 WIDTHS = (1, 2, 3, 4)
+# Texts whose windows are listed together; bounds the memory in use.
+TEXTS_AT_ONCE = 500
 # Texts whose weights differ by less than this share take turns as the central one.
 RANK_SPREAD = 0.25
 
@@ -137,6 +144,16 @@ def _sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              pa.array(sketches, pa.list_(pa.int64()))], names=["node", "windows", "sketches"])
 
 
+def _window_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+            batch = whole.slice(at, TEXTS_AT_ONCE)
+            own = [distinct_windows(body).view(np.int64) for body in batch["body"].to_pylist()]
+            nodes = np.repeat(batch["node"].to_numpy(), [len(windows) for windows in own])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(own))],
+                                             names=["node", "window"])
+
+
 def _verify_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     center, center_windows = None, None
     for batch in batches:
@@ -183,6 +200,57 @@ def _central_pairs(classes: DataFrame) -> DataFrame:
             .select(F.col("top.node").alias("a"), F.col("center.top.node").alias("b")).distinct())
 
 
+def _undecided(sketched: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, component, size) of the texts that share a sketch with a text of another class."""
+    texts = sketched.join(classes, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"),
+        F.col("windows").alias("size"), "sketches")
+    buckets = _buckets(texts, [1])
+    mixed = (buckets.groupBy("bucket").agg(F.min("component").alias("first"),
+                                           F.max("component").alias("last"))
+             .filter("first <> last").select("bucket"))
+    return buckets.join(mixed, "bucket").select("node", "component", "size").distinct()
+
+
+def _rare_windows(undecided: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest windows of each text, with their places (from 0) in the order of rarity.
+
+    A text that shares none of them with another one is not similar enough to it.
+    """
+    windows = store(texts.join(undecided.select("node"), "node", "left_semi")
+                    .mapInArrow(_window_batches, "node BIGINT, window BIGINT"), "near-windows")
+    shared = (windows.groupBy("window").agg(F.count(F.lit(1)).alias("texts"))
+              .filter("texts > 1"))
+    # Windows of one text only come first in its order and meet no other text.
+    ordered = (windows.join(shared, "window").groupBy("node")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "window"))).alias("shared")))
+    own = F.col("size") - F.size("shared")
+    return (undecided.join(ordered, "node")
+            .select("node", "component", "size", own.alias("own"), F.posexplode("shared"))
+            .select("node", "component", "size", (F.col("own") + F.col("pos")).alias("place"),
+                    F.col("col.window").alias("window"))
+            .filter(F.col("place") <= (1 - MIN_SIMILARITY) * F.col("size") + 1e-9))
+
+
+def _rare_pairs(rare: DataFrame) -> DataFrame:
+    """All pairs of texts from two classes that can be similar by the rare windows they share."""
+    classes = rare.groupBy("window", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = (classes.groupBy("window").agg(F.max(F.struct("n", "component")).alias("largest"),
+                                             F.count(F.lit(1)).alias("classes"))
+               .filter("classes > 1").select("window", F.col("largest.component").alias("largest")))
+    met = store(rare.join(largest, "window"), "near-rare")
+    # One side leaves out the largest class, so its members do not meet each other.
+    a = met.filter("component <> largest").alias("a")
+    b = met.alias("b")
+    # The first window in common bounds how many more there can be.
+    most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    needed = MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (F.col("a.size") + F.col("b.size"))
+    return (a.join(b, (F.col("a.window") == F.col("b.window"))
+                   & (F.col("a.component") != F.col("b.component")) & (most >= needed - 1e-9))
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+            .distinct())
+
+
 def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(node, component) of every text with a near duplicate; node is the text's hash."""
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -214,7 +282,12 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n"),
                     F.max(F.struct("rank", "node", "windows")).alias("top")))
     more = store(_verified(_central_pairs(grouped), texts), "near-links")
-    return connected_components(links.unionByName(more))
+    links = links.unionByName(more)
+    classes = connected_components(links)
+
+    undecided = store(_undecided(sketched, classes), "near-undecided")
+    rest = store(_verified(_rare_pairs(_rare_windows(undecided, texts)), texts), "near-links")
+    return connected_components(links.unionByName(rest))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

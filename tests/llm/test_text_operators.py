@@ -215,6 +215,18 @@ def test_near_duplicates_match_brute_force(spark, docs, no_docs):
     assert near_dedup.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    template = words(1, 400)
+    rows = []
+    for i in range(250):  # two pages share nearly half of what the template leaves them
+        own = words(i + 1000, 100)
+        rows.append((2 * i, " ".join(template + own)))
+        rows.append((2 * i + 1, " ".join(template + own[:46] + words(i + 2000, 54))))
+    table = spark.createDataFrame(rows, "doc_id INT, text STRING")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(table).collect()}
+    assert got == {i: i - i % 2 for i in range(500)}
+
+
 def test_alignment_wants_the_order_of_the_text():
     own = words(1, 200)
     there = near_dedup.distinct_windows(" ".join(own).encode())
