@@ -7,7 +7,8 @@ widened gap more tightly.
 Pieces of equal length are interchangeable, so the plan is made on the number of
 pieces per length: a few thousand numbers at any corpus size. Sequences of equal
 composition are planned together. Each piece then finds its place from its rank
-among all pieces in the order of their lengths.
+among all pieces in the order of their lengths. The token ids stay with their piece;
+only lengths are sorted.
 
 A null text is an empty one: only the separator remains. Repeated rows are packed
 like any others. An empty table gives an empty result.
@@ -15,7 +16,6 @@ like any others. An empty table gives an empty result.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +29,7 @@ from tessera.llm.tokens import vocabulary_file, word_encoder
 SEQUENCE_TOKENS = 2048
 SEPARATOR = (0).to_bytes(4, "little")
 VOCABULARY = "word_bpe_49k.json"
-_PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
+_PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 
 def _fill(counts: np.ndarray, size: int) -> dict[int, int]:
@@ -92,7 +92,10 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[
 
 def tokenize(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text",
              size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces of every document: its ids and a separator, cut only when over ``size``."""
+    """The pieces of every document: its ids and a separator, cut only when over ``size``.
+
+    ``ids`` holds the token ids as little-endian unsigned 32-bit numbers.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,12 +107,12 @@ def tokenize(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str
                 ids += SEPARATOR
                 for piece, at in enumerate(range(0, len(ids), size * 4)):
                     own = ids[at:at + size * 4]
-                    rows.append((key, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                    rows.append((key, piece, at // 4, len(own) // 4, own))
             columns = list(zip(*rows, strict=True)) if rows else [()] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                names=["doc_id", "piece", "start", "length", "ids"])
 
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                         F.col(text).cast("binary").alias("body")).mapInArrow(pieces, _PIECES))
@@ -117,7 +120,8 @@ def tokenize(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``size`` tokens (column ``length``)."""
-    ranked = number_rows(pieces, ["length"], "packing-ranks")
+    rows = store(pieces.withColumn("_row", F.monotonically_increasing_id()), "packing-pieces")
+    ranked = number_rows(rows.select("_row", "length"), ["length"], "packing-ranks")
     # One count per length: at most ``size`` rows.
     counts = {r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}
     plan = np.asarray(plan_sequences(counts, size), dtype=np.int64).reshape(-1, 6)
@@ -127,27 +131,28 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
             rank = batch["row_number"].to_numpy()
             own = plan[np.searchsorted(plan[:, 0], rank, side="right") - 1]
             step, copy = np.divmod(rank - own[:, 0], own[:, 4])
-            table = batch.drop_columns(["row_number"])
             yield pa.RecordBatch.from_arrays(
-                [*table.columns, pa.array(own[:, 3] + step), pa.array(own[:, 5] + copy * own[:, 2])],
-                names=[*table.schema.names, "sequence_id", "offset"])
+                [batch["_row"], pa.array(own[:, 3] + step), pa.array(own[:, 5] + copy * own[:, 2])],
+                names=["_row", "sequence_id", "offset"])
 
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
-    return ranked.select(*pieces.columns, "row_number").mapInArrow(
-        place, ", ".join([*columns, "sequence_id BIGINT", "offset BIGINT"]))
+    places = ranked.select("_row", "row_number").mapInArrow(
+        place, "_row BIGINT, sequence_id BIGINT, offset BIGINT")
+    return rows.join(places, "_row").drop("_row")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, doc_id: str = "doc_id",
                    text: str = "text", size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize and pack: one row per piece with its sequence and its place there.
+    """Tokenize and pack: one row per piece with its ids, its sequence and its place there.
 
     ``vocabulary`` is the path of a tokenizer file on the driver.
     """
     with open(vocabulary or vocabulary_file(VOCABULARY), encoding="utf-8") as file:
         definition = file.read()
-    return pack(store(tokenize(docs, definition, doc_id, text, size), "packing-pieces"), size)
+    return pack(tokenize(docs, definition, doc_id, text, size), size)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(documents(spark, root))
+    """Places of all documents in sequences of at most 2048 tokens, with a checksum of the ids."""
+    return pack_documents(documents(spark, root)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id",
+        "offset")

@@ -59,6 +59,7 @@ def test_the_whole_pipeline_packs_what_stays(spark):
     rows = [(i, text, None, None, 0, *OWN) for i, text in TEXTS.items()]
     packed = corpus_pipeline.run(spark, _documents(spark, rows)).collect()
     assert {r.doc_id for r in packed} == {2, 3, 4, 8}
+    assert all(len(r.ids) == 4 * r.length for r in packed)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -265,7 +265,7 @@ def test_secrets_are_found_and_redacted(docs, no_docs, spark):
     assert secret_scan.scan_secrets(no_docs).count() == 0
 
 
-def test_packing_fills_sequences_without_gaps(docs, no_docs):
+def test_packing_fills_sequences_without_gaps(docs, no_docs, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokens.vocabulary_file(packing.VOCABULARY))
@@ -274,9 +274,9 @@ def test_packing_fills_sequences_without_gaps(docs, no_docs):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, at in enumerate(range(0, len(ids), 2048)):
             own = np.array(ids[at:at + 2048], dtype="<u4")
-            want[doc_id, piece] = (at, len(own), zlib.crc32(own.tobytes()))
+            want[doc_id, piece] = (at, len(own), own.tobytes())
     rows = packing.pack_documents(docs).collect()
-    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows} == want
+    assert {(r.doc_id, r.piece): (r.start, r.length, bytes(r.ids)) for r in rows} == want
     places: dict[int, list] = {}
     for r in rows:
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -285,6 +285,10 @@ def test_packing_fills_sequences_without_gaps(docs, no_docs):
             [0, *[length for _, length in sorted(own)]]).tolist()[:-1]
         assert sum(length for _, length in own) <= 2048
     assert packing.pack_documents(no_docs).count() == 0
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert {(r.doc_id, r.piece): r.ids_crc32 for r in packing.packed_documents(
+        docs.sparkSession, str(tmp_path)).collect()} == {
+            key: zlib.crc32(ids) for key, (_, _, ids) in want.items()}
 
 
 def test_two_pieces_replace_the_smallest_where_they_fit_better():
