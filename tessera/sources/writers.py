@@ -29,6 +29,18 @@ def write_snapshot(df: DataFrame, path: str, period: str, rebalance: bool = Fals
        .parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, period: str, value: str) -> None:
+    """Make the rows of ``df`` the whole content of one partition, also when there are none.
+
+    ``write_snapshot`` leaves a period alone for which it gets no row.
+    """
+    rows = df.withColumn(period, F.lit(value).cast(df.schema[period].dataType))
+    if rows.isEmpty():
+        rows.drop(period).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{period}={value}")
+    else:
+        write_snapshot(rows, path, period)
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] | str,
                       mode: str = "overwrite", rebalance: bool = True) -> None:
     """A Parquet table partitioned by ``by``; overwrite replaces only the partitions written.
