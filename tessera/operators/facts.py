@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.bits import bit_count_top, bits_string, datelist_int, pow2
@@ -189,6 +189,53 @@ def host_daily(events: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("unique_visitors")))
 
 
+def host_visitors(events: DataFrame) -> DataFrame:
+    """The distinct visitors (host, user_id, day) of every host and day."""
+    return (events.select("host", "user_id", "day")
+            .dropna().distinct())
+
+
+def visitors_between(visits: DataFrame, first: str, last: str) -> DataFrame:
+    """Exact distinct visitors per host in any range of days, from stored daily visitors."""
+    return (visits.filter(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+            .groupBy("host").agg(F.count_distinct("user_id").alias("visitors")))
+
+
+def rolling_visitors(visits: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Per host and day, the exact visitors of the last ``n`` days for each n in ``spans``.
+
+    A visit counts on its day and the n - 1 days after it, or until the user's next
+    visit, which then counts on. So every visit adds one on its day and takes one
+    away where it ends, and running sums over a host's days give all counts. The work
+    grows with the visits, not with visits times days. Bitmaps of users would merge as
+    well, but user ids are spread over 64 bits and nearly every one would need
+    a bitmap of its own.
+
+    There is a row for every day from a host's first visit to the last day of all.
+    """
+    following = F.lead("day").over(Window.partitionBy("host", "user_id").orderBy("day"))
+
+    def step(day: Column, starts: bool, span: int | None = None) -> Column:
+        return F.struct(day.alias("day"), *[
+            F.lit(1 if starts else -(n == span)).cast("long").alias(f"visitors_{n}d")
+            for n in spans])
+
+    steps = F.array(step(F.col("day"), True), *[
+        step(F.least(F.date_add("day", n), F.coalesce("following", F.date_add("day", n))), False, n)
+        for n in spans])
+    counts = [f"visitors_{n}d" for n in spans]
+    changes = (visits.withColumn("following", following).select("host", F.inline(steps))
+               .groupBy("host", "day").agg(*[F.sum(c).alias(c) for c in counts]))
+    last = visits.agg(F.max("day")).first()[0]
+    calendar = (visits.groupBy("host").agg(F.min("day").alias("first"))
+                .select("host", F.explode(F.sequence("first", F.lit(last).cast("date")))
+                        .alias("day")))
+    so_far = (Window.partitionBy("host").orderBy("day")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return calendar.join(changes, ["host", "day"], "left").select(
+        "host", "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in counts])
+
+
 def _month_len(month: Column) -> Column:
     return F.dayofmonth(F.last_day(month))
 

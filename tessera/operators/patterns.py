@@ -287,3 +287,42 @@ def growth_accounting(activity: DataFrame, key: str, day: str, first: str, last:
     return (out.filter((F.col("d") >= lo) & (F.col("d") <= hi) & (F.col("n") > 0))
             .select(F.col("d").alias("day"), F.col("s").alias("state"),
                     F.col("n").cast("long").alias("users")))
+
+
+def monthly_growth(active: DataFrame) -> DataFrame:
+    """New, retained, returned and lost users of each calendar month, idle months included.
+
+    ``active`` holds distinct (user_id, day). A month is complete when some user was
+    active on each of its days.
+    """
+    months = active.select("user_id", F.trunc("day", "month").alias("month")).distinct()
+    own = Window.partitionBy("user_id").orderBy("month")
+    previous = F.lag("month").over(own)
+    stays = previous == F.add_months("month", -1)
+    goes = ~F.coalesce(F.lead("month").over(own) == F.add_months("month", 1), F.lit(False))
+    here, gone = (F.struct(month.alias("month"), *[F.when(condition, 1).otherwise(0).alias(name)
+                                                  for name, condition in flags])
+                  for month, flags in (
+        (F.col("month"), [("active_users", F.lit(True)), ("new_users", previous.isNull()),
+                          ("retained_users", stays), ("lost_users", F.lit(False))]),
+        (F.add_months("month", 1), [("active_users", F.lit(False)), ("new_users", F.lit(False)),
+                                    ("retained_users", F.lit(False)), ("lost_users", goes)])))
+    names = ["active_users", "new_users", "retained_users", "lost_users"]
+    counts = (months.select(F.array(here, gone).alias("states")).select(F.inline("states"))
+              .groupBy("month").agg(*[F.sum(n).alias(n) for n in names]))
+    days = active.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.count_distinct("day").alias("days"))
+    calendar = (months.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+                .filter("first IS NOT NULL")
+                .select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH")))
+                        .alias("month")))
+    filled = (calendar.join(counts, "month", "left").join(days, "month", "left")
+              .na.fill(0, [*names, "days"]))
+    so_far = (Window.orderBy("month")  # one row per calendar month
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    missing = F.dayofmonth(F.last_day("month")) - F.col("days")
+    return filled.select(
+        "month", "active_users", "new_users", "retained_users",
+        (F.col("active_users") - F.col("new_users") - F.col("retained_users"))
+        .alias("returned_users"), "lost_users", F.sum("new_users").over(so_far).alias("total_users"),
+        missing.cast("int").alias("missing_days"), (missing == 0).alias("is_complete"))

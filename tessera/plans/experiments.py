@@ -99,12 +99,13 @@ def experiment_scorecard(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("value", (F.datediff("last_day", "first_day") >= RETENTION_DAYS)
                          .cast("double")))
     profit = customer_unit_profit(spark, root).withColumnRenamed("net_profit", "value")
-    units = None
-    for metric, rows in (
-            ("session_seconds", visits.withColumn("cell", cell_of(F.col("user_id")))),
-            ("retained", stays), ("unit_profit", profit)):
-        part = rows.select(F.lit(metric).alias("metric"), "cell", "value")
-        units = part if units is None else units.unionByName(part)
+    metrics = {"session_seconds": visits.withColumn("cell", cell_of(F.col("user_id"))),
+               "retained": stays, "unit_profit": profit}
+    # A row without a cell keeps each metric in the result, also when it has no units.
+    units = spark.createDataFrame([(metric, None, None) for metric in metrics],
+                                  "metric STRING, cell STRING, value DOUBLE")
+    for metric, rows in metrics.items():
+        units = units.unionByName(rows.select(F.lit(metric).alias("metric"), "cell", "value"))
 
     def of(cell: str) -> Column:
         return F.when(F.col("cell") == cell, F.col("value"))

@@ -8,6 +8,7 @@ through the same checkpointed query; its watermark closes everything before it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from tessera.session import table_name, work_dir
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import hits as sh
 
+_log = logging.getLogger(__name__)
 END_OF_INPUT = "9000-01-01 00:00:00"
 WATERMARK_DELAY_SECONDS = 15
 SESSION_GAP_SECONDS = 300
@@ -80,6 +82,21 @@ def parse_hit_stream(spark: SparkSession, root: str, base: str | None = None) ->
     return parsed.filter(~F.col("rejected")).select("msg_offset", *sh.HIT_FIELDS)
 
 
+def hit_schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields the hit messages carry with which type, since when, and if that was agreed.
+
+    Logs a warning for every unexpected field or type.
+    """
+    found = sh.field_types(read_table(spark, root, "hit_stream"))
+    path = work_dir(spark, "hit_schema")
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    for row in found.filter(~F.col("is_expected")).toLocalIterator():
+        _log.warning("unexpected hit field %s: %s in %d messages since offset %d", row["field"],
+                     row["found_type"], row["messages"], row["first_offset"])
+    return found
+
+
 def _read_sink(spark: SparkSession, sink: str, ddl: str, cols: Sequence[str]) -> DataFrame:
     """The sink as a catalog table (one partition per micro-batch), read by name."""
     name = table_name("stream_sink")
@@ -191,6 +208,7 @@ def stream_late_hits(spark: SparkSession, root: str, chunk_rows: int = 100_000)
 # Jobs of this module, by name.
 JOBS = (
     "parse_hit_stream",
+    "hit_schema_changes",
     "stream_ip_sessions",
     "stream_host_tumbling_counts",
     "stream_host_referrer_tumbling_counts",

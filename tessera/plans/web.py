@@ -25,6 +25,7 @@ from tessera.sources.writers import write_partitioned, write_snapshot
 FIRST_DAY = "2023-01-01"
 LAST_DAY = "2023-03-31"
 BITS_FIRST_DAY = "2023-03-01"
+ROLLING_DAYS = (1, 7, 28)
 
 TYPED_HITS_DDL = ("user_id BIGINT, device_id BIGINT, referrer STRING, host STRING, url STRING, "
                   "event_time TIMESTAMP, event_date DATE")
@@ -32,6 +33,7 @@ ACTIVITY_DDL = "user_id BIGINT, device_activity_datelist MAP<STRING, ARRAY<DATE>
 UBD_DDL = "user_id BIGINT, browser_type STRING, day DATE"
 HOST_DAY_DDL = "host STRING, day DATE"
 HOST_HITS_DDL = "host STRING, user_id BIGINT, day DATE"
+VISITORS_DDL = "host STRING, user_id BIGINT, day DATE"
 HOST_LIST_DDL = "host STRING, host_activity_datelist ARRAY<DATE>, date DATE"
 REDUCED_DDL = ("host STRING, hit_array ARRAY<BIGINT>, unique_visitors_array ARRAY<BIGINT>, "
                "month DATE")
@@ -209,9 +211,9 @@ def reconcile_reduced_hits(spark: SparkSession, root: str, path: str | None = No
     """Monthly hit totals from raw hits against the reduced fact; agree must be true.
 
     ``path`` is the table that ``host_activity_reduced_monthly`` wrote; without
-    it, that job runs first.
+    it, the fact is built in one pass.
     """
-    fact = (host_activity_reduced_monthly(spark, root) if path is None
+    fact = (facts.reduced_at_once(facts.host_daily(_hits(spark, root))) if path is None
             else _reduced_fact(spark, path))
     months = spark.createDataFrame(
         [(dt.date(2023, m, 1),) for m in (1, 2, 3)], "month DATE")
@@ -245,6 +247,22 @@ def host_monthly_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("hits").alias("hits")))
 
 
+def stored_visitors(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the visitors of each host and day once, one partition per day, and read them back."""
+    visits = facts.host_visitors(_hits(spark, root))
+    write_partitioned(visits, path, "day")
+    return spark.read.schema(VISITORS_DDL).parquet(path)
+
+
+def host_rolling_visitors(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Exact visitors of each host on each day, in the 7 and in the 28 days ending on it."""
+    visits = stored_visitors(spark, root, path or work_dir(spark, "host_visitors"))
+    daily, weekly, monthly = (f"visitors_{n}d" for n in ROLLING_DAYS)
+    return (facts.rolling_visitors(visits, ROLLING_DAYS).filter(F.col(monthly) > 0)
+            .select("host", "day", daily, weekly, monthly,
+                    (F.col(daily) / F.col(monthly)).alias("stickiness")))
+
+
 def host_missing_days(spark: SparkSession, root: str) -> DataFrame:
     """Host and day pairs in 2023-01-01..2023-03-31 on which the host has no hit."""
     return quality.missing_dates(_hits(spark, root), "host", "day", FIRST_DAY, LAST_DAY) \
@@ -263,6 +281,7 @@ JOBS = (
     "host_activity_reduced_monthly",
     "host_daily_traffic",
     "host_monthly_visitors_approx",
+    "host_rolling_visitors",
     "host_missing_days",
     "reconcile_reduced_hits",
 )

@@ -83,6 +83,39 @@ def parse_hits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                          "value", reason.alias("reject_reason"))
 
 
+# Spark's names of JSON value types, and those used in reports.
+_VALUE_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array",
+                "VOID": "null"}
+
+
+def field_types(raw: DataFrame, declared: Sequence[str] = HIT_FIELDS) -> DataFrame:
+    """One row per top-level field and value type found in the JSON messages.
+
+    Declared fields are text or null; one that a message lacks counts as ``missing``.
+    Messages that are not one JSON object are ignored.
+    """
+    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "ARRAY<MAP<STRING, VARIANT>>",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    messages = (raw.select("msg_offset", objects.alias("_objects"))
+                .filter(F.size("_objects") == 1)
+                .select("msg_offset", F.get("_objects", F.lit(0)).alias("_object"))
+                .filter(F.col("_object").isNotNull()))
+    names = F.array_distinct(F.map_keys("_object"))
+    spark_type = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    found_type = F.when(F.col("value").isNull(), "missing")
+    for name, reported in _VALUE_TYPES.items():
+        found_type = found_type.when(spark_type == name, reported)
+    fields = F.explode(F.array_union(names, F.array(*[F.lit(f) for f in declared])))
+    return (messages.select("msg_offset", "_object", fields.alias("field"))
+            .select("msg_offset", "field", F.try_element_at("_object", F.col("field")).alias("value"))
+            .select("msg_offset", "field", found_type.otherwise("number").alias("found_type"))
+            .groupBy("field", "found_type")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("msg_offset").alias("first_offset"),
+                 F.max("msg_offset").alias("last_offset"))
+            .withColumn("is_expected", F.col("field").isin(*declared)
+                        & F.col("found_type").isin("string", "null")))
+
+
 def usable(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNull()) \
         .select("msg_offset", *keep, *HIT_FIELDS)
