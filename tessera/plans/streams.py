@@ -8,22 +8,26 @@ through the same checkpointed query; its watermark closes everything before it.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.classify import OWN_SITE_NAMES
 from tessera.operators.patterns import grouping_summary
 from tessera.session import table_name, work_dir
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.schemas import SCHEMAS
+from tessera.sources.tables import path_exists, read_table, table_path
 from tessera.streaming import hits as sh
 
 _log = logging.getLogger(__name__)
 END_OF_INPUT = "9000-01-01 00:00:00"
-WATERMARK_DELAY_SECONDS = 15
 SESSION_GAP_SECONDS = 300
+# Hours of messages that arrive at the session stream together.
+STEP_HOURS = 6
+STOP_TIME = "2023-03-02 00:00:00"
 
 
 def _mkdirs(spark: SparkSession, path: str) -> None:
@@ -168,43 +172,135 @@ def own_site_session_comparison(spark: SparkSession, root: str) -> DataFrame:
     return out.select(F.col("grouping_set").alias("scope"), "host", "sessions", "avg_hits")
 
 
-def stream_late_hits(spark: SparkSession, root: str, chunk_rows: int = 100_000) -> DataFrame:
-    """Hits that arrive too late for the session watermark, in arrival (offset) order.
+def run_session_steps(spark: SparkSession, root: str, base: str, until: str | None = None,
+                      hours: int = STEP_HOURS) -> str:
+    """Stream the topic into (host, ip) sessions as it comes in, some hours at a time.
 
-    The watermark a hit meets is the largest event time among all earlier
-    messages minus 15 seconds; a hit is dropped when the session it would open
-    (event time plus the five-minute gap) ends at or before that watermark.
-    This describes a topic that arrives message by message; the session job reads
-    a bounded topic as one batch and drops none of these hits. The running maximum
-    is computed per block of offsets, then per group of blocks, so no task sees
-    more than ``chunk_rows`` rows until the topic passes ``chunk_rows`` cubed.
+    Each step adds the messages of its hours to the stream's input and runs the stream
+    until it has read them, in the folder ``base``. ``until`` stops before the
+    messages from that time on. A later call over the same folder goes on from
+    there: no message is read twice, and open sessions continue. Beside each
+    batch's sessions, the watermark it ran with is kept. Returns ``base``.
     """
     raw = read_table(spark, root, "hit_stream")
-    hits = sh.usable(sh.parse_hits(raw, keep=["ingest_time"]), keep=["ingest_time"])
-    blocks = hits.withColumn("_b", F.floor(F.col("msg_offset") / chunk_rows))
-    w = Window.partitionBy("_b").orderBy("msg_offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    local = blocks.withColumn("_local_max", F.max("event_time").over(w))
-    block_max = blocks.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
-    grouped = block_max.withColumn("_g", F.floor(F.col("_b") / chunk_rows))
-    group_max = grouped.groupBy("_g").agg(F.max("_bmax").alias("_gmax"))
-    before = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
-    group_max = group_max.select("_g", F.max("_gmax").over(before).alias("_prev_groups"))
-    w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (grouped.withColumn("_in_group", F.max("_bmax").over(w)).join(group_max, "_g")
-               .select("_b", F.greatest("_in_group", "_prev_groups").alias("_prev_blocks")))
-    seen = local.join(earlier, "_b").withColumn(
-        "_max_before", F.greatest("_local_max", "_prev_blocks"))
-    watermark = F.col("_max_before") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")
-    late = seen.filter(F.col("event_time") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
-                       <= watermark)
+    for folder in ("topic", "sessions", "batches"):
+        _mkdirs(spark, f"{base}/{folder}")
+    arrived = F.unix_seconds("ingest_time")
+    first, last = raw.agg(F.min(arrived), F.max(arrived)).first()
+    if first is None:
+        return base
+    # A step is named by its end, in seconds. An interrupted one is run to its end first.
+    begin = _streamed_topic(spark, base).agg(F.max("step")).first()[0]
+    if begin is not None:
+        _run_step(spark, base, begin)
+    begin = begin or first
+    stop = last + 1
+    if until is not None:
+        stop = int(dt.datetime.fromisoformat(f"{until}+00:00").timestamp())
+    size = 3600 * hours
+    while begin < stop:
+        end = min((begin // size + 1) * size, stop)
+        # Bounds on the column itself reach the scan.
+        (raw.filter((F.col("ingest_time") >= F.timestamp_seconds(F.lit(begin)))
+                    & (F.col("ingest_time") < F.timestamp_seconds(F.lit(end))))
+         .write.mode("overwrite").parquet(f"{base}/topic/step={end}"))
+        _run_step(spark, base, end)
+        begin = end
+    return base
+
+
+def _streamed_topic(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(f"{SCHEMAS['hit_stream']}, step BIGINT").parquet(f"{base}/topic")
+
+
+def _run_step(spark: SparkSession, base: str, step: int) -> None:
+    checkpoint = f"{base}/checkpoint"
+    write_sessions = sh.batch_partition_writer(f"{base}/sessions")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_sessions(df, batch_id)
+        watermark = sh.batch_watermark(spark, checkpoint, batch_id)
+        (spark.createDataFrame([(step, watermark)], "step BIGINT, watermark_ms BIGINT")
+         .write.mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}"))
+
+    hits = sh.usable(sh.parse_hits(sh.file_topic(spark, f"{base}/topic")))
+    sh.run_available(sh.session_counts(hits), write, checkpoint)
+
+
+def _streamed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The messages that ``run_session_steps`` read, parsed, with the watermark they met."""
+    # A step's messages are read in its first batch; the next one only moves the watermark.
+    met = (spark.read.schema("step BIGINT, watermark_ms BIGINT").parquet(f"{base}/batches")
+           .groupBy("step").agg(F.timestamp_millis(F.min("watermark_ms")).alias("watermark")))
+    return sh.parse_hits(_streamed_topic(spark, base), keep=["ingest_time", "step"]).join(met, "step", "left")
+
+
+def dropped_hits(messages: DataFrame) -> DataFrame:
+    """The hits that the session stream dropped as late.
+
+    A hit alone is a session that ends after the gap. The stream drops it if that
+    is at or before the batch's watermark, whatever else the batch holds.
+    """
+    alone_until = F.col("event_time") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    return (sh.usable(messages, keep=["ingest_time", "watermark"])
+            .filter(alone_until <= F.col("watermark")))
+
+
+def stream_late_hits(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Hits that the session stream drops because they arrive behind its watermark.
+
+    The topic is streamed some hours at a time, so hits that come late, just after
+    a step has moved the watermark on, miss their sessions as they would live. Hits
+    counted in sessions and hits reported here make up all hits.
+    """
+    base = run_session_steps(spark, root, base or work_dir(spark, "late_hits"))
+    late = dropped_hits(_streamed_messages(spark, base))
     return late.select(
-        "msg_offset", "ingest_time", "event_time", "host", "ip",
-        watermark.alias("watermark"),
-        ((F.unix_micros(watermark) - F.unix_micros("event_time")) / F.lit(1e6))
+        "msg_offset", "ingest_time", "event_time", "host", "ip", "watermark",
+        ((F.unix_micros("watermark") - F.unix_micros("event_time")) / F.lit(1e6))
         .alias("seconds_behind"))
 
 
+def open_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """The sessions that a stopped stream still holds in its state."""
+    if not path_exists(spark, f"{base}/checkpoint/state"):  # no message has come yet
+        return spark.createDataFrame([], "host STRING, ip STRING, start TIMESTAMP, "
+                                         "end TIMESTAMP, num_hits BIGINT")
+    state = spark.read.format("statestore").load(f"{base}/checkpoint")
+    return state.select("value.host", "value.ip", F.col("value.session_window.start").alias("start"),
+                        F.col("value.session_window.end").alias("end"),
+                        F.col("value.count").alias("num_hits"))
+
+
+def stream_stop_audit(spark: SparkSession, root: str, base: str | None = None,
+                      until: str = STOP_TIME) -> DataFrame:
+    """Where every message went when the session stream stopped, per hour of arrival.
+
+    A message is rejected, dropped as late, in a closed session or in one still
+    open. The open sessions are saved as ``<base>/open_sessions``. Streaming on in the
+    same folder ``base`` resumes them.
+    """
+    base = run_session_steps(spark, root, base or work_dir(spark, "stop_audit"), until)
+    open_sessions(spark, base).write.mode("overwrite").parquet(f"{base}/open_sessions")
+    still_open = spark.read.parquet(f"{base}/open_sessions").select(
+        F.col("host").alias("_host"), F.col("ip").alias("_ip"), "start", "end")
+    messages = _streamed_messages(spark, base)
+    late = dropped_hits(messages).select("msg_offset", F.lit(True).alias("is_dropped"))
+    placed = (messages.join(late, "msg_offset", "left")
+              .join(still_open, [F.col("host").eqNullSafe(F.col("_host")),
+                                 F.col("ip").eqNullSafe(F.col("_ip")),
+                                 F.col("event_time") >= F.col("start"),
+                                 F.col("event_time") < F.col("end")], "left"))
+    rejected, dropped = F.col("reject_reason").isNotNull(), F.col("is_dropped").isNotNull()
+    counted = ~rejected & ~dropped
+    return (placed.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("ingest_time") / 3600) * 3600)
+                           .alias("ingest_hour"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(rejected).alias("rejected"),
+                 F.count_if(dropped).alias("dropped"),
+                 F.count_if(counted & F.col("start").isNull()).alias("closed_hits"),
+                 F.count_if(counted & F.col("start").isNotNull()).alias("open_hits")))
+
+
 # Jobs of this module, by name.
 JOBS = (
     "parse_hit_stream",
@@ -215,4 +311,5 @@ JOBS = (
     "session_stats",
     "own_site_session_comparison",
     "stream_late_hits",
+    "stream_stop_audit",
 )

@@ -198,6 +198,16 @@ def run_available(stream: DataFrame, writer, checkpoint: str, output_mode: str =
     return q
 
 
+def batch_watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The watermark, in milliseconds, with which a micro-batch runs.
+
+    The checkpoint notes it before the batch starts, so it can be read from within.
+    """
+    noted = spark.read.text(f"{checkpoint}/offsets/{batch_id}").select(
+        F.get_json_object("value", "$.batchWatermarkMs").cast("long").alias("ms"))
+    return noted.filter(F.col("ms").isNotNull()).first()["ms"]
+
+
 def write_end_of_input(spark: SparkSession, marker_dir: str, after: Column | str,
                        schema_ddl: str = PARSED_DDL) -> None:
     """Drop one end-of-input marker a day after ``after`` into the marker folder.

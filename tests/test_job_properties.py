@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import streams
 from tessera.plans.catalog import JOBS
 from tessera.sources.tables import read_table
 from tests.compare import duckdb_rows
@@ -48,14 +44,3 @@ def test_layout_report_counts_every_row(spark, sf001):
     joined = JOBS["match_player_medals_join"](spark, sf001).count()
     assert set(report) == {"unsorted", "sorted_player", "sorted_player_match"}
     assert all(r.rows == joined and r.files >= 1 and r.total_bytes > 0 for r in report.values())
-
-
-@pytest.mark.parametrize("chunk_rows", [7, 100_000])
-def test_late_hits_match_a_pass_over_the_topic(spark, sf001, chunk_rows):
-    late, newest = set(), None
-    for hit in streams.parse_hit_stream(spark, sf001).orderBy("msg_offset").toLocalIterator():
-        if newest and hit.event_time + dt.timedelta(seconds=300 + 15) <= newest:
-            late.add(hit.msg_offset)
-        newest = max(newest or hit.event_time, hit.event_time)
-    got = [r.msg_offset for r in streams.stream_late_hits(spark, sf001, chunk_rows).collect()]
-    assert late and sorted(got) == sorted(late)

@@ -42,7 +42,7 @@ def test_scans_prune_columns_and_push_filters(spark):
 @pytest.mark.parametrize("name", ["game_grouping_summary", "web_sessions_batch",
                                   "user_growth_accounting", "events_with_devices",
                                   "profit_trend_outliers", "feature_usage_by_cell",
-                                  "host_monthly_visitors_approx", "stream_late_hits"])
+                                  "host_monthly_visitors_approx"])
 def test_no_python_evaluation(spark, name):
     plan = plan_of(JOBS[name](spark, data_root("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
