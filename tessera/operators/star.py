@@ -92,3 +92,88 @@ def layout_sizes(spark: SparkSession, layouts: dict[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Rows looked at to find where a column's values split into equal shares. They decide
+# how well files can be skipped, never which rows are stored.
+SAMPLE_ROWS = 10_000
+
+
+def value_bounds(df: DataFrame, columns: Sequence[str], parts: int,
+                 sample_rows: int = SAMPLE_ROWS) -> dict[str, list]:
+    """Per column up to ``parts - 1`` values that split its rows into equal shares."""
+    sample = (df.select(*columns).orderBy(F.xxhash64(*columns)).limit(sample_rows)).collect()
+    bounds = {}
+    for column in columns:
+        values = sorted(row[column] for row in sample if row[column] is not None)
+        bounds[column] = sorted({values[len(values) * i // parts] for i in range(1, parts)}
+                                if values else [])
+    return bounds
+
+
+def interleaved_key(df: DataFrame, columns: Sequence[str], bits: int = 4) -> Column:
+    """A sort key that keeps rows together which are close in every one of the columns.
+
+    Each column's value becomes the number of its share of the rows, and the bits of
+    these numbers take turns in the key (a Z-order curve). Nulls join the first share.
+    """
+    bounds = value_bounds(df, columns, 1 << bits)
+    key = F.lit(0)
+    shares = []
+    for column in columns:
+        below = [F.when(F.col(column) >= F.lit(b), 1).otherwise(0) for b in bounds[column]]
+        shares.append(sum(below, F.lit(0)))
+    for bit in reversed(range(bits)):
+        for share in shares:
+            key = key * 2 + F.shiftright(share, bit).bitwiseAND(F.lit(1))
+    return key
+
+
+def write_interleaved_layout(df: DataFrame, path: str, n: int, columns: Sequence[str],
+                             table: str) -> None:
+    """Write ``df`` as ``n`` files at most, each covering a narrow range of every column."""
+    keyed = df.withColumn("_key", interleaved_key(df, columns))
+    (keyed.repartitionByRange(n, "_key").sortWithinPartitions("_key", *columns).drop("_key")
+     .write.mode("overwrite").option("path", path).saveAsTable(table))
+
+
+def filter_cost(spark: SparkSession, layouts: dict[str, str],
+                columns: dict[str, Column]) -> DataFrame:
+    """How many files a filter on one value must read, per stored layout and column.
+
+    ``layouts`` names the tables and ``columns`` the filter values as expressions that
+    keep the order of text. A file can be skipped if its smallest and largest value do
+    not enclose the filter's. The comparison is with each file, and a layout has few.
+    """
+    def by_column(value) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(name).alias("filter_column"), *value(name))
+                                   for name in columns])).alias("c")
+
+    files, values = None, None
+    for layout, table in layouts.items():
+        rows = spark.table(table).select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+            *[value.cast("string").alias(name) for name, value in columns.items()])
+        per_file = (rows.groupBy("file").agg(
+            F.first("size").alias("size"),
+            *[f(name).alias(f"{name}_{end}") for name in columns
+              for f, end in ((F.min, "low"), (F.max, "high"))])
+            .select(F.lit(layout).alias("layout"), "size", by_column(
+                lambda name: [F.col(f"{name}_low").alias("low"), F.col(f"{name}_high").alias("high")]))
+            .select("layout", "size", "c.*"))
+        files = per_file if files is None else files.unionByName(per_file)
+        if values is None:  # every layout holds the same rows
+            values = (rows.select(by_column(lambda name: [F.col(name).alias("value")]))
+                      .select("c.*").filter(F.col("value").isNotNull()).distinct())
+    sizes = files.groupBy("layout", "filter_column").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
+    counted = values.groupBy("filter_column").agg(F.count(F.lit(1)).alias("filter_values"))
+    # One row per file and column, as many as the layouts were told to have.
+    reads = (values.join(F.broadcast(files), "filter_column")
+             .filter(F.col("value").between(F.col("low"), F.col("high")))
+             .groupBy("layout", "filter_column").agg(F.count(F.lit(1)).alias("reads")))
+    return (sizes.join(counted, "filter_column", "left")
+            .join(reads, ["layout", "filter_column"], "left")
+            .select("layout", "filter_column",
+                    F.coalesce("filter_values", F.lit(0)).alias("filter_values"), "files", "bytes",
+                    (F.col("reads") / F.col("filter_values")).alias("avg_files_read")))

@@ -30,6 +30,9 @@ LAYOUTS = {
     "sorted_player": ["_date", "player_gamertag"],
     "sorted_player_match": ["_date", "player_gamertag", "match_id"],
 }
+# Columns that questions about matches filter by, and files in each layout made for them.
+FILTER_COLUMNS = ["completion_date", "player_gamertag", "playlist_id", "mapid"]
+LAYOUT_FILES = 64
 
 
 def _partition_last(ddl: str, part: str | None) -> str:
@@ -214,6 +217,27 @@ def layout_size_report(spark: SparkSession, root: str) -> DataFrame:
     return star.layout_sizes(spark, paths)
 
 
+def match_filter_layouts(spark: SparkSession, root: str, files: int = LAYOUT_FILES) -> DataFrame:
+    """Size of three storage layouts and the files that filters on date, player, playlist or
+    map must read in each."""
+    fact = join_player_medals(*[read_table(spark, root, name) for name in
+                                ("match_details", "matches", "medals_matches_players")])
+    path = work_dir(spark, "match_fact")
+    fact.write.parquet(path)
+    fact = spark.read.schema(fact.schema).parquet(path)
+    spread = F.xxhash64("match_id", "player_gamertag")
+    names = {layout: table_name(f"matches_{layout}")
+             for layout in ("unsorted", "playlist_map", "combined")}
+    for layout, sort_by in (("unsorted", []), ("playlist_map", ["playlist_id", "mapid"])):
+        star.write_sorted_layout(fact, work_dir(spark, names[layout]), files, spread, sort_by,
+                                 table=names[layout])
+    star.write_interleaved_layout(fact, work_dir(spark, names["combined"]), files,
+                                  FILTER_COLUMNS, names["combined"])
+    filters = {c: F.col(c) for c in FILTER_COLUMNS}
+    filters["completion_date"] = utc_date(F.col("completion_date"))
+    return star.filter_cost(spark, names, filters)
+
+
 # Jobs of this module, by name.
 JOBS = (
     "match_tables_ingest",
@@ -226,4 +250,5 @@ JOBS = (
     "map_most_killing_spree",
     "match_sorted_layouts",
     "layout_size_report",
+    "match_filter_layouts",
 )
