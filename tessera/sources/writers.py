@@ -92,10 +92,12 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int,
     """Load a declared bucketed table.
 
     Rows are spread by partition value and bucket number, so every (partition,
-    bucket) gets one file and the number of tasks grows with the table.
+    bucket) gets one file. As many tasks write as the session shuffles to: the work
+    lies in opening files, so small tables must not end up in a single task.
     """
     bucket = F.pmod(F.hash(key), F.lit(buckets))  # the bucket number that Spark assigns
-    (_in_table_order(df.repartition(*partition_by, bucket), table)
+    tasks = max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    (_in_table_order(df.repartition(tasks, *partition_by, bucket), table)
         .write.insertInto(table, overwrite=True))
 
 
