@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import facts, quality
 from tessera.operators.ingest import split_typed_hits
 from tessera.session import ensure_checkpoint_root, work_dir
+from tessera.sources.changes import compact, next_change, read_current, write_changes
 from tessera.sources.tables import (
     partition_exists,
     path_exists,
@@ -207,6 +208,34 @@ def load_reduced_day(spark: SparkSession, hits: DataFrame, path: str, day: str)
     write_snapshot(facts.reduced_step(existing, hits, day).checkpoint(), path, "month")
 
 
+def reduced_fact_by_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The reduced fact that ``upsert_reduced_day`` keeps."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], REDUCED_DDL)
+    return read_current(spark, path, REDUCED_DDL, ["host"], "month")
+
+
+def upsert_reduced_day(spark: SparkSession, hits: DataFrame, path: str, day: str) -> None:
+    """Merge one day into the reduced fact, writing only the hosts that the day concerns.
+
+    These are the hosts with hits on the day, now or in an earlier load of it. The
+    others' rows stay as they are; ``compact_reduced_month`` folds a month's days together.
+    """
+    date = dt.date.fromisoformat(day)
+    month = date.replace(day=1).isoformat()
+    stored = reduced_fact_by_changes(spark, path).filter(F.col("month") == month)
+    today = hits.filter(F.col("host").isNotNull()).select("host").distinct()
+    concerned = (today.unionByName(stored.filter(F.get("hit_array", F.lit(date.day - 1)) > 0)
+                                   .select("host")).distinct())
+    rows = facts.reduced_step(stored.join(concerned, "host", "left_semi"), hits, day)
+    write_changes(rows, path, "month", next_change(spark, path, "month", month))
+
+
+def compact_reduced_month(spark: SparkSession, path: str, month: str) -> None:
+    """Fold the days written by ``upsert_reduced_day`` into the month's base rows."""
+    compact(spark, path, REDUCED_DDL, ["host"], "month", month)
+
+
 def reconcile_reduced_hits(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Monthly hit totals from raw hits against the reduced fact; agree must be true.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_root
+from tessera.sources.tables import partition_exists
 from tessera.sources.writers import write_partitioned
 
 BASE = 0
@@ -38,6 +39,15 @@ def write_changes(rows: DataFrame, path: str, period: str, change: int) -> None:
     write_partitioned(rows.withColumn("change", F.lit(change)), path, [period, "change"])
 
 
+def next_change(spark: SparkSession, path: str, period: str, value: str) -> int:
+    """The number after the newest set of changes in one period; 1 if there is none."""
+    if not partition_exists(spark, path, period, value):
+        return BASE + 1
+    newest = (spark.read.schema("change INT").parquet(f"{path.rstrip('/')}/{period}={value}")
+              .agg(F.max("change")).first()[0])
+    return (newest or BASE) + 1
+
+
 def read_current(spark: SparkSession, path: str, columns: str, keys: Sequence[str], period: str,
                  since: str | None = None, before: int | None = None) -> DataFrame:
     """The table's present rows; ``columns`` declares them, the period included.

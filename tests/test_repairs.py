@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import facts, repairs
 from tessera.operators.dimensions import cumulate_backfill, scd2_backfill
+from tessera.plans import web
 from tessera.plans.repairs import activity_snapshots, add_late_films, correct_activity_day
 from tessera.plans.repairs import tier_history
 from tessera.sources.changes import compact, read_current, write_base, write_changes
@@ -126,3 +127,30 @@ def test_late_films_split_join_and_start_runs(spark, tmp_path):
     assert ("a", 1990) in changed and ("a", 1993) not in changed
     again = add_late_films(spark, path, everything, late, 2, as_of=2000)
     assert again.filter("is_changed").count() == 0 and rows(again) == rows(repaired)
+
+
+def test_a_day_writes_only_its_own_hosts(spark, tmp_path):
+    path = f"{tmp_path}/reduced"
+
+    def load(n, *hits):
+        rows = [(host, user, day(n)) for host, user in hits]
+        web.upsert_reduced_day(spark, spark.createDataFrame(rows, web.HOST_HITS_DDL), path,
+                               day(n).isoformat())
+
+    def state():
+        return {r["host"]: (r["hit_array"][:4], r["unique_visitors_array"][:4])
+                for r in web.reduced_fact_by_changes(spark, path).collect()}
+
+    load(1, ("a", 1), ("a", 1), ("b", 2), (None, 3))
+    load(2, ("b", 2), ("b", 3))
+    load(4, ("c", None))
+    written = spark.read.parquet(path).groupBy("change").count().collect()
+    assert {r["change"]: r["count"] for r in written} == {1: 2, 2: 1, 3: 1}
+    load(1, ("a", 1))  # the first day again, without b
+    expected = {"a": ([1, 0, 0, 0], [1, 0, 0, 0]), "b": ([0, 2, 0, 0], [0, 2, 0, 0]),
+                "c": ([0, 0, 0, 1], [0, 0, 0, 0])}
+    assert state() == expected
+    web.compact_reduced_month(spark, path, "2023-01-01")
+    assert state() == expected
+    load(3, ("c", 5))
+    assert state() == expected | {"c": ([0, 0, 1, 1], [0, 0, 1, 0])}
