@@ -161,7 +161,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOC
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     # The sample is bounded, so the texts need no shuffle to meet it.
     chosen = docs.select("doc_id", "text").join(F.broadcast(known.filter(place < share)), "doc_id")
-    return store(with_statistics(chosen, ["label"]).coalesce(4), "rule-sample")
+    return store(with_statistics(chosen, ["label"]), "rule-sample")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

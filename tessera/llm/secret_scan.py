@@ -3,9 +3,10 @@
 A tokenizer trained on ordinary text needs few tokens for words and many for
 random characters. Long strings of letters and digits that get few characters
 per token are therefore likely keys. Digests of known lengths, UUIDs and
-identifiers made of whole words and numbers are left out first.
+identifiers made of several words and numbers are left out first.
 
-A null text counts as empty. Repeated rows get equal results.
+A null text counts as empty. Repeated rows get equal results. An empty table gives an
+empty result. Further columns may have any names.
 """
 
 from __future__ import annotations
@@ -35,13 +36,14 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _MIN_ASSIGNED = 12
-_DIGIT = re.compile(r"[0-9]")
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# From this length on, random letters stand out from long words of ordinary text.
+_LONG = re.compile(r"[A-Za-z0-9+/_=-]{18,}")
 # MD5, SHA-1, SHA-2 and UUIDs.
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}"
                      r"|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}"
                      r"-[0-9a-fA-F]{12})")
-_IDENTIFIER = re.compile(r"(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*[+/_=-]*")
+_PART = "(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
+_IDENTIFIER = re.compile(f"{_PART}(?:[+/_=-]+{_PART})+[+/_=-]*|[0-9]+")
 # How the vocabulary's training text was split before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,6 +60,17 @@ def _encoding(ranks: bytes):
                              mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
 
 
+def _merged(found: list[tuple[int, int, int]]) -> list[list[int]]:
+    """The stretches of text that the finds cover, as (start, end) in order."""
+    stretches: list[list[int]] = []
+    for start, _, end in sorted(found):
+        if stretches and start < stretches[-1][1]:
+            stretches[-1][1] = max(end, stretches[-1][1])
+        else:
+            stretches.append([start, end])
+    return stretches
+
+
 def find_secrets(text: str, ranks: bytes) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every find, in code points, in order; kind indexes ``KINDS``."""
     found = []
@@ -66,15 +79,17 @@ def find_secrets(text: str, ranks: bytes) -> list[tuple[int, int, int]]:
                   if m.end(2) - m.start(2) >= _MIN_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    if _DIGIT.search(text):
-        known = sorted(found)
-        for m in _LONG.finditer(text):
-            word = m.group()
-            if (_IDENTIFIER.fullmatch(word) or _DIGEST.fullmatch(word)
-                    or any(start < m.end() and end > m.start() for start, _, end in known)):
-                continue
-            if len(word) < MIN_CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(word)):
-                found.append((m.start(), 3, m.end()))
+    taken = _merged(found)
+    at = 0
+    for m in _LONG.finditer(text):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        word = m.group()
+        if (at < len(taken) and taken[at][0] < m.end()
+                or _IDENTIFIER.fullmatch(word) or _DIGEST.fullmatch(word)):
+            continue
+        if len(word) < MIN_CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(word)):
+            found.append((m.start(), 3, m.end()))
     return sorted(found)
 
 
