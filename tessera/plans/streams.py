@@ -26,7 +26,7 @@ _log = logging.getLogger(__name__)
 END_OF_INPUT = "9000-01-01 00:00:00"
 SESSION_GAP_SECONDS = 300
 # Hours of messages that arrive at the session stream together.
-STEP_HOURS = 6
+STEP_HOURS = 3
 STOP_TIME = "2023-03-02 00:00:00"
 
 
