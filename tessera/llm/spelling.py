@@ -67,7 +67,8 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(word, n): every distinct word of the texts with its number of occurrences."""
-    return (docs.select(F.col(text).alias("text")).mapInArrow(_count_batches, "word STRING, n BIGINT")
+    return (docs.select(F.col(text).alias("text"))
+            .mapInArrow(_count_batches, "word STRING, n BIGINT")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -103,9 +104,9 @@ def _letter_counts(codes: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
 def close_counts(own: np.ndarray, guests: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows whose letter counts have a squared distance of at most two.
 
-    ``own`` and ``guests`` hold one word per row, as code points. With a third of
-    the squared distance's terms in columns of their own, the product alone decides:
-    it is the inner product less half of both squared lengths.
+    ``own`` and ``guests`` hold one word per row, as code points. The squared distance
+    is both squared lengths less twice the inner product. Half of each length goes
+    into the product as a further column, so the product alone decides.
     """
     alphabet = np.unique(np.concatenate([np.unique(own), np.unique(guests)]))
     exact = np.float32 if guests.shape[1] <= SINGLE_PRECISION_LETTERS else np.float64
@@ -138,7 +139,8 @@ def _codes(words: np.ndarray, length: int) -> np.ndarray:
 
 def _near_words(own: pa.Table, guests: pa.Table) -> pa.Table:
     """Per word with near ones in these parts: how many, and the most frequent of them."""
-    words = [np.array(column.to_pylist(), dtype=object) for column in (own["word"], guests["guest"])]
+    words = [np.array(column.to_pylist(), dtype=object)
+             for column in (own["word"], guests["guest"])]
     counts = [own["n"].to_numpy(), guests["guest_n"].to_numpy()]
     found = []
     if len(words[0]) and len(words[1]):
