@@ -37,7 +37,8 @@ def activity_map_snapshots(ubd: DataFrame, first: str, last: str) -> DataFrame:
 
 def day_difference(stored: DataFrame, correct: DataFrame) -> DataFrame:
     """(user_id, browsers): which browser types a corrected day adds (true) or removes (false)."""
-    both = (stored.select("user_id", "browser_type", F.lit(True).alias("was"), F.lit(False).alias("is"))
+    both = (stored.select("user_id", "browser_type", F.lit(True).alias("was"),
+                          F.lit(False).alias("is"))
             .unionByName(correct.select("user_id", "browser_type", F.lit(False).alias("was"),
                                         F.lit(True).alias("is"))))
     return (both.groupBy("user_id", "browser_type").agg(F.max("was").alias("was"),

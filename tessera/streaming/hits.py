@@ -107,7 +107,8 @@ def field_types(raw: DataFrame, declared: Sequence[str] = HIT_FIELDS) -> DataFra
         found_type = found_type.when(spark_type == name, reported)
     fields = F.explode(F.array_union(names, F.array(*[F.lit(f) for f in declared])))
     return (messages.select("msg_offset", "_object", fields.alias("field"))
-            .select("msg_offset", "field", F.try_element_at("_object", F.col("field")).alias("value"))
+            .select("msg_offset", "field",
+                    F.try_element_at("_object", F.col("field")).alias("value"))
             .select("msg_offset", "field", found_type.otherwise("number").alias("found_type"))
             .groupBy("field", "found_type")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("msg_offset").alias("first_offset"),
