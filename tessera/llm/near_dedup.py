@@ -251,8 +251,8 @@ def _rare_pairs(rare: DataFrame) -> DataFrame:
             .distinct())
 
 
-def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(node, component) of every text with a near duplicate; node is the text's hash."""
+def _central_links(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches and bodies of the candidates, and the links found through central texts."""
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keyed = docs.select(F.xxhash64(body).alias("node"), body.alias("body"))
     sketched = store(keyed.mapInArrow(
@@ -282,9 +282,22 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n"),
                     F.max(F.struct("rank", "node", "windows")).alias("top")))
     more = store(_verified(_central_pairs(grouped), texts), "near-links")
-    links = links.unionByName(more)
-    classes = connected_components(links)
+    return sketched, texts, links.unionByName(more)
 
+
+def text_families(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(node, component) of the texts that are close to a central text of their family.
+
+    The comparisons grow with the number of texts only. A text that is near to a
+    few others of its family, but not to a central one, may be missing.
+    """
+    return connected_components(_central_links(docs, text)[2])
+
+
+def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(node, component) of every text with a near duplicate; node is the text's hash."""
+    sketched, texts, links = _central_links(docs, text)
+    classes = connected_components(links)
     undecided = store(_undecided(sketched, classes), "near-undecided")
     rest = store(_verified(_rare_pairs(_rare_windows(undecided, texts)), texts), "near-links")
     return connected_components(links.unionByName(rest))

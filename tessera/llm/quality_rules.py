@@ -4,13 +4,14 @@ Each document gets simple counts and a base verdict. Then lines that too many
 documents of one host share are taken out as boilerplate, and a document that
 keeps few words of its own is rejected.
 
-A host's documents are counted by their texts, so exact copies count once. In a
-family of near copies every line is frequent; a line is boilerplate only where
-it is far more frequent than the document's typical line, so such families stay
-for the de-duplication steps.
+Lines above the limit go, also from pages made of such lines alone. A host's
+documents are counted by their texts, so exact copies count once. Near copies
+share most of their lines, so a whole family of them counts once too, and stays
+for the de-duplication steps. So do copies that were edited more: where a long
+body is made of lines of like frequency, only far more frequent lines go.
 
 A null text has no words and fails. A null host is a host of its own. Repeated
-rows get equal verdicts.
+rows get equal verdicts. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,14 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, store, whole_rows
+from tessera.llm.near_dedup import text_families
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-# A line in more than this many distinct documents of a host is frequent.
+# A line in more than this many distinct documents of a host is boilerplate.
 LINE_LIMIT = 20
-# How much more frequent than the document's median line boilerplate is.
-BOILERPLATE_FACTOR = 4
+# Notices are shorter than this. Where more words are shared, a line goes only if it is this
+# many times as frequent as the document's median line.
+BODY_WORDS = 50
+BODY_FACTOR = 4
+# Near copies have at least this share of their words in lines of their family.
+MIN_SHARED_PERCENT = 25
 # A document that keeps neither this share of its words nor the minimum is depleted.
 MIN_OWN_PERCENT = 25
 SYMBOLS = b"#*$%&|<>"
@@ -96,7 +102,32 @@ def _scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _row_key(doc_id: str, text: str, host: str):
-    return F.xxhash64(doc_id, host, text)
+    # The hash passes over nulls, so it takes note of which columns are null.
+    return F.xxhash64(doc_id, host, text, F.isnull(host), F.isnull(text), F.isnull(doc_id))
+
+
+def _boilerplate(docs: DataFrame, text: str, scanned: DataFrame, line_limit: int) -> DataFrame:
+    """(row_key, line_no, words, families) of every line above the limit on its host."""
+    lines = scanned.select("row_key", "text_key", "n_words", F.inline("lines"))
+    frequent = (lines.select("line_key", "text_key").distinct()
+                .groupBy("line_key").agg(F.count(F.lit(1)).alias("texts"))
+                .filter(F.col("texts") > line_limit).select("line_key"))
+    met = store(lines.join(frequent, "line_key").distinct(), "quality-frequent")
+    # Only texts with much in common with others can belong to a family.
+    alike = (met.select("text_key", "n_words", "line_no", "words").distinct()
+             .groupBy("text_key", "n_words").agg(F.sum("words").alias("shared"))
+             .filter(100 * F.col("shared") >= MIN_SHARED_PERCENT * F.col("n_words"))
+             .select("text_key"))
+    body = F.col(text).cast("binary")
+    families = text_families(docs.select(F.col(text).alias("text"),
+                                         F.xxhash64(body).alias("text_key"))
+                             .join(alike, "text_key", "left_semi"))
+    above = (met.select("line_key", "text_key").distinct()
+             .join(families.withColumnRenamed("node", "text_key"), "text_key", "left")
+             .select("line_key", F.coalesce("component", "text_key").alias("family")).distinct()
+             .groupBy("line_key").agg(F.count(F.lit(1)).alias("families"))
+             .filter(F.col("families") > line_limit))
+    return met.join(above, "line_key").select("row_key", "line_no", "words", "families")
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -112,24 +143,17 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     body.alias("body"), _row_key(doc_id, text, host).alias("row_key"),
                     F.xxhash64(body).alias("text_key"))
         .mapInArrow(_scan_batches, _SCANNED), "quality-lines")
-    lines = scanned.select("row_key", "text_key", F.inline("lines"))
-    frequent = (lines.select("line_key", "text_key").distinct()
-                .groupBy("line_key").agg(F.count(F.lit(1)).alias("in_documents"))
-                .filter(F.col("in_documents") > line_limit))
-    # A document's median line frequency needs its frequent lines only: the rest count as 1.
-    by_row = (lines.join(frequent, "line_key")
-              .select("row_key", F.struct("in_documents", "line_no", "words").alias("line"))
-              .distinct().groupBy("row_key").agg(F.collect_list("line").alias("frequent")))
-    rows = scanned.withColumn("n_lines", F.size("lines")).drop("lines", "text_key")
-    joined = rows.join(by_row, "row_key", "left")
-    by_count = F.sort_array(F.transform("frequent", lambda x: x["in_documents"]))
-    rare = F.col("n_lines") - F.size("frequent")
-    middle = F.floor((F.col("n_lines") - 1) / 2).cast("int") - rare
-    typical = F.when(middle < 0, F.lit(1)).otherwise(F.get(by_count, middle))
-    boilerplate = F.coalesce(F.filter(
-        "frequent", lambda x: x["in_documents"] > F.col("typical") * BOILERPLATE_FACTOR),
-        F.array().cast("array<struct<in_documents:bigint,line_no:int,words:int>>"))
-    judged = (joined.withColumn("typical", typical).withColumn("taken", boilerplate)
+    above = (_boilerplate(docs, text, scanned, line_limit).groupBy("row_key")
+             .agg(F.sort_array(F.collect_list(F.struct("families", "line_no", "words")))
+                  .alias("above"), F.sum("words").alias("shared_words")))
+    # All lines below the limit come first in the order of frequency.
+    middle = F.floor((F.size("lines") - 1) / 2).cast("int") - F.size("lines") + F.size("above")
+    typical = F.when(middle < 0, F.lit(1)).otherwise(F.get("above", middle)["families"])
+    least = F.when(F.col("shared_words") < BODY_WORDS, F.lit(0)).otherwise(typical * BODY_FACTOR)
+    judged = (scanned.join(above, "row_key", "left").withColumn("least", least)
+              .withColumn("taken", F.coalesce(
+                  F.filter("above", lambda x: x["families"] > F.col("least")),
+                  F.array().cast("array<struct<families:bigint,line_no:int,words:int>>")))
               .withColumn("own_words", F.col("n_words") - F.aggregate(
                   "taken", F.lit(0).cast("long"), lambda total, x: total + x["words"])))
     failed = ((F.col("n_words") < MIN_WORDS)

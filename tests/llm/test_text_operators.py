@@ -181,6 +181,31 @@ def test_boilerplate_goes_and_copies_stay(spark):
                      for i, text, _ in rows if not 100 <= i < 200}
 
 
+def test_pages_of_notices_are_rejected_and_near_copies_stay(spark):
+    notices = [" ".join(words(i + 900, 11)) for i in range(4)]
+    rows = [(i, "\n".join([*notices[:2], " ".join(words(i + 1000, 4))]), "h") for i in range(60)]
+    rows += [(100 + i, "\n".join([*notices[i % 2:3], " ".join(words(i + 2000, 15))]), "h")
+             for i in range(40)]
+    rows += [(200 + i, f"{notices[3]}\n{sentences(i + 3000, 30)}", "h") for i in range(20)]
+    short = sentences(6, 36).split()
+    for i in range(50):  # near copies of a short text, each with one word more
+        rows.append((300 + i, " ".join(short[:12]) + "\n" + " ".join(short[12:24]) + "\n"
+                     + " ".join(short[24:]) + " " + words(i + 4000, 1)[0], "h"))
+    table = spark.createDataFrame([*rows, (1, rows[1][1], None), (1, None, rows[1][1])],
+                                  "doc_id INT, text STRING, source STRING")
+    # A plain count of the lines; the family of near copies counts once.
+    counts = Counter(line for i, text, _ in rows for line in set(text.split("\n")) if i < 300)
+    expected = {}
+    for i, text, _ in rows:
+        own = [line for line in text.split("\n") if counts[line] <= quality_rules.LINE_LIMIT]
+        if len(" ".join(own).split()) >= 10:
+            expected[i] = "\n".join(own)
+    assert set(expected) == {i for i, _, _ in rows if i >= 100}
+    good = quality_rules.keep_good_documents(table).collect()
+    assert {r.doc_id: r.text for r in good if r.source == "h"} == expected
+    assert [r.doc_id for r in good if r.source != "h"] == [1]
+
+
 def test_near_duplicates_match_brute_force(spark, docs, no_docs):
     rng = random.Random(7)
     texts = [words(i, 150) for i in range(30)]
