@@ -113,15 +113,17 @@ def _boilerplate(docs: DataFrame, text: str, scanned: DataFrame, line_limit: int
                 .groupBy("line_key").agg(F.count(F.lit(1)).alias("texts"))
                 .filter(F.col("texts") > line_limit).select("line_key"))
     met = store(lines.join(frequent, "line_key").distinct(), "quality-frequent")
-    # Only texts with much in common with others can belong to a family.
-    alike = (met.select("text_key", "n_words", "line_no", "words").distinct()
-             .groupBy("text_key", "n_words").agg(F.sum("words").alias("shared"))
-             .filter(100 * F.col("shared") >= MIN_SHARED_PERCENT * F.col("n_words"))
-             .select("text_key"))
+    # Only texts with much in common with others can belong to a family. Stored, the list has a
+    # known size, so Spark can send a short one to the texts instead of shuffling these.
+    alike = store(
+        met.select("text_key", "n_words", "line_no", "words").distinct()
+        .groupBy("text_key", "n_words").agg(F.sum("words").alias("shared"))
+        .filter(100 * F.col("shared") >= MIN_SHARED_PERCENT * F.col("n_words"))
+        .select("text_key"), "quality-alike")
     body = F.col(text).cast("binary")
-    families = text_families(docs.select(F.col(text).alias("text"),
-                                         F.xxhash64(body).alias("text_key"))
-                             .join(alike, "text_key", "left_semi"))
+    families = text_families(store(
+        docs.select(F.col(text).alias("text"), F.xxhash64(body).alias("text_key"))
+        .join(alike, "text_key", "left_semi"), "quality-alike-texts"))
     above = (met.select("line_key", "text_key").distinct()
              .join(families.withColumnRenamed("node", "text_key"), "text_key", "left")
              .select("line_key", F.coalesce("component", "text_key").alias("family")).distinct()
