@@ -12,6 +12,9 @@ length too, and only adjacent blocks are compared. One matrix product of two blo
 all squared distances; the pairs at most two apart are then checked letter by letter.
 A large block is cut into parts that meet each other in tasks of their own.
 
+The vocabulary grows with the texts, and each word visits many blocks. So all joins shuffle:
+going by the small stored files, Spark would send every word and visit through the driver.
+
 Null and empty texts have no words. Repeated rows count again. An empty table gives an
 empty result. Only the text column is read, so further columns may have any names.
 """
@@ -188,9 +191,9 @@ def near_words(words: DataFrame) -> DataFrame:
     sizes = blocked.groupBy("block").agg(F.count(F.lit(1)).alias("words"))
     visits = (sizes.select("words", F.explode(_visited_blocks(F.col("block"))).alias("block"))
               .groupBy("block").agg(F.sum("words").alias("guests")))
-    parts = sizes.join(visits, "block").select(
+    parts = sizes.join(visits.hint("merge"), "block").select(
         "block", F.ceil(F.col("words") * length / OWN_LETTERS).alias("own_parts"),
-        F.ceil(F.col("guests") * (length + 1) / GUEST_LETTERS).alias("guest_parts"))
+        F.ceil(F.col("guests") * (length + 1) / GUEST_LETTERS).alias("guest_parts")).hint("merge")
 
     def part(word: str, n: Column) -> Column:
         return F.pmod(F.xxhash64(word), n)
@@ -226,7 +229,7 @@ def _follow_forms(forms: DataFrame) -> DataFrame:
     roots = forms.select("word", F.col("form").alias("root"))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = store(roots.join(onward, "root", "left")
+        moved = store(roots.join(onward.hint("merge"), "root", "left")
                       .select("word", F.coalesce("further", "root").alias("root"),
                               F.col("further").isNotNull().alias("moved")), "spelling-roots")
         roots = moved.select("word", "root")
@@ -244,10 +247,10 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = MI
     words = store(word_counts(docs, text).filter(
         (F.length("word") >= min_letters) & (F.col("n") >= min_count)), "spelling-counts")
     is_form = F.col("near_n") >= form_factor * F.col("n")
-    judged = store(words.join(near_words(words), "word", "left").select(
+    judged = store(words.join(near_words(words).hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(is_form, F.col("near")).alias("form"),
         F.when(is_form, F.col("near_n")).alias("form_n")), "spelling-forms")
     roots = _follow_forms(judged.filter("form IS NOT NULL"))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -88,6 +88,12 @@ def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
     assert variants(docs_of(spark, texts), min_count=2) == expected_variants(texts, min_count=2)
 
 
+def test_words_and_their_visits_never_pass_through_one_process(spark):
+    words = spark.createDataFrame([("walking", 9), ("walkin", 5)], "word STRING, n BIGINT")
+    plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_spelling_of_no_documents(spark):
     assert variants(docs_of(spark, [])) == {} == variants(docs_of(spark, [None, "", "short"]))
 
