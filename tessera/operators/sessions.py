@@ -1,29 +1,21 @@
 """Gap-based sessionization of timestamped rows, split so that hot keys scale.
 
 Rows of one key are first sessionized inside fixed time chunks (key, chunk),
-so no single window holds all of a key's rows. Sessions that touch a chunk
-boundary are then stitched with a small per-key pass over chunk summaries,
-whose size is bounded by the number of chunks, not by the rows.
+so no single window holds all of a key's rows. Only sessions within a gap of a chunk
+boundary can go on in the next chunk. They are stitched in a small per-key pass,
+whose size is bounded by the number of chunks, not by the rows; all others are final.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else (cond & eq)
-    return cond
-
-
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int = 300,
                chunk_seconds: int = 86_400) -> DataFrame:
     """Sessions per key: consecutive rows at most ``gap_seconds`` apart share one.
@@ -41,31 +33,29 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int = 3
             .select(*keys, t.alias("_t"))
             .withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_seconds * MICROS))))
     w = Window.partitionBy(*keys, "_c").orderBy("_t")
-    prev = F.lag("_t").over(w)
-    brk = F.when(prev.isNull() | (F.col("_t") - prev > gap), 1).otherwise(0)
-    local = rows.withColumn("_ls", F.sum(brk).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    local_sessions = (local.groupBy(*keys, "_c", "_ls")
-                      .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"),
-                           F.count(F.lit(1)).alias("_hits")))
-    chunks = (local_sessions.groupBy(*keys, "_c")
-              .agg(F.min("_start").alias("_cstart"), F.max("_end").alias("_cend"),
-                   F.max("_ls").alias("_n")))
-    wc = Window.partitionBy(*keys).orderBy("_c")
-    merge = F.when(F.col("_cstart") - F.lag("_cend").over(wc) <= gap, 1).otherwise(0)
-    before = F.coalesce(F.sum("_n").over(wc.rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0))
-    offsets = (chunks.withColumn("_merge", merge)
-               .withColumn("_base", before - F.sum("_merge").over(
-                   wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-               .select(*keys, "_c", "_base"))
-    ls, off = local_sessions.alias("ls"), offsets.alias("off")
-    on = _null_safe_on(local_sessions, offsets, [*keys, "_c"])
-    tagged = ls.join(off, on).select(*[F.col(f"ls.{k}").alias(k) for k in keys],
-                                     (F.col("off._base") + F.col("ls._ls")).alias("_sid"),
-                                     "ls._start", "ls._end", "ls._hits")
-    sessions = (tagged.groupBy(*keys, "_sid")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A session lasts from its first row to the one before the next session's first row.
+    marked = rows.select(*keys, "_c", "_t", F.lag("_t").over(w).alias("_prev"),
+                         (F.row_number().over(w) - 1).cast("long").alias("_before"),
+                         F.max("_t").over(whole).alias("_last"),
+                         F.count(F.lit(1)).over(whole).alias("_rows"))
+    starts = marked.filter(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap))
+    local = starts.select(
+        *keys, "_c", F.col("_t").alias("_start"),
+        F.coalesce(F.lead("_prev").over(w), "_last").alias("_end"),
+        (F.coalesce(F.lead("_before").over(w), "_rows") - F.col("_before")).alias("num_hits"))
+    chunk = chunk_seconds * MICROS
+    at_boundary = ((F.col("_start") - F.col("_c") * chunk < gap)
+                   | ((F.col("_c") + 1) * chunk - F.col("_end") <= gap))
+    wk = Window.partitionBy(*keys).orderBy("_start")
+    apart = F.when(F.col("_start") - F.lag("_end").over(wk) <= gap, 0).otherwise(1)
+    stitched = (local.filter(at_boundary).withColumn("_apart", apart)
+                .withColumn("_sid", F.sum("_apart").over(
+                    wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .groupBy(*keys, "_sid")
                 .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"),
-                     F.sum("_hits").alias("num_hits")))
+                     F.sum("num_hits").alias("num_hits")))
+    columns = [*keys, "_start", "_end", "num_hits"]
+    sessions = local.filter(~at_boundary).select(*columns).unionByName(stitched.select(*columns))
     return sessions.select(*keys, F.timestamp_micros("_start").alias("session_start"),
                            F.timestamp_micros("_end").alias("last_hit"), "num_hits")

@@ -58,3 +58,8 @@ def test_no_python_evaluation(spark, name):
 def test_no_single_partition_exchange(spark, name):
     plan = plan_of(JOBS[name](spark, data_root("sf0.001")))
     assert "SinglePartition" not in plan, plan
+
+
+def test_sessions_are_found_without_joins(spark):
+    plan = plan_of(JOBS["web_sessions_batch"](spark, data_root("sf0.001")))
+    assert "Join" not in plan, plan
