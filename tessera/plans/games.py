@@ -34,11 +34,17 @@ def game_details_dedup(spark: SparkSession, root: str) -> DataFrame:
     return dedup_by_key(details, DETAIL_KEYS).select(*DETAIL_KEYS, *rest)
 
 
+def _with_games(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Box-score rows with their game. Both tables grow and pack well: small files hold many rows,
+    so Spark must not judge by file size that one of them could be broadcast."""
+    return details.join(games.hint("merge"), "game_id")
+
+
 def _details_with_games(spark: SparkSession, root: str) -> DataFrame:
     details = read_table(spark, root, "game_details").dropDuplicates()
     games = _games(spark, root).select("game_id", "season", "game_date_est", "home_team_id",
                                        "visitor_team_id", "home_team_wins")
-    return details.join(games, "game_id")
+    return _with_games(details, games)
 
 
 def game_grouping_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +97,7 @@ def player_longest_scoring_streak(spark: SparkSession, root: str) -> DataFrame:
     details = read_table(spark, root, "game_details").select("game_id", "player_id",
                                                              "player_name", "pts")
     games = _games(spark, root).select("game_id", "game_date_est")
-    per_game = (details.join(games, "game_id")
+    per_game = (_with_games(details, games)
                 .groupBy("player_id", "game_id", "game_date_est")
                 .agg(F.max("pts").alias("points"), F.min("player_name").alias("player_name")))
     streaks = patterns.longest_streak(per_game, "player_id", ["game_date_est", "game_id"],

@@ -63,3 +63,9 @@ def test_no_single_partition_exchange(spark, name):
 def test_sessions_are_found_without_joins(spark):
     plan = plan_of(JOBS["web_sessions_batch"](spark, data_root("sf0.001")))
     assert "Join" not in plan, plan
+
+
+@pytest.mark.parametrize("name", ["game_grouping_summary", "game_grouping_leaders",
+                                  "player_longest_scoring_streak"])
+def test_games_and_box_scores_are_not_broadcast(spark, name):
+    assert "Broadcast" not in plan_of(JOBS[name](spark, data_root("sf0.001")))
