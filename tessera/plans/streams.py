@@ -19,7 +19,13 @@ from tessera.functions.classify import OWN_SITE_NAMES
 from tessera.operators.patterns import grouping_summary
 from tessera.session import table_name, work_dir
 from tessera.sources.schemas import SCHEMAS
-from tessera.sources.tables import path_exists, read_table, table_path
+from tessera.sources.tables import (
+    path_exists,
+    read_partition_or_none,
+    read_table,
+    table_path,
+)
+from tessera.sources.writers import write_partitioned
 from tessera.streaming import hits as sh
 
 _log = logging.getLogger(__name__)
@@ -198,13 +204,20 @@ def run_session_steps(spark: SparkSession, root: str, base: str, until: str | No
     if until is not None:
         stop = int(dt.datetime.fromisoformat(f"{until}+00:00").timestamp())
     size = 3600 * hours
+    # The topic is read once here, not once a step. Bounds on the column itself reach the scan.
+    step = F.least((F.floor(arrived / size) + 1) * size, F.lit(stop)).cast("long")
+    waiting = work_dir(spark, "waiting_messages")
+    write_partitioned(
+        raw.filter((F.col("ingest_time") >= F.timestamp_seconds(F.lit(begin)))
+                   & (F.col("ingest_time") < F.timestamp_seconds(F.lit(stop))))
+        .withColumn("step", step), waiting, "step")
     while begin < stop:
         end = min((begin // size + 1) * size, stop)
-        # Bounds on the column itself reach the scan.
-        (raw.filter((F.col("ingest_time") >= F.timestamp_seconds(F.lit(begin)))
-                    & (F.col("ingest_time") < F.timestamp_seconds(F.lit(end))))
-         .write.mode("overwrite").parquet(f"{base}/topic/step={end}"))
-        _run_step(spark, base, end)
+        messages = read_partition_or_none(spark, waiting, "step", end,
+                                          f"{SCHEMAS['hit_stream']}, step BIGINT")
+        if messages is not None:
+            messages.drop("step").write.mode("overwrite").parquet(f"{base}/topic/step={end}")
+            _run_step(spark, base, end)
         begin = end
     return base
 
@@ -214,6 +227,14 @@ def _streamed_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _run_step(spark: SparkSession, base: str, step: int) -> None:
+    """Run the stream over one step's messages.
+
+    Every batch opens and commits the state of every partition, however little it
+    holds, and there are two batches a step. So there are no more partitions than cores.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
     checkpoint = f"{base}/checkpoint"
     write_sessions = sh.batch_partition_writer(f"{base}/sessions")
 
@@ -224,7 +245,7 @@ def _run_step(spark: SparkSession, base: str, step: int) -> None:
          .write.mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}"))
 
     hits = sh.usable(sh.parse_hits(sh.file_topic(spark, f"{base}/topic")))
-    sh.run_available(sh.session_counts(hits), write, checkpoint)
+    sh.run_available(sh.session_counts(hits), write, checkpoint, settings=settings)
 
 
 def _streamed_messages(spark: SparkSession, base: str) -> DataFrame:

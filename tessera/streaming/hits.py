@@ -8,6 +8,7 @@ restarted query neither loses nor repeats output. Errors propagate.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,13 +187,34 @@ def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]):
     return write
 
 
-def run_available(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append"):
-    """Process everything available now through ``writer`` and stop; errors propagate."""
-    q = (stream.writeStream.outputMode(output_mode)
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(writer)
-         .trigger(availableNow=True)
-         .start())
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold inside the block only; a stream started there keeps them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def run_available(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append",
+                  settings: dict[str, str] | None = None):
+    """Process everything available now through ``writer`` and stop; errors propagate.
+
+    ``settings`` are session settings for this stream alone.
+    """
+    with _settings(stream.sparkSession, settings or {}):
+        q = (stream.writeStream.outputMode(output_mode)
+             .option("checkpointLocation", checkpoint)
+             .foreachBatch(writer)
+             .trigger(availableNow=True)
+             .start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

@@ -67,6 +67,18 @@ def test_audit_accounts_for_every_message_and_the_stream_resumes(spark, topic, t
     assert sessions.agg(F.sum("num_hits")).first()[0] == len(TOPIC) - 1 - len(DROPPED)
 
 
+def test_the_state_has_no_more_partitions_than_there_are_cores(spark, topic, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        streams.run_session_steps(spark, topic, str(tmp_path), hours=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(partitions) <= spark.sparkContext.defaultParallelism
+
+
 def test_an_empty_topic(spark, tmp_path):
     spark.createDataFrame([], RAW).write.parquet(f"{tmp_path}/hit_stream.parquet")
     assert streams.stream_late_hits(spark, str(tmp_path), f"{tmp_path}/a").count() == 0
