@@ -26,6 +26,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -177,12 +179,34 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _buckets(sketched: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each text once per sketch and width, under a hash of that many neighbouring sketches."""
-    joint = [F.xxhash64(F.lit(i), *[F.get("sketches", F.lit((i + k) % SKETCHES))
-                                    for k in range(width)])
-             for width in widths for i in range(SKETCHES)]
+    """Each text once per sketch and width, under a hash of that many neighbouring sketches.
+
+    A bucket with a null sketch is left out: no other text can be in it.
+    """
+    joint = []
+    for width in widths:
+        for i in range(SKETCHES):
+            own = [F.get("sketches", F.lit((i + k) % SKETCHES)) for k in range(width)]
+            whole = reduce(and_, [sketch.isNotNull() for sketch in own])
+            joint.append(F.when(whole, F.xxhash64(F.lit(i), *own)))
     return sketched.select(*[c for c in sketched.columns if c != "sketches"],
-                           F.explode(F.array(*joint)).alias("bucket"))
+                           F.explode(F.array_compact(F.array(*joint))).alias("bucket"))
+
+
+def _candidates(sketched: DataFrame) -> DataFrame:
+    """The texts that share a sketch with another one, with their ``weight``.
+
+    Sketches that no other text has become null, so that only shared ones are compared.
+    """
+    places = sketched.select("node", F.posexplode("sketches").alias("place", "sketch"))
+    shared = (places.groupBy("place", "sketch").agg(F.count(F.lit(1)).alias("size"))
+              .filter("size > 1"))
+    # The text that shares most sketches with others is the likely origin of its family.
+    central = (places.join(shared, ["place", "sketch"]).groupBy("node")
+               .agg(F.sum("size").alias("weight"), F.collect_list("place").alias("shared")))
+    met = F.transform("sketches", lambda sketch, i: F.when(F.array_contains("shared", i), sketch))
+    return (sketched.join(central, "node").withColumn("sketches", met)
+            .select("node", "windows", "sketches", "weight"))
 
 
 def _central_pairs(classes: DataFrame) -> DataFrame:
@@ -258,11 +282,7 @@ def _central_links(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame, Da
     sketched = store(keyed.mapInArrow(
         _sketch_batches, "node BIGINT, windows INT, sketches ARRAY<BIGINT>")
         .dropDuplicates(["node"]), "near-sketches")
-    buckets = _buckets(sketched.select("node", "sketches"), [1])
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    # The text that shares most sketches with others is the likely origin of its family.
-    central = buckets.join(shared, "bucket").groupBy("node").agg(F.sum("size").alias("weight"))
-    sketched = store(sketched.join(central, "node"), "near-candidates")
+    sketched = store(_candidates(sketched), "near-candidates")
     # Copies are combined before the shuffle.
     texts = store(keyed.groupBy("node").agg(F.first("body").alias("body"))
                   .join(sketched.select("node"), "node", "left_semi"), "near-texts")

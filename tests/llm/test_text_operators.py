@@ -252,6 +252,19 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert got == {i: i - i % 2 for i in range(500)}
 
 
+def test_only_shared_sketches_are_compared(spark):
+    own = {n: [100 * n + i for i in range(near_dedup.SKETCHES)] for n in (1, 2, 3)}
+    own[2][4] = own[1][4]
+    own[3][5] = own[1][4]  # an equal hash in another place is another sketch
+    rows = [(node, 9, sketches) for node, sketches in own.items()]
+    sketched = spark.createDataFrame(rows, "node BIGINT, windows INT, sketches ARRAY<BIGINT>")
+    found = near_dedup._candidates(sketched)
+    assert {(r.node, r.weight) for r in found.collect()} == {(1, 2), (2, 2)}
+    buckets = near_dedup._buckets(found, near_dedup.WIDTHS).collect()
+    assert sorted(r.node for r in buckets) == [1, 2]
+    assert len({r.bucket for r in buckets}) == 1
+
+
 def test_alignment_wants_the_order_of_the_text():
     own = words(1, 200)
     there = near_dedup.distinct_windows(" ".join(own).encode())
