@@ -11,6 +11,8 @@ from tessera.session import work_dir
 
 # monotonically_increasing_id puts the partition above this bit and the row's place below it.
 _PLACE_BITS = 33
+# Marks that ``likely_matches`` has for keys: 4 MB at most.
+_MARKS = 1 << 25
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +36,23 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, a 64-bit hash, is in ``keys``, and a few others.
+
+    Put before a join, this keeps most rows without a partner out of the shuffle. Each key
+    sets one bit of a bitmap of fixed size, which is sent to all tasks; keys that share a
+    bit let other rows through.
+    """
+    mark = F.pmod(F.col(key), F.lit(_MARKS))
+    part, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marks = (keys.groupBy(part.alias("_part"))
+             .agg(F.bitmap_construct_agg(bit).alias("_bits")))
+    byte = F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.pmod(bit, F.lit(8)).cast("int"))
+    return (rows.withColumn("_part", part).join(F.broadcast(marks), "_part")
+            .filter(is_set == 1).select(*rows.columns))
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add ``row_number``: the gapless place (from 0) of each row in the order of ``keys``.
 

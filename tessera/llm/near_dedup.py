@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, store, whole_rows
+from tessera.llm.common import documents, likely_matches, store, whole_rows
 from tessera.llm.components import connected_components
 
 WINDOW = 5
@@ -283,8 +283,9 @@ def _central_links(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame, Da
         _sketch_batches, "node BIGINT, windows INT, sketches ARRAY<BIGINT>")
         .dropDuplicates(["node"]), "near-sketches")
     sketched = store(_candidates(sketched), "near-candidates")
-    # Copies are combined before the shuffle.
-    texts = store(keyed.groupBy("node").agg(F.first("body").alias("body"))
+    # Texts that meet no other stay out of the shuffle, and copies are combined before it.
+    texts = store(likely_matches(keyed, sketched, "node")
+                  .groupBy("node").agg(F.first("body").alias("body"))
                   .join(sketched.select("node"), "node", "left_semi"), "near-texts")
 
     alone = _buckets(sketched, [1]).select(

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import (
+    common,
     components,
     exact_dedup,
     language_id,
@@ -265,6 +266,16 @@ def test_only_shared_sketches_are_compared(spark):
     assert len({r.bucket for r in buckets}) == 1
 
 
+def test_rows_without_a_partner_stay_out_of_the_shuffle(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("node"), "id")
+    keys = rows.filter("id % 50 = 0").select("node")
+    found = common.likely_matches(rows, keys, "node")
+    assert found.columns == ["node", "id"]
+    ids = [row.id for row in found.collect()]
+    assert {i for i in ids if i % 50 == 0} == set(range(0, 20_000, 50))
+    assert len(ids) == len(set(ids)) < 500
+
+
 def test_alignment_wants_the_order_of_the_text():
     own = words(1, 200)
     there = near_dedup.distinct_windows(" ".join(own).encode())
