@@ -13,6 +13,8 @@ from tessera.session import work_dir
 _PLACE_BITS = 33
 # Marks that ``likely_matches`` has for keys: 4 MB at most.
 _MARKS = 1 << 25
+# Python gets texts in batches of this size, so that long ones do not fill a task's memory.
+_BATCH_BYTES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -28,11 +30,19 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the session's checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation,
-    and every later branch sees the same rows in the same files.
+    and every later branch sees the same rows in the same files. Batches for Python
+    are small meanwhile, unless the session sets their size.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    ours = {key: value for key, value in _BATCH_BYTES.items() if key not in spark.conf.getAll}
+    for key, value in ours.items():
+        spark.conf.set(key, value)
+    try:
+        df.write.parquet(path)
+    finally:
+        for key in ours:
+            spark.conf.unset(key)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -276,6 +277,18 @@ def test_rows_without_a_partner_stay_out_of_the_shuffle(spark):
     assert len(ids) == len(set(ids)) < 500
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 10_000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("text"))
+    before = spark.conf.getAll
+    stored = common.store(texts.mapInArrow(sizes, "size BIGINT"), "batch-sizes")
+    assert stored.agg(F.max("size")).first()[0] < 10_000_000
+    assert spark.conf.getAll == before
+
+
 def test_alignment_wants_the_order_of_the_text():
     own = words(1, 200)
     there = near_dedup.distinct_windows(" ".join(own).encode())
