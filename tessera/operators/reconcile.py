@@ -51,13 +51,15 @@ def row_differences(source: DataFrame, copy: DataFrame, columns: Sequence[str],
     """Distinct rows that the tables hold a different number of times, with both counts.
 
     Nulls are equal, and text is compared exactly. Groups that ``agreed`` reports as
-    equal are left out before any row is shuffled.
+    equal are left out before any row is shuffled. Nearly all rows differ from each other, so
+    they are dealt out before they are counted: counting them where they are read would hold
+    a whole file's rows in one task's memory.
     """
     differing = agreed.filter(~F.col("agree")).select(*[F.col(g).alias(f"_{g}") for g in groups])
     both = (source.select(*columns, *[g for g in groups if g not in columns], F.lit(1).alias("_s"))
             .unionByName(copy.select(*columns, *[g for g in groups if g not in columns],
                                      F.lit(0).alias("_s"))))
     same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
-    return (both.join(differing, same, "left_semi").groupBy(*columns)
+    return (both.join(differing, same, "left_semi").repartition(*columns).groupBy(*columns)
             .agg(F.sum("_s").alias("source_rows"), F.sum(1 - F.col("_s")).alias("copy_rows"))
             .filter(F.col("source_rows") != F.col("copy_rows")))

@@ -78,3 +78,13 @@ def test_visitors_of_any_range_come_from_stored_days(spark):
             first = max(1, r["day"].day - span + 1)
             expected = len({u for h, u, d in visits if h == r["host"] and first <= d.day <= r["day"].day})
             assert r[f"visitors_{span}d"] == expected
+
+
+def test_rows_are_dealt_out_before_they_are_counted(spark):
+    source = spark.createDataFrame([("h", 1), ("h", 1), ("h", None)], "host STRING, n INT")
+    copy = spark.createDataFrame([("h", 1), ("h", None)], "host STRING, n INT")
+    agreed = spark.createDataFrame([("h", False)], "host STRING, agree BOOLEAN")
+    found = reconcile.row_differences(source, copy, ["host", "n"], ["host"], agreed)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan[plan.rindex("HashAggregate"):], plan
+    assert [tuple(row) for row in found.collect()] == [("h", 1, 2, 1)]
