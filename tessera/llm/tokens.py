@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -12,8 +13,11 @@ from collections.abc import Iterable, Iterator, Sequence
 _KEPT_WORDS = 300_000
 # Bytes of text put together at once; bounds the memory in use.
 _BYTES_AT_ONCE = 1_000_000
-_PUNCTUATION = ".,;:!?"
 _LONGEST_TAIL = 4
+# Punctuation marks after words that are kept with their ids.
+_KEPT_TAILS = 10_000
+# Words without capitals and punctuation, kept for the other spellings of the same word.
+_KEPT_STEMS = 200_000
 # Every character below this one is a single, composed letter with a simple lower case.
 _BEYOND_LATIN = "\u0130"
 
@@ -84,21 +88,34 @@ class WordEncoder(WordStore):
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self._tails: dict[str, bytes] = {"": b""}
+        self._stems: dict[str, bytes] = {}
 
     def learn(self, words: list[bytes]) -> Iterable[bytes]:
         return (self._word(word.decode()) for word in words)
 
     def _word(self, word: str) -> bytes:
-        plain = word.rstrip(_PUNCTUATION)
+        plain = word.rstrip(string.punctuation)
         tail = word[len(plain):]
-        if not plain.isalpha() or max(plain) >= _BEYOND_LATIN or len(tail) > _LONGEST_TAIL:
+        if (not plain.isalpha() or len(tail) > _LONGEST_TAIL
+                or not plain.isascii() and max(plain) >= _BEYOND_LATIN):
             return self._whole(word)
-        if tail not in self._tails:
-            self._tails[tail] = self._whole(tail)
+        after = self._tails.get(tail)
+        if after is None:
+            after = self._whole(tail)
+            if len(self._tails) < _KEPT_TAILS:
+                self._tails[tail] = after
         lower = plain.lower()
+        ids = self._stems.get(lower)
+        if ids is None:
+            ids = self._stem(lower)
+            if len(self._stems) < _KEPT_STEMS:
+                self._stems[lower] = ids
+        return ids + after
+
+    def _stem(self, lower: str) -> bytes:
         if not lower.isascii():
             lower = lower.encode().decode("latin-1").translate(self._letters)
-        return array("I", [t.id for t in self._model.tokenize(lower)]).tobytes() + self._tails[tail]
+        return array("I", [t.id for t in self._model.tokenize(lower)]).tobytes()
 
     def _whole(self, word: str) -> bytes:
         ids = self._tokenizer.encode(word, add_special_tokens=False).ids

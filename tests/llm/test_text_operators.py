@@ -449,3 +449,18 @@ def test_rules_tell_good_from_poor_texts(spark, no_docs):
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id INT, text STRING")
     scores = rule_ensemble.with_statistics(empty, ["doc_id"]).select(nothing.score()).collect()
     assert [r[0] for r in scores] == [0.5, 0.5]
+
+
+def test_spellings_of_a_word_share_its_tokens():
+    with open(tokens.vocabulary_file(packing.VOCABULARY), encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    model, seen = encoder._model, []
+
+    class Counted:
+        def tokenize(self, word):
+            seen.append(word)
+            return model.tokenize(word)
+
+    encoder._model = Counted()
+    list(encoder.encode([b"Meadow meadow, MEADOW (meadow) meadow*** meadow"]))
+    assert seen == ["meadow"]
