@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import store
 
 
-def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Each edge (a, b) with ``least``: the smallest of a and all its b."""
-    least = edges.groupBy("a").agg(F.min("b").alias("_b"))
-    return edges.join(least, "a").withColumn("least", F.least("a", "_b")).drop("_b")
+def _edges(*pairs: tuple[str, str]) -> Column:
+    """Rows (a, b), one for each pair of columns."""
+    return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+                              for a, b in pairs]))
+
+
+def _smallest(edges: DataFrame) -> DataFrame:
+    """The smallest b of each a, as ``least``."""
+    return edges.groupBy("a").agg(F.min("b").alias("least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,6 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     component after about log(n) rounds. Only edge lists are shuffled, and the
     smallest neighbour is combined before the shuffle.
     """
+    # In every edge, a is larger than b.
     edges = store(links.filter("a <> b").select(F.greatest("a", "b").alias("a"),
                                                 F.least("a", "b").alias("b")).distinct(), "links")
     before = None
@@ -31,14 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (_to_smallest(both).filter("b > a").select(F.col("b").alias("a"),
-                                                           F.col("least").alias("b")))
-        small = _to_smallest(large.filter("a > b"))
-        edges = store(
-            small.select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .unionByName(small.select("a", F.col("least").alias("b")))
-            .filter("a <> b").distinct(), "links")
-    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")))
-            .distinct())
+        least = _smallest(edges.select(_edges(("a", "b"), ("b", "a"))))
+        large = (edges.select(F.col("b").alias("a"), F.col("a").alias("b")).join(least, "a")
+                 .select(F.col("b").alias("a"), F.least("a", "least").alias("b")))
+        small = large.join(_smallest(large), "a")
+        edges = store(small.select(_edges(("b", "least"), ("a", "least")))
+                      .filter("a <> b").distinct(), "links")
+    return edges.select(_edges(("a", "b"), ("b", "b"))).toDF("node", "component").distinct()

@@ -464,3 +464,24 @@ def test_spellings_of_a_word_share_its_tokens():
     encoder._model = Counted()
     list(encoder.encode([b"Meadow meadow, MEADOW (meadow) meadow*** meadow"]))
     assert seen == ["meadow"]
+
+
+def test_the_component_search_runs_no_join_twice(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 9)], "a LONG, b LONG").coalesce(1)
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        components.connected_components(links)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    jobs = set(tracker.getJobIdsForGroup(None)) - earlier
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    # 183 tasks on 8 partitions; with each join run for both of its results, 277.
+    assert 0 < tasks < 230
