@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import dimensions, repairs
 from tessera.plans.actors import FIRST_YEAR, HISTORY_COLUMNS, LAST_YEAR
-from tessera.plans.web import ACTIVITY_DDL, LAST_DAY, UBD_DDL
+from tessera.plans.web import ACTIVITY_DDL, LAST_DAY, UBD_DDL, days
 from tessera.sources.changes import read_current, write_changes
 from tessera.sources.tables import read_partition_or_none
 from tessera.sources.writers import replace_partition
@@ -42,7 +42,7 @@ def correct_activity_day(spark: SparkSession, staged: str, path: str, day: str,
     changed = repairs.repaired_activity_maps(
         activity_snapshots(spark, path, since=day, before=change),
         repairs.day_difference(stored, correct), day, last)
-    write_changes(changed, path, "date", change)
+    write_changes(changed, path, "date", change, periods_at_once=len(days(day, last)))
     replace_partition(correct.select("user_id", "browser_type", "day").distinct(), staged, "day",
                       day)
     written = (spark.read.schema(f"{ACTIVITY_DDL}, deleted BOOLEAN, change INT").parquet(path)

@@ -21,22 +21,43 @@ from tessera.sources.writers import write_partitioned
 
 BASE = 0
 _MARKS = "deleted BOOLEAN, change INT"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
-def write_base(rows: DataFrame, path: str, period: str) -> None:
-    """Write whole periods; other periods of the table stay."""
-    write_partitioned(rows.withColumn("change", F.lit(BASE)), path, [period, "change"])
+def _write(rows: DataFrame, path: str, period: str, periods_at_once: int) -> None:
+    by = [period, "change"]
+    if not periods_at_once:
+        write_partitioned(rows, path, by)
+        return
+    conf = rows.sparkSession.conf
+    before = conf.get(_OPEN_FILES)
+    conf.set(_OPEN_FILES, str(periods_at_once))
+    try:
+        write_partitioned(rows, path, by, rebalance=False)
+    finally:
+        conf.set(_OPEN_FILES, before)
 
 
-def write_changes(rows: DataFrame, path: str, period: str, change: int) -> None:
+def write_base(rows: DataFrame, path: str, period: str, periods_at_once: int = 0) -> None:
+    """Write whole periods; other periods of the table stay.
+
+    With ``periods_at_once``, rows stay in their tasks: each task keeps a file open for
+    that many periods, so rows that repeat in every period are neither shuffled nor sorted.
+    """
+    _write(rows.withColumn("change", F.lit(BASE)), path, period, periods_at_once)
+
+
+def write_changes(rows: DataFrame, path: str, period: str, change: int,
+                  periods_at_once: int = 0) -> None:
     """Write the set of changes with number ``change``: all rows of every key that it touches.
 
     A row with ``deleted`` true removes its key. Writing a number again replaces
     that set in the periods written, so a repeated job leaves no double rows.
+    ``periods_at_once`` is as in ``write_base``.
     """
     if change <= BASE:
         raise ValueError(f"changes are numbered from {BASE + 1}")
-    write_partitioned(rows.withColumn("change", F.lit(change)), path, [period, "change"])
+    _write(rows.withColumn("change", F.lit(change)), path, period, periods_at_once)
 
 
 def next_change(spark: SparkSession, path: str, period: str, value: str) -> int:

@@ -154,3 +154,15 @@ def test_a_day_writes_only_its_own_hosts(spark, tmp_path):
     assert state() == expected
     load(3, ("c", 5))
     assert state() == expected | {"c": ([0, 0, 1, 1], [0, 0, 1, 0])}
+
+
+def test_rows_of_many_periods_are_written_by_their_own_tasks(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(8, numPartitions=4).select(
+        "id", F.explode(F.array(F.lit(1), F.lit(2))).alias("period"))
+    write_base(rows, f"{tmp_path}/t", "period", periods_at_once=2)
+    files = list((tmp_path / "t/period=1/change=0").glob("*.parquet"))
+    assert len(files) == 4
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 16
+    assert spark.conf.get(setting) == before
